@@ -1,0 +1,21 @@
+"""Join helpers: broadcast only a side whose size is checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension broadcast to every task must stay small; above this many rows
+# the join is left to the planner (shuffle join, or AQE's own runtime check).
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` if it has at most ``limit`` rows, else ``df`` as is.
+
+    The check counts at most ``limit + 1`` rows, so it is cheap for the small
+    lookup tables it is meant for and bounded for large ones.
+    """
+    if df.limit(limit + 1).count() <= limit:
+        return F.broadcast(df)
+    return df
