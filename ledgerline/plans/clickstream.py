@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.numeric import ratio_half_up
 from ledgerline.operators.sessions import session_kpis, sessionize
 from ledgerline.operators.shares import share_of_total
+from ledgerline.plans.shop_cleaning import CLEAN_CLICKSTREAM_ROWS_SQL, QUARANTINE_CLICKSTREAM_SQL
 
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -83,3 +84,59 @@ def approx_daily_visitors(clean: DataFrame, lg_nom_entries: int = 14) -> DataFra
                  F.count(F.lit(1)).alias("exact_events"))
             .select("day", F.theta_sketch_estimate("_sk").cast("double").alias("approx_visitors"),
                     F.col("exact_events").cast("long")))
+
+
+# DuckDB statements of the same queries, used to check the Spark results.
+_CLEAN = f"({CLEAN_CLICKSTREAM_ROWS_SQL})"
+
+
+def _share_sql(col: str, count_name: str) -> str:
+    return f"""
+SELECT {col}, CAST(count(*) AS BIGINT) AS {count_name},
+       CAST(floor((20000.0 * count(*) + sum(count(*)) OVER ()) / (2.0 * sum(count(*)) OVER ())) / 100.0 AS DOUBLE)
+         AS pct
+FROM {_CLEAN} c GROUP BY {col}
+"""
+
+
+TOP_PAGES_SQL = _share_sql("page_url", "views")
+DEVICE_SPLIT_SQL = _share_sql("device_type", "events")
+EVENT_MIX_SQL = _share_sql("event_type", "events")
+
+EVENTS_PER_CUSTOMER_SQL = f"""
+SELECT customer_id, CAST(count(event_id) AS BIGINT) AS event_count
+FROM {_CLEAN} c WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+SESSIONS_SQL = f"""
+WITH k AS (SELECT customer_id, event_timestamp AS t FROM {_CLEAN} c WHERE customer_id IS NOT NULL),
+f AS (SELECT customer_id, t,
+             CASE WHEN lag(t) OVER w IS NULL OR t - lag(t) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS s
+      FROM k WINDOW w AS (PARTITION BY customer_id ORDER BY t)),
+n AS (SELECT customer_id, t,
+             sum(s) OVER (PARTITION BY customer_id ORDER BY t, s DESC ROWS UNBOUNDED PRECEDING) AS session_no
+      FROM f)
+SELECT customer_id, CAST(session_no AS BIGINT) AS session_no, min(t) AS session_start, max(t) AS session_end,
+       CAST(count(*) AS BIGINT) AS events
+FROM n GROUP BY customer_id, session_no
+"""
+
+SESSION_KPIS_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS sessions, CAST(count(DISTINCT customer_id) AS BIGINT) AS customers,
+       CAST(count(*) FILTER (WHERE events = 1) AS BIGINT) AS bounced,
+       CAST(CASE WHEN count(*) > 0 THEN floor((20000.0 * count(*) FILTER (WHERE events = 1) + count(*))
+            / (2.0 * count(*))) / 100.0 END AS DOUBLE) AS bounce_rate_pct,
+       CAST(CASE WHEN count(*) > 0 THEN floor((200.0 * sum(events) + count(*)) / (2.0 * count(*))) / 100.0 END
+            AS DOUBLE) AS avg_events_per_session
+FROM ({SESSIONS_SQL}) s
+"""
+
+GOLD_KPIS_SQL = f"""
+WITH d AS ({DEVICE_SPLIT_SQL}), k AS ({SESSION_KPIS_SQL})
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM {_CLEAN} c) AS total_events,
+       k.sessions, k.bounce_rate_pct,
+       coalesce((SELECT pct FROM d WHERE device_type = 'mobile'), 0.0) AS mobile_pct,
+       coalesce((SELECT pct FROM d WHERE device_type = 'desktop'), 0.0) AS desktop_pct,
+       (SELECT CAST(count(*) AS BIGINT) FROM ({QUARANTINE_CLICKSTREAM_SQL}) q) AS rows_quarantined
+FROM k
+"""
