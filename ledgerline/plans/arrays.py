@@ -27,3 +27,17 @@ def embedding_array_stats(vectors: DataFrame, array_col: str = "embedding", id_c
         F.when(nonempty, F.array_max(nn)).alias("max_value"),
         F.when(has, F.size(F.array_distinct(nn))).cast("int").alias("distinct_values"),
         F.when(has, F.slice(a, 2, 3)).alias("top_slice"))
+
+
+# DuckDB statement of the same statistics, used to check the Spark result.
+EMBEDDING_ARRAY_STATS_SQL = """
+WITH v AS (SELECT vec_id, embedding AS a, list_filter(embedding, lambda x: x IS NOT NULL) AS nn FROM embeddings)
+SELECT vec_id, CAST(len(a) AS INTEGER) AS dims, a[1] AS first_value, a[-1] AS last_value,
+       CAST(CASE WHEN a IS NOT NULL THEN len(list_filter(a, lambda x: x > 0)) END AS INTEGER) AS positive_count,
+       CASE WHEN len(nn) > 0 THEN list_sum(list_transform(nn, lambda x: CAST(x AS DOUBLE))) END AS total,
+       CASE WHEN len(nn) > 0 THEN list_min(nn) END AS min_value,
+       CASE WHEN len(nn) > 0 THEN list_max(nn) END AS max_value,
+       CAST(CASE WHEN a IS NOT NULL THEN len(list_distinct(nn)) END AS INTEGER) AS distinct_values,
+       CASE WHEN a IS NOT NULL THEN a[2:4] END AS top_slice
+FROM v
+"""

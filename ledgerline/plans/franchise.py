@@ -139,3 +139,84 @@ def top_spender(tx: DataFrame) -> DataFrame:
                                F.struct(F.col("total_spend"), -F.col("customer_id"))).alias("b"))
     return best.where(F.col("b").isNotNull()).select(F.col("b.customer_id").alias("customer_id"),
                                                      F.col("b.total_spend").alias("total_spend"))
+
+
+# DuckDB statements of the same queries, used to check the Spark results.
+_TX = "(SELECT *, CASE WHEN isnan(total_price) THEN NULL ELSE total_price END AS amount FROM franchise_transactions)"
+
+PRODUCT_QUANTITY_SOLD_SQL = """
+SELECT product, CAST(sum(quantity) AS BIGINT) AS total_quantity_sold FROM franchise_transactions GROUP BY product
+"""
+
+TOP_FRANCHISES_SQL = f"""
+SELECT t.franchise_id, f.name AS franchise, sum(amount) AS total_revenue
+FROM {_TX} t JOIN franchises f USING (franchise_id)
+GROUP BY t.franchise_id, f.name ORDER BY total_revenue DESC NULLS LAST, franchise_id LIMIT 5
+"""
+
+CUSTOMERS_PER_CITY_SQL = """
+SELECT city, CAST(count(*) AS BIGINT) AS total_customers FROM franchise_customers GROUP BY city
+"""
+
+AVG_TICKET_PER_PRODUCT_SQL = f"""
+SELECT product, round(avg(CAST(amount AS DECIMAL(38, 10))), 2)::DOUBLE AS avg_price FROM {_TX} t GROUP BY product
+"""
+
+MONTHLY_SALES_TREND_SQL = f"""
+SELECT CAST(date_trunc('month', date_time) AS DATE) AS month, sum(amount) AS total_sales
+FROM {_TX} t WHERE date_time IS NOT NULL GROUP BY 1
+"""
+
+TOP_PRODUCTS_PER_FRANCHISE_SQL = f"""
+WITH p AS (SELECT franchise_id, product, sum(amount) AS total_sales, CAST(sum(quantity) AS BIGINT) AS total_quantity
+           FROM {_TX} t GROUP BY franchise_id, product),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY franchise_id ORDER BY total_sales DESC NULLS LAST, product)
+                     AS INTEGER) AS sales_rank FROM p)
+SELECT franchise_id, product, total_sales, total_quantity, sales_rank FROM r WHERE sales_rank <= 3
+"""
+
+FRANCHISE_RUNNING_SALES_SQL = f"""
+SELECT franchise_id, transaction_id, date_time, amount AS total_price,
+       sum(amount) OVER (PARTITION BY franchise_id ORDER BY date_time, transaction_id ROWS UNBOUNDED PRECEDING)
+         AS running_total_sales
+FROM {_TX} t WHERE date_time IS NOT NULL
+"""
+
+CUSTOMER_SPEND_TIERS_SQL = f"""
+WITH s AS (SELECT customer_id, coalesce(sum(amount), 0) AS total_lifetime_spend,
+                  CAST(count(*) AS BIGINT) AS transaction_count
+           FROM {_TX} t WHERE customer_id IS NOT NULL GROUP BY customer_id),
+n AS (SELECT *, ntile(3) OVER (ORDER BY total_lifetime_spend DESC, customer_id) AS tile FROM s)
+SELECT customer_id, total_lifetime_spend, transaction_count,
+       CASE tile WHEN 1 THEN 'High' WHEN 2 THEN 'Medium' ELSE 'Low' END AS spend_tier FROM n
+"""
+
+FRANCHISE_BEST_MONTH_SQL = f"""
+WITH m AS (SELECT franchise_id, CAST(date_trunc('month', date_time) AS DATE) AS month, sum(amount) AS monthly_sales,
+                  CAST(count(*) AS BIGINT) AS transaction_count
+           FROM {_TX} t WHERE date_time IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY franchise_id ORDER BY monthly_sales DESC NULLS LAST, month) AS rn
+      FROM m)
+SELECT franchise_id, month, monthly_sales, transaction_count FROM r WHERE rn = 1
+"""
+
+CUSTOMER_ANALYTICS_SQL = f"""
+SELECT customer_id, sum(amount) AS total_sales, CAST(count(*) AS BIGINT) AS total_orders, avg(amount) AS mean_sales
+FROM {_TX} t GROUP BY customer_id
+"""
+
+CUSTOMER_SEGMENTS_SQL = f"""
+SELECT customer_id, total_sales,
+       CASE WHEN total_sales >= 300000 THEN 'high' WHEN total_sales >= 150000 THEN 'medium' ELSE 'low' END
+         AS customer_segment
+FROM ({CUSTOMER_ANALYTICS_SQL}) a
+"""
+
+PRODUCT_ANALYTICS_SQL = f"""
+SELECT product, CAST(count(*) AS BIGINT) AS total_orders, sum(amount) AS product_revenue FROM {_TX} t GROUP BY product
+"""
+
+TOP_SPENDER_SQL = f"""
+SELECT customer_id, sum(amount) AS total_spend FROM {_TX} t WHERE customer_id IS NOT NULL
+GROUP BY customer_id HAVING sum(amount) IS NOT NULL ORDER BY total_spend DESC, customer_id LIMIT 1
+"""

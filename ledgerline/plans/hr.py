@@ -87,3 +87,43 @@ def eligibility_rules(employees: DataFrame, min_age: int = 21) -> DataFrame:
 def person_name_title(employees: DataFrame) -> DataFrame:
     return employees.select("employee_id", title_letter_runs("first_name").alias("first_name_clean"),
                             title_letter_runs("last_name").alias("last_name_clean"))
+
+
+# DuckDB statements of the same queries, used to check the Spark results.
+DEPARTMENT_STATS_SQL = """
+SELECT e.department_id, d.department_name, CAST(count(*) AS BIGINT) AS headcount, avg(e.salary) AS avg_salary,
+       CAST(max(e.salary) AS BIGINT) AS max_salary
+FROM employees e JOIN departments d USING (department_id) GROUP BY e.department_id, d.department_name
+"""
+
+DEPARTMENT_ROSTER_SQL = """
+SELECT e.*, d.department_name, d.location FROM employees e JOIN departments d USING (department_id)
+"""
+
+DEPARTMENT_STAFF_LISTING_SQL = """
+SELECT d.department_id, d.department_name, d.location, e.employee_id, e.first_name, e.last_name, e.salary
+FROM employees e RIGHT JOIN departments d ON e.department_id = d.department_id
+"""
+
+SALARY_RAISE_UPDATE_SQL = """
+SELECT employee_id, first_name, last_name, gender, age, department_id, city,
+       CASE WHEN department_id = 3 THEN CAST(round(CAST(salary AS DECIMAL(38, 6)) * 1.05, 0) AS BIGINT)
+            ELSE salary END AS salary
+FROM employees
+"""
+
+EMPLOYEE_DELETE_SQL = "SELECT * FROM employees WHERE NOT coalesce(salary < 48000, false)"
+
+FILL_MEAN_SALARY_SQL = """
+SELECT employee_id, coalesce(CAST(salary AS DOUBLE), (SELECT avg(salary) FROM employees)) AS salary_filled,
+       salary IS NULL AS was_filled
+FROM employees
+"""
+
+ELIGIBILITY_RULES_SQL = """
+SELECT employee_id, age, salary IS NOT NULL AND salary > 0 AS has_income,
+       CASE WHEN age IS NULL THEN NULL WHEN age < 21 THEN 'Not eligible: underage'
+            WHEN NOT (salary IS NOT NULL AND salary > 0) THEN 'Not eligible: No income'
+            ELSE 'Eligible for loan' END AS verdict
+FROM employees
+"""

@@ -11,6 +11,7 @@ from ledgerline.functions.numeric import nan_to_null
 from ledgerline.operators.banding import band
 from ledgerline.operators.joins import small_side
 from ledgerline.operators.prefix import sliced_running_sum
+from ledgerline.plans.shop_cleaning import CLEAN_CUSTOMERS_SQL, CLEAN_ORDERS_SQL
 
 DEC = "decimal(38,10)"
 
@@ -147,3 +148,91 @@ def city_category_report(orders: DataFrame, customers: DataFrame, products: Data
     return j.groupBy("city", "category").agg(
         F.sum("x").cast("double").alias("total_sales"), F.avg("x").cast("double").alias("avg_order_value"),
         F.count("order_id").cast("long").alias("order_count"))
+
+
+# DuckDB statements of the same queries, used to check the Spark results.
+SCORE_GRADING_SQL = """
+WITH g AS (
+  SELECT student_id, subject,
+         CASE WHEN score BETWEEN 0 AND max_score AND max_score <> 0
+              THEN round(CAST(score AS DECIMAL(38, 10)) * 100 / CAST(max_score AS DECIMAL(38, 10)), 1)::DOUBLE
+         END AS percent
+  FROM exam_scores)
+SELECT student_id, subject, percent,
+       CASE WHEN percent IS NULL THEN NULL WHEN percent >= 90 THEN 'A' WHEN percent >= 75 THEN 'B'
+            WHEN percent >= 60 THEN 'C' WHEN percent >= 40 THEN 'D' ELSE 'F' END AS grade,
+       CASE WHEN percent IS NOT NULL THEN percent > 40 END AS passed,
+       avg(percent) OVER (PARTITION BY student_id) AS student_mean,
+       CASE WHEN avg(percent) OVER (PARTITION BY student_id) IS NOT NULL
+            THEN avg(percent) OVER (PARTITION BY student_id) >= 35 END AS student_passed
+FROM g
+"""
+
+CLEAN_DISCOUNT_SUMMARY_SQL = """
+WITH a AS (SELECT CAST(total_price AS DECIMAL(38, 10)) AS a FROM franchise_transactions
+           WHERE NOT isnan(total_price) AND total_price > 0),
+x AS (SELECT CASE WHEN a > 200 THEN a * 0.9 ELSE a END AS x FROM a)
+SELECT CAST(count(*) AS BIGINT) AS count, round(sum(x), 2)::DOUBLE AS total, avg(x)::DOUBLE AS mean,
+       round(min(x), 2)::DOUBLE AS min, round(max(x), 2)::DOUBLE AS max FROM x
+"""
+
+PROCESS_UNTIL_BREACH_SQL = """
+WITH t AS (SELECT customer_id, transaction_id, date_time,
+                  CASE WHEN isnan(total_price) THEN NULL ELSE total_price END AS amount
+           FROM franchise_transactions WHERE customer_id IS NOT NULL AND date_time IS NOT NULL),
+s AS (SELECT customer_id, min((date_time, transaction_id)) AS stop FROM t WHERE amount > 10000 GROUP BY 1)
+SELECT t.customer_id, t.transaction_id, t.date_time, t.amount FROM t LEFT JOIN s USING (customer_id)
+WHERE t.amount >= 0 AND (s.stop IS NULL OR (t.date_time, t.transaction_id) < s.stop)
+"""
+
+BALANCE_UNTIL_OVERDRAFT_SQL = """
+WITH t AS (SELECT customer_id, transaction_id, date_time,
+                  CASE WHEN isnan(total_price) THEN NULL ELSE total_price END AS amount
+           FROM franchise_transactions WHERE customer_id IS NOT NULL AND date_time IS NOT NULL),
+k AS (SELECT * FROM t WHERE amount IS NOT NULL AND amount <> 0),
+b AS (SELECT *, row_number() OVER w AS rn,
+             (500 - sum(CAST(amount AS DECIMAL(38, 10))) OVER w)::DOUBLE AS balance
+      FROM k WINDOW w AS (PARTITION BY customer_id ORDER BY date_time, transaction_id ROWS UNBOUNDED PRECEDING)),
+f AS (SELECT customer_id, min(rn) AS stop FROM b WHERE balance < 0 GROUP BY 1)
+SELECT b.customer_id, b.transaction_id, b.date_time, b.amount, b.balance FROM b LEFT JOIN f USING (customer_id)
+WHERE f.stop IS NULL OR b.rn <= f.stop
+"""
+
+INVOICE_TOTALS_SQL = """
+WITH o AS ({orders})
+SELECT order_id, (CAST(quantity AS DECIMAL(38, 10)) * CAST(unit_price AS DECIMAL(38, 10)))::DOUBLE AS subtotal,
+       round(CAST(quantity AS DECIMAL(38, 10)) * CAST(unit_price AS DECIMAL(38, 10)) * 0.05, 2)::DOUBLE AS tax,
+       round(CAST(quantity AS DECIMAL(38, 10)) * CAST(unit_price AS DECIMAL(38, 10)) * 1.05, 2)::DOUBLE
+         AS grand_total
+FROM o
+""".format(orders=CLEAN_ORDERS_SQL)
+
+DISCOUNT_PRICING_SQL = """
+SELECT product_id, selling_price,
+       (floor(CAST(selling_price AS DECIMAL(18, 4)) * CAST(12.5 AS DECIMAL(18, 4)))
+         / 100)::DOUBLE AS discount,
+       round(CAST(selling_price AS DECIMAL(18, 4))
+             - CAST(selling_price AS DECIMAL(18, 4)) * CAST(0.125 AS DECIMAL(18, 4)), 2)::DOUBLE AS final_price
+FROM shop_products
+"""
+
+CITY_CATEGORY_REPORT_SQL = """
+WITH o AS ({orders}), c AS ({customers}),
+cities AS (SELECT customer_id, min(city) AS city FROM c GROUP BY 1),
+x AS (SELECT coalesce(ci.city, 'Unknown') AS city, coalesce(p.category, 'Unknown') AS category, o.order_id,
+             round(CAST(o.quantity AS DECIMAL(38, 10)) * CAST(o.unit_price AS DECIMAL(38, 10)) * 1.18, 2) AS x
+      FROM o LEFT JOIN cities ci ON ci.customer_id = o.customer_id
+      LEFT JOIN shop_products p ON p.product_id = o.product_id)
+SELECT city, category, sum(x)::DOUBLE AS total_sales, avg(x)::DOUBLE AS avg_order_value,
+       CAST(count(order_id) AS BIGINT) AS order_count
+FROM x GROUP BY city, category
+""".format(orders=CLEAN_ORDERS_SQL, customers=CLEAN_CUSTOMERS_SQL)
+
+DELIVERED_ORDERS_SUMMARY_SQL = """
+WITH o AS ({orders}), s AS (SELECT * FROM o WHERE payment_status = 'Paid')
+SELECT customer_id, sum(CAST(quantity AS DECIMAL(38, 10)) * CAST(unit_price AS DECIMAL(38, 10)))::DOUBLE
+         AS total_amount,
+       (SELECT list_sort(list(DISTINCT product_id)) FROM s WHERE product_id IS NOT NULL) AS delivered_products,
+       (SELECT CAST(count(*) AS BIGINT) FROM s) AS delivered_orders
+FROM s GROUP BY customer_id
+""".format(orders=CLEAN_ORDERS_SQL)

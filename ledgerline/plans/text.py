@@ -46,3 +46,18 @@ def word_count(docs: DataFrame, stop_words: list[str] | None = None, text_col: s
     if stop:
         w = w.where(~F.col("word").isin(*stop))
     return w.groupBy("word").agg(F.count(F.lit(1)).cast("long").alias("count"))
+
+
+def _sql_list(values: list[str]) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+# DuckDB statement of the same count, used to check the Spark result.
+WORD_COUNT_SQL = f"""
+WITH lines AS (SELECT unnest(string_split_regex(text, '\\r\\n|\\r|\\n')) AS line FROM documents
+               WHERE text IS NOT NULL),
+pieces AS (SELECT unnest(string_split(line, ' ')) AS p FROM lines),
+w AS (SELECT lower(regexp_replace(p, '^[\\s\\p{{Z}}\\x{{1C}}-\\x{{1F}}\\x{{85}}]+|[\\s\\p{{Z}}\\x{{1C}}-\\x{{1F}}\\x{{85}}]+$', '', 'g'))
+             AS word FROM pieces)
+SELECT word, CAST(count(*) AS BIGINT) AS count FROM w WHERE word NOT IN ({_sql_list(STOP_WORDS)}) GROUP BY word
+"""

@@ -158,3 +158,106 @@ def approx_fare_quartiles(trips: DataFrame, accuracy: int = 10000) -> DataFrame:
                      F.col(c)[i].cast("double").alias("value"))
             for c in ("fare_amount", "trip_distance") for i, q in enumerate(qs)]
     return agg.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+# DuckDB statements of the same queries, used to check the Spark results.
+_PAID = "(SELECT * FROM trips WHERE fare_amount > 0)"
+
+TRIP_AVERAGES_SQL = "SELECT avg(trip_distance) AS avg_distance, avg(fare_amount) AS avg_fare FROM trips"
+
+TRIPS_PER_DAY_SQL = """
+SELECT CAST(tpep_pickup_datetime AS DATE) AS day, CAST(count(*) AS BIGINT) AS trips FROM trips
+WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1
+"""
+
+TOP_PICKUP_ZONES_SQL = """
+SELECT pickup_zip, CAST(count(*) AS BIGINT) AS trips FROM trips GROUP BY pickup_zip
+ORDER BY trips DESC, pickup_zip NULLS LAST LIMIT 10
+"""
+
+TRIP_DISTANCE_EXTREMES_SQL = "SELECT max(trip_distance) AS longest_trip, min(trip_distance) AS shortest_trip FROM trips"
+
+FARE_BY_HOUR_SQL = """
+SELECT CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour, avg(fare_amount) AS avg_fare FROM trips
+WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1
+"""
+
+DURATION_FARE_CORRELATION_SQL = f"""
+WITH u AS (SELECT (epoch(date_trunc('second', tpep_dropoff_datetime)) - epoch(date_trunc('second', tpep_pickup_datetime)))
+                  / 60.0 AS x, fare_amount AS y
+           FROM {_PAID} p WHERE tpep_dropoff_datetime IS NOT NULL AND tpep_dropoff_datetime > tpep_pickup_datetime)
+SELECT CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END
+         AS correlation_duration_fare,
+       CAST(count(*) AS BIGINT) AS total_trips, avg(x) AS avg_duration_minutes, avg(y) AS avg_fare
+FROM u
+"""
+
+BUSIEST_ROUTES_SQL = """
+SELECT pickup_zip, dropoff_zip, CAST(count(*) AS BIGINT) AS trip_count FROM trips
+WHERE pickup_zip IS NOT NULL AND dropoff_zip IS NOT NULL GROUP BY 1, 2
+"""
+
+FARE_ANOMALIES_SQL = f"""
+WITH t AS (SELECT *, CASE WHEN trip_distance > 0 THEN fare_amount / trip_distance END AS fare_per_mile
+           FROM {_PAID} p),
+a AS (SELECT *, CASE WHEN trip_distance = 0 THEN 'Zero distance with positive fare'
+                     WHEN fare_per_mile > 50 THEN 'Very high fare-per-mile (>$50)' END AS anomaly_type FROM t)
+SELECT tpep_pickup_datetime, tpep_dropoff_datetime, trip_distance, fare_amount, pickup_zip, dropoff_zip,
+       fare_per_mile, anomaly_type
+FROM a WHERE anomaly_type IS NOT NULL
+ORDER BY CASE WHEN trip_distance = 0 THEN 0 ELSE 1 END, fare_per_mile DESC NULLS LAST, tpep_pickup_datetime,
+         tpep_dropoff_datetime NULLS LAST, fare_amount DESC, pickup_zip NULLS LAST, dropoff_zip NULLS LAST
+LIMIT 100
+"""
+
+WEEKDAY_VS_WEEKEND_SQL = f"""
+SELECT CASE WHEN dayofweek(tpep_pickup_datetime) IN (0, 6) THEN 'Weekend' ELSE 'Weekday' END AS day_type,
+       CAST(count(*) AS BIGINT) AS total_trips, avg(fare_amount) AS avg_fare, avg(trip_distance) AS avg_distance,
+       sum(fare_amount) AS total_revenue, min(fare_amount) AS min_fare, max(fare_amount) AS max_fare
+FROM {_PAID} p WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1
+"""
+
+DAILY_TOP_ZONE_SQL = """
+WITH d AS (SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, pickup_zip AS top_pickup_zip,
+                  CAST(count(*) AS BIGINT) AS daily_trip_count, avg(fare_amount) AS avg_fare,
+                  avg(trip_distance) AS avg_distance
+           FROM trips WHERE pickup_zip IS NOT NULL AND tpep_pickup_datetime IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, rank() OVER (PARTITION BY pickup_date ORDER BY daily_trip_count DESC) AS rk FROM d)
+SELECT pickup_date, top_pickup_zip, daily_trip_count, avg_fare, avg_distance FROM r WHERE rk = 1
+"""
+
+HOURLY_HEATMAP_SQL = """
+SELECT CAST(dayofweek(tpep_pickup_datetime) + 1 AS INTEGER) AS day_of_week,
+       dayname(tpep_pickup_datetime) AS day_name, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour_of_day,
+       CAST(count(*) AS BIGINT) AS trip_count, avg(fare_amount) AS avg_fare, avg(trip_distance) AS avg_distance
+FROM trips WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+ROLLING_FARE_REVENUE_SQL = f"""
+WITH d AS (SELECT CAST(tpep_pickup_datetime AS DATE) AS trip_date, sum(fare_amount) AS daily_fare_revenue,
+                  CAST(count(*) AS BIGINT) AS daily_trip_count, avg(fare_amount) AS avg_fare
+           FROM {_PAID} p WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1)
+SELECT trip_date, daily_fare_revenue, daily_trip_count, avg_fare,
+       avg(daily_fare_revenue) OVER w AS rolling_7day_avg_revenue, CAST(count(*) OVER w AS INTEGER) AS days_in_window
+FROM d WINDOW w AS (ORDER BY trip_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+
+FARE_ZSCORE_OUTLIERS_SQL = f"""
+WITH s AS (SELECT avg(fare_amount) AS m, stddev_samp(fare_amount) AS sd FROM {_PAID} p),
+z AS (SELECT p.*, s.m, s.sd, CASE WHEN s.sd > 0 THEN (fare_amount - s.m) / s.sd END AS z
+      FROM {_PAID} p CROSS JOIN s)
+SELECT tpep_pickup_datetime, tpep_dropoff_datetime, trip_distance, fare_amount, pickup_zip, dropoff_zip,
+       round(m, 2) AS mean_fare, round(sd, 2) AS stddev_fare, round(z, 2) AS z_score,
+       CASE WHEN z > 3 THEN 'High outlier (>3σ)' ELSE 'Low outlier (<-3σ)' END AS outlier_type
+FROM z WHERE abs(z) > 3
+ORDER BY abs(z) DESC, tpep_pickup_datetime, tpep_dropoff_datetime NULLS LAST, pickup_zip NULLS LAST,
+         dropoff_zip NULLS LAST
+LIMIT 50
+"""
+
+TABLE_PROFILE_TRIPS_SQL = " UNION ALL ".join(f"""
+SELECT '{c}' AS column_name, CAST(count(*) AS BIGINT) AS rows, CAST(count({c}) AS BIGINT) AS non_null,
+       avg({c}) AS mean, stddev_samp({c}) AS stddev, CAST(min({c}) AS DOUBLE) AS min,
+       quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50, quantile_cont({c}, 0.75) AS p75,
+       CAST(max({c}) AS DOUBLE) AS max
+FROM trips""" for c in PROFILE_COLUMNS)
