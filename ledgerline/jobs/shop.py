@@ -9,7 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.checks import orphan_keys, unique_not_null
+from ledgerline.operators.checks import orphan_keys, unique_not_null, unique_not_null_sql
 from ledgerline.operators.joins import small_side
 from ledgerline.plans import audit, exports, rules
 from ledgerline.plans import shop_cleaning as sc
@@ -130,10 +130,9 @@ def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_unique_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    names = ["shop_customers", "shop_orders", "shop_products", "franchise_transactions", "clickstream"]
     out = None
-    for n in names:
-        r = unique_not_null(t.read(n), n)
+    for n, col in UNIQUE_NOT_NULL_TABLES.items():
+        r = unique_not_null(t.read(n), n, col)
         out = r if out is None else out.unionByName(r)
     return out
 
@@ -208,3 +207,26 @@ def csv_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def format_footprint(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = sc.clean_clickstream(Tables(spark, tables_dir).read("clickstream", positioned=True))
     return exports.format_footprint(clean, workspace(spark, "exports", "clean_clickstream"))
+
+
+# DuckDB statements of the check queries, used to check the Spark results.
+UNIQUE_NOT_NULL_TABLES = {"shop_customers": "customer_id", "shop_orders": "order_id", "shop_products": "product_id",
+                          "franchise_transactions": "transaction_id", "clickstream": "event_id"}
+CHECK_UNIQUE_NOT_NULL_SQL = " UNION ALL ".join(unique_not_null_sql(t, c) for t, c in UNIQUE_NOT_NULL_TABLES.items())
+
+CHECK_FOREIGN_KEYS_SQL = f"""
+WITH o AS ({sc.CLEAN_ORDERS_SQL})
+SELECT 'customer' AS relation, order_id, customer_id AS missing_id FROM o
+WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM shop_customers
+                                                     WHERE customer_id IS NOT NULL)
+UNION ALL
+SELECT 'product', order_id, product_id FROM o
+WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM shop_products)
+"""
+
+STAGING_LOAD_SQL = """
+SELECT 'customers' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM shop_customers
+UNION ALL SELECT 'products', count(*) FROM shop_products
+UNION ALL SELECT 'orders', count(*) FROM shop_orders
+UNION ALL SELECT 'clickstream', count(*) FROM clickstream
+"""

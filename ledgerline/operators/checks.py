@@ -96,3 +96,15 @@ def orphan_keys(child: DataFrame, parent: DataFrame, key: str, relation: str, id
     return (child.where(F.col(key).isNotNull()).join(keys, key, "left_anti")
             .select(F.lit(relation).alias("relation"), F.col(id_col).alias(id_col),
                     F.col(key).cast("long").alias("missing_id")))
+
+
+def unique_not_null_sql(table: str, column: str) -> str:
+    """DuckDB statement of ``unique_not_null`` for one table, to check it."""
+    return f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, t.test, t.failures, t.failures = 0 AS passed
+FROM (SELECT 'unique' AS test,
+             (SELECT CAST(count(*) AS BIGINT) FROM (SELECT {column} FROM {table} WHERE {column} IS NOT NULL
+                                                   GROUP BY 1 HAVING count(*) > 1) d) AS failures
+      UNION ALL
+      SELECT 'not_null', (SELECT CAST(count(*) AS BIGINT) FROM {table} WHERE {column} IS NULL)) t
+"""

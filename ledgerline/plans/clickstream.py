@@ -103,6 +103,10 @@ TOP_PAGES_SQL = _share_sql("page_url", "views")
 DEVICE_SPLIT_SQL = _share_sql("device_type", "events")
 EVENT_MIX_SQL = _share_sql("event_type", "events")
 
+PAGE_VIEWS_SQL = f"""
+SELECT page_url, CAST(count(*) AS BIGINT) AS views FROM {_CLEAN} c GROUP BY page_url
+"""
+
 EVENTS_PER_CUSTOMER_SQL = f"""
 SELECT customer_id, CAST(count(event_id) AS BIGINT) AS event_count
 FROM {_CLEAN} c WHERE customer_id IS NOT NULL GROUP BY customer_id
