@@ -1,0 +1,19 @@
+"""The Python-function path: a caller's per-value function applied in Arrow
+batches.  Built-in column expressions stay the default; this is for logic
+that only exists as Python code."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import pandas as pd
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def apply_python(fn: Callable, return_type: T.DataType):
+    """A vectorised UDF that maps ``fn`` over each Arrow batch (NULL -> fn(None))."""
+    @F.pandas_udf(return_type)
+    def run(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: fn(None if v is None or (isinstance(v, float) and pd.isna(v)) else v))
+    return run

@@ -17,7 +17,7 @@ from ledgerline.functions.datetime import parse_iso_date
 from ledgerline.functions.numeric import long_from_text
 from ledgerline.functions.text import capitalize_first
 from ledgerline.operators.checks import (
-    ISSUE_COLUMNS, duplicate_key_count, issue, issues_from_row, missing_columns_issue, union_issues,
+    ISSUE_COLUMNS, duplicate_key_count, empty_issues, issue, issues_from_row, missing_columns_issue, union_issues,
 )
 from ledgerline.plans.shop_cleaning import REASON_BAD_TIME, REASON_NO_PAGE
 from ledgerline.sources.tables import SHOP_COLUMNS
@@ -25,56 +25,80 @@ from ledgerline.sources.tables import SHOP_COLUMNS
 VALIDATE = "validate"
 TRANSFORM = "transform"
 SEVERITY_ORDER = {"ERROR": 0, "WARNING": 1}
+TARGETS = ("customers", "products", "orders", "clickstream")
 _MARKER = "__stage_written__"
 
 
-def validate_incoming(raw: dict[str, DataFrame], run_date) -> DataFrame:
-    """Issue rows for the four raw inputs (customers, products, orders,
-    clickstream): missing columns, repeated first-column values, and the
-    order and timestamp checks.  One aggregate pass per input."""
+def check_required_columns(raw: dict[str, DataFrame]) -> DataFrame:
+    """ERROR per input missing required columns (names sorted, row count 0)."""
+    spark = next(iter(raw.values())).sparkSession
+    return union_issues(spark, [missing_columns_issue(spark, VALIDATE, t, raw[t], SHOP_COLUMNS[t])
+                                for t in TARGETS if t in raw])
+
+
+def check_duplicate_keys(raw: dict[str, DataFrame]) -> DataFrame:
+    """WARNING per input counting rows whose first column repeats an earlier
+    row's value (NULLs equal each other)."""
     spark = next(iter(raw.values())).sparkSession
-    run_date = F.lit(run_date).cast("date")
     parts = []
-    for target in ("customers", "products", "orders", "clickstream"):
-        df = raw[target]
-        required = SHOP_COLUMNS[target]
-        parts.append(missing_columns_issue(spark, VALIDATE, target, df, required))
-        key = required[0]
-        if key in df.columns:
-            dup = duplicate_key_count(df, key)
+    for target in TARGETS:
+        key = SHOP_COLUMNS[target][0]
+        if target in raw and key in raw[target].columns:
+            dup = duplicate_key_count(raw[target], key)
             parts.append(issues_from_row(dup, VALIDATE, target, [
                 issue("WARNING", "duplicate_key",
                       F.format_string(f"%d rows repeat an earlier {key}", F.col("duplicates")),
                       F.col("duplicates"))]))
-        if target == "orders":
-            cands, aggs = [], []
-            if "quantity" in df.columns:
-                aggs.append(F.count_if(long_from_text("quantity") <= 0).alias("bad_qty"))
-                cands.append(issue("ERROR", "quantity", F.format_string("%d rows with quantity <= 0",
-                                                                        F.col("bad_qty")), F.col("bad_qty")))
-            if "order_date" in df.columns:
-                d = parse_iso_date(F.col("order_date").cast("string"))
-                aggs += [F.count_if(d.isNull()).alias("bad_date"),
-                         F.count_if(d > run_date).alias("future"),
-                         F.max(F.when(d > run_date, d)).alias("latest")]
-                cands += [issue("ERROR", "order_date_invalid",
-                                F.format_string("%d rows with a missing or invalid order_date", F.col("bad_date")),
-                                F.col("bad_date")),
-                          issue("WARNING", "order_date_future",
-                                F.format_string("%d orders dated after the run date; latest %s",
-                                                F.col("future"), F.col("latest").cast("string")),
-                                F.col("future"))]
-            if aggs:
-                parts.append(issues_from_row(df.agg(*aggs), VALIDATE, target, cands))
-        if target == "clickstream" and "event_timestamp" in df.columns:
-            one = df.agg(F.count_if(F.col("event_timestamp").contains("/")).alias("slash"))
-            parts.append(issues_from_row(one, VALIDATE, target, [
-                issue("WARNING", "slash_timestamps",
-                      F.format_string("%d event_timestamp values written with '/'", F.col("slash")),
-                      F.col("slash"))]))
     return union_issues(spark, parts)
 
 
+def check_positive_quantity(orders: DataFrame) -> DataFrame:
+    """ERROR counting order quantities <= 0 (NULL passes)."""
+    if "quantity" not in orders.columns:
+        return empty_issues(orders.sparkSession)
+    one = orders.agg(F.count_if(long_from_text("quantity") <= 0).alias("bad_qty"))
+    return issues_from_row(one, VALIDATE, "orders", [
+        issue("ERROR", "quantity", F.format_string("%d rows with quantity <= 0", F.col("bad_qty")),
+              F.col("bad_qty"))])
+
+
+def check_order_dates(orders: DataFrame, run_date) -> DataFrame:
+    """ERROR for missing or invalid order dates; WARNING for dates after the
+    run date, naming the latest.  One aggregate pass."""
+    if "order_date" not in orders.columns:
+        return empty_issues(orders.sparkSession)
+    rd = F.lit(run_date).cast("date")
+    d = parse_iso_date(F.col("order_date").cast("string"))
+    one = orders.agg(F.count_if(d.isNull()).alias("bad_date"), F.count_if(d > rd).alias("future"),
+                     F.max(F.when(d > rd, d)).alias("latest"))
+    return issues_from_row(one, VALIDATE, "orders", [
+        issue("ERROR", "order_date_invalid",
+              F.format_string("%d rows with a missing or invalid order_date", F.col("bad_date")), F.col("bad_date")),
+        issue("WARNING", "order_date_future",
+              F.format_string("%d orders dated after the run date; latest %s", F.col("future"),
+                              F.col("latest").cast("string")), F.col("future"))])
+
+
+def check_timestamp_formats(clickstream: DataFrame) -> DataFrame:
+    """WARNING counting event times written with '/' (day-first layout)."""
+    if "event_timestamp" not in clickstream.columns:
+        return empty_issues(clickstream.sparkSession)
+    one = clickstream.agg(F.count_if(F.col("event_timestamp").contains("/")).alias("slash"))
+    return issues_from_row(one, VALIDATE, "clickstream", [
+        issue("WARNING", "slash_timestamps",
+              F.format_string("%d event_timestamp values written with '/'", F.col("slash")), F.col("slash"))])
+
+
+def validate_incoming(raw: dict[str, DataFrame], run_date) -> DataFrame:
+    """Issue rows for the four raw inputs (customers, products, orders,
+    clickstream): missing columns, repeated first-column values, and the
+    order and timestamp checks."""
+    spark = next(iter(raw.values())).sparkSession
+    return union_issues(spark, [check_required_columns(raw), check_duplicate_keys(raw),
+                                check_positive_quantity(raw["orders"]), check_order_dates(raw["orders"], run_date),
+                                check_timestamp_formats(raw["clickstream"])])
+
+
 def transform_audit(classified: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """What the cleaning step changed: quarantine counts per reason, filled
     devices and anonymous events among clean rows, and changed cities.
