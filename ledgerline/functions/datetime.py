@@ -5,12 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The three accepted event-time layouts: ISO with 'T' and 'Z', ISO with a
-# space, and day-first with slashes and no seconds.  All are taken as UTC.
-ISO_T_Z = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
-ISO_SPACE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-DAY_FIRST = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$"
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+# The three accepted event-time layouts, all taken as UTC: ISO with 'T' and
+# 'Z' (20 characters), ISO with a space (19) and day-first with slashes and
+# no seconds (16).
 
 
 def _c(x) -> Column:
@@ -25,11 +22,15 @@ def parse_mixed_timestamp(x) -> Column:
     depend on the session time zone.
     """
     s = _c(x)
+    n = F.length(s)
+    # The length pins every field to its fixed width (the year to four
+    # digits), so a successful parse means the text has exactly the layout.
     return (
-        F.when(s.rlike(ISO_T_Z), F.try_to_timestamp(s, F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
-        .when(s.rlike(ISO_SPACE),
+        F.when((n == 20) & (F.substring(s, 11, 1) == "T"),
+               F.try_to_timestamp(s, F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
+        .when((n == 19) & (F.substring(s, 11, 1) == " "),
               F.try_to_timestamp(F.concat(s, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")))
-        .when(s.rlike(DAY_FIRST),
+        .when((n == 16) & (F.substring(s, 3, 1) == "/"),
               F.try_to_timestamp(F.concat(s, F.lit("Z")), F.lit("dd/MM/yyyy HH:mmX")))
     )
 
@@ -37,7 +38,7 @@ def parse_mixed_timestamp(x) -> Column:
 def parse_iso_date(x) -> Column:
     """A valid ``yyyy-MM-dd`` date, else NULL (2023-02-30 is NULL)."""
     s = _c(x)
-    return F.when(s.rlike(ISO_DATE), F.try_to_date(s, "yyyy-MM-dd"))
+    return F.when(F.length(s) == 10, F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def utc_date(x) -> Column:

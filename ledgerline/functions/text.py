@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters Python's str.strip() removes: ASCII white space, the Unicode
-# separator classes, the information separators U+001C..U+001F and U+0085.
-WS_CLASS = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
+# The white-space characters of Unicode as Python's str.strip() sees them
+# (tab, line breaks, U+001C..U+001F, U+0085, the space separators, ...).
+WHITESPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 
 def _c(x) -> Column:
@@ -16,8 +16,9 @@ def _c(x) -> Column:
 
 def strip_ws(x) -> Column:
     """Remove surrounding white space, tabs and Unicode spaces included
-    (Spark's ``trim`` only removes the space character)."""
-    return F.regexp_replace(_c(x), f"^{WS_CLASS}+|{WS_CLASS}+$", "")
+    (Spark's ``trim`` only removes the space character); a character-set trim,
+    no regular expression."""
+    return F.btrim(_c(x), F.lit(WHITESPACE))
 
 
 def normalize_event_type(x) -> Column:

@@ -19,6 +19,10 @@ Session KPIs are kept exactly, also for events up to ``lateness`` late:
 * sessions that ended more than ``lateness + gap`` before the newest event
   time are final and leave the state, so the state is bounded by the
   lateness horizon, not by the history.
+
+As with a watermark, an event further behind the newest event time than
+``lateness`` is not counted (it could extend a final session); such events
+are written to ``late_events`` so they can be inspected or replayed.
 """
 
 from __future__ import annotations
@@ -61,6 +65,10 @@ class StreamLayout:
     def session_deltas(self) -> str:
         return f"{self.root}/session_deltas"
 
+    @property
+    def late_events(self) -> str:
+        return f"{self.root}/late_events"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
 
@@ -175,6 +183,7 @@ def start_session_kpis(spark: SparkSession, landing: str, layout: StreamLayout,
         prev = previous_state(batch_id)
         events = clean_clickstream(batch).where(F.col("customer_id").isNotNull()) \
             .select("customer_id", "event_timestamp").persist()
+        cached_events = events
         batch_max = events.agg(F.max(F.unix_micros("event_timestamp")).alias("m"))
         if prev is None:
             prev_sessions = spark.createDataFrame([], "customer_id long, _start long, _end long, events long")
@@ -185,11 +194,15 @@ def start_session_kpis(spark: SparkSession, landing: str, layout: StreamLayout,
             marker = prev.where(F.col("customer_id").isNull()).select(F.col("_max").alias("_pm"))
             prev_max = F.col("_pm")
             known_max = marker.crossJoin(batch_max).select(F.greatest("_pm", "m").alias("_max"))
-        # Events older than the previous watermark could touch final sessions: they are beyond
-        # the accepted lateness and are dropped, as a watermark would.
+        # Events further behind the newest event time than the accepted lateness could touch
+        # sessions that are already final: they are not counted, but kept in a table of their
+        # own (per batch) so that none disappears unseen.
         if prev is not None:
-            events = events.crossJoin(F.broadcast(marker)).where(
-                prev_max.isNull() | (F.unix_micros("event_timestamp") >= prev_max - F.lit(horizon - gap)))
+            flagged = events.crossJoin(F.broadcast(marker)).withColumn(
+                "_late", prev_max.isNotNull() & (F.unix_micros("event_timestamp") < prev_max - F.lit(horizon - gap)))
+            _overwrite_batch(flagged.where("_late").select("customer_id", "event_timestamp")
+                             .withColumn("batch_id", F.lit(batch_id)), layout.late_events, ["batch_id"])
+            events = flagged.where(~F.col("_late")).select("customer_id", "event_timestamp")
         frags = sessionize(events.select("customer_id", "event_timestamp")).select(
             "customer_id", F.unix_micros("session_start").alias("_start"),
             F.unix_micros("session_end").alias("_end"), "events")
@@ -214,7 +227,7 @@ def start_session_kpis(spark: SparkSession, landing: str, layout: StreamLayout,
                                       F.lit(None).cast("long").alias("events"), "_max")
         state = kept.unionByName(marker_row).withColumn("batch_id", F.lit(batch_id))
         _overwrite_batch(state, layout.open_sessions, ["batch_id"])
-        for cached in (events, frags, old, merged):
+        for cached in (cached_events, frags, old, merged):
             cached.unpersist()
 
     return _start(read_landing(spark, landing, fmt, max_files_per_trigger), write_batch,
@@ -233,6 +246,11 @@ def streamed_session_kpis(spark: SparkSession, layout: StreamLayout) -> DataFram
                       ratio_half_up("_events", "sessions", factor=1).alias("avg_events_per_session"))
 
 
+def late_events(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    """Events that arrived beyond the accepted lateness (not counted)."""
+    return spark.read.parquet(layout.late_events).select("customer_id", "event_timestamp", "batch_id")
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query to process everything and stop."""
     query.awaitTermination()
