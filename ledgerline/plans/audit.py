@@ -17,7 +17,7 @@ from ledgerline.functions.datetime import parse_iso_date
 from ledgerline.functions.numeric import long_from_text
 from ledgerline.functions.text import capitalize_first
 from ledgerline.operators.checks import (
-    ISSUE_COLUMNS, duplicate_key_count, empty_issues, issue, issues_from_row, missing_columns_issue, union_issues,
+    ISSUE_COLUMNS, empty_issues, issue, issues_from_row, missing_columns_issue, union_issues,
 )
 from ledgerline.plans.shop_cleaning import REASON_BAD_TIME, REASON_NO_PAGE
 from ledgerline.sources.tables import SHOP_COLUMNS
@@ -36,67 +36,74 @@ def check_required_columns(raw: dict[str, DataFrame]) -> DataFrame:
                                 for t in TARGETS if t in raw])
 
 
+def _input_checks(df: DataFrame, target: str, run_date=None,
+                  kinds=("duplicate_key", "quantity", "order_dates", "slash_timestamps")) -> DataFrame:
+    """The row-level checks of one raw input, all from ONE aggregate pass.
+
+    Repeated first-column values are counted as rows minus distinct values
+    (NULL counting as one value), so the check needs no separate group-by.
+    """
+    aggs, cands = [F.count(F.lit(1)).alias("_rows")], []
+    key = SHOP_COLUMNS[target][0]
+    if "duplicate_key" in kinds and key in df.columns:
+        aggs += [F.count_distinct(key).alias("_distinct"), F.max(F.col(key).isNull().cast("int")).alias("_null")]
+        dup = F.col("_rows") - F.col("_distinct") - F.coalesce(F.col("_null"), F.lit(0))
+        cands.append(issue("WARNING", "duplicate_key", F.format_string(f"%d rows repeat an earlier {key}", dup), dup))
+    if target == "orders" and "quantity" in kinds and "quantity" in df.columns:
+        aggs.append(F.count_if(long_from_text("quantity") <= 0).alias("bad_qty"))
+        cands.append(issue("ERROR", "quantity", F.format_string("%d rows with quantity <= 0", F.col("bad_qty")),
+                           F.col("bad_qty")))
+    if target == "orders" and "order_dates" in kinds and "order_date" in df.columns:
+        rd = F.lit(run_date).cast("date")
+        d = parse_iso_date(F.col("order_date").cast("string"))
+        aggs += [F.count_if(d.isNull()).alias("bad_date"), F.count_if(d > rd).alias("future"),
+                 F.max(F.when(d > rd, d)).alias("latest")]
+        cands += [issue("ERROR", "order_date_invalid",
+                        F.format_string("%d rows with a missing or invalid order_date", F.col("bad_date")),
+                        F.col("bad_date")),
+                  issue("WARNING", "order_date_future",
+                        F.format_string("%d orders dated after the run date; latest %s", F.col("future"),
+                                        F.col("latest").cast("string")), F.col("future"))]
+    if target == "clickstream" and "slash_timestamps" in kinds and "event_timestamp" in df.columns:
+        aggs.append(F.count_if(F.col("event_timestamp").contains("/")).alias("slash"))
+        cands.append(issue("WARNING", "slash_timestamps",
+                           F.format_string("%d event_timestamp values written with '/'", F.col("slash")),
+                           F.col("slash")))
+    if not cands:
+        return empty_issues(df.sparkSession)
+    return issues_from_row(df.agg(*aggs), VALIDATE, target, cands)
+
+
 def check_duplicate_keys(raw: dict[str, DataFrame]) -> DataFrame:
     """WARNING per input counting rows whose first column repeats an earlier
     row's value (NULLs equal each other)."""
     spark = next(iter(raw.values())).sparkSession
-    parts = []
-    for target in TARGETS:
-        key = SHOP_COLUMNS[target][0]
-        if target in raw and key in raw[target].columns:
-            dup = duplicate_key_count(raw[target], key)
-            parts.append(issues_from_row(dup, VALIDATE, target, [
-                issue("WARNING", "duplicate_key",
-                      F.format_string(f"%d rows repeat an earlier {key}", F.col("duplicates")),
-                      F.col("duplicates"))]))
-    return union_issues(spark, parts)
+    return union_issues(spark, [_input_checks(raw[t], t, kinds=("duplicate_key",)) for t in TARGETS if t in raw])
 
 
 def check_positive_quantity(orders: DataFrame) -> DataFrame:
     """ERROR counting order quantities <= 0 (NULL passes)."""
-    if "quantity" not in orders.columns:
-        return empty_issues(orders.sparkSession)
-    one = orders.agg(F.count_if(long_from_text("quantity") <= 0).alias("bad_qty"))
-    return issues_from_row(one, VALIDATE, "orders", [
-        issue("ERROR", "quantity", F.format_string("%d rows with quantity <= 0", F.col("bad_qty")),
-              F.col("bad_qty"))])
+    return _input_checks(orders, "orders", kinds=("quantity",))
 
 
 def check_order_dates(orders: DataFrame, run_date) -> DataFrame:
     """ERROR for missing or invalid order dates; WARNING for dates after the
-    run date, naming the latest.  One aggregate pass."""
-    if "order_date" not in orders.columns:
-        return empty_issues(orders.sparkSession)
-    rd = F.lit(run_date).cast("date")
-    d = parse_iso_date(F.col("order_date").cast("string"))
-    one = orders.agg(F.count_if(d.isNull()).alias("bad_date"), F.count_if(d > rd).alias("future"),
-                     F.max(F.when(d > rd, d)).alias("latest"))
-    return issues_from_row(one, VALIDATE, "orders", [
-        issue("ERROR", "order_date_invalid",
-              F.format_string("%d rows with a missing or invalid order_date", F.col("bad_date")), F.col("bad_date")),
-        issue("WARNING", "order_date_future",
-              F.format_string("%d orders dated after the run date; latest %s", F.col("future"),
-                              F.col("latest").cast("string")), F.col("future"))])
+    run date, naming the latest."""
+    return _input_checks(orders, "orders", run_date, kinds=("order_dates",))
 
 
 def check_timestamp_formats(clickstream: DataFrame) -> DataFrame:
     """WARNING counting event times written with '/' (day-first layout)."""
-    if "event_timestamp" not in clickstream.columns:
-        return empty_issues(clickstream.sparkSession)
-    one = clickstream.agg(F.count_if(F.col("event_timestamp").contains("/")).alias("slash"))
-    return issues_from_row(one, VALIDATE, "clickstream", [
-        issue("WARNING", "slash_timestamps",
-              F.format_string("%d event_timestamp values written with '/'", F.col("slash")), F.col("slash"))])
+    return _input_checks(clickstream, "clickstream", kinds=("slash_timestamps",))
 
 
 def validate_incoming(raw: dict[str, DataFrame], run_date) -> DataFrame:
     """Issue rows for the four raw inputs (customers, products, orders,
     clickstream): missing columns, repeated first-column values, and the
-    order and timestamp checks."""
+    order and timestamp checks; one aggregate pass per input."""
     spark = next(iter(raw.values())).sparkSession
-    return union_issues(spark, [check_required_columns(raw), check_duplicate_keys(raw),
-                                check_positive_quantity(raw["orders"]), check_order_dates(raw["orders"], run_date),
-                                check_timestamp_formats(raw["clickstream"])])
+    return union_issues(spark, [check_required_columns(raw)] +
+                        [_input_checks(raw[t], t, run_date) for t in TARGETS])
 
 
 def transform_audit(classified: DataFrame, raw_customers: DataFrame) -> DataFrame:

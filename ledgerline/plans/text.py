@@ -32,9 +32,10 @@ STOP_WORDS = [
 def words(lines: DataFrame, text_col: str = "text") -> DataFrame:
     """One row per piece: text split into lines at newlines, each line at
     every single space (runs of spaces give empty pieces), each piece
-    stripped of surrounding white space and lower-cased."""
-    line = F.explode(F.split(F.col(text_col), "\r\n|\r|\n")).alias("line")
-    pieces = lines.select(line).select(F.explode(F.split("line", " ", -1)).alias("p"))
+    stripped of surrounding white space and lower-cased.  Splitting at
+    line breaks and spaces in one pass gives the same pieces as the two
+    steps."""
+    pieces = lines.select(F.explode(F.split(F.col(text_col), "\r\n|\r|\n| ", -1)).alias("p"))
     return pieces.select(F.lower(strip_ws("p")).alias("word"))
 
 
