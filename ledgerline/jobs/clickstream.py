@@ -10,15 +10,17 @@ from ledgerline.sources.tables import Tables
 
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sc.clean_clickstream(Tables(spark, tables_dir).read("clickstream", positioned=True))
+    """Clean events for aggregates: the row key is not needed, so file
+    positions stay out of the plan (identical scans can then be reused)."""
+    return sc.clean_clickstream(Tables(spark, tables_dir).read("clickstream"))
 
 
 def _rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sc.quarantine_clickstream(Tables(spark, tables_dir).read("clickstream", positioned=True))
+    return sc.quarantine_clickstream(Tables(spark, tables_dir).read("clickstream"))
 
 
 def clean_clickstream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _clean(spark, tables_dir)
+    return sc.clean_clickstream(Tables(spark, tables_dir).read("clickstream", positioned=True))
 
 
 def quarantine_clickstream(spark: SparkSession, tables_dir: str) -> DataFrame:

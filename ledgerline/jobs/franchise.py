@@ -41,7 +41,7 @@ def top_products_per_franchise(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def franchise_running_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fr.franchise_running_sales(_tx(spark, tables_dir, positioned=True))
+    return fr.franchise_running_sales(_tx(spark, tables_dir))
 
 
 def customer_spend_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,8 +77,8 @@ def clean_discount_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def process_until_breach(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rules.process_until_breach(_tx(spark, tables_dir, positioned=True))
+    return rules.process_until_breach(_tx(spark, tables_dir))
 
 
 def balance_until_overdraft(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rules.balance_until_overdraft(_tx(spark, tables_dir, positioned=True))
+    return rules.balance_until_overdraft(_tx(spark, tables_dir))

@@ -20,12 +20,18 @@ def sliced_running_sum(df: DataFrame, keys: list[str], order: list[str], value:
                        slice_expr: Column, out: str, exact: bool = True) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the key's rows up to and including
     this row, in ``order`` (make it total).  ``slice_expr`` must not decrease
-    along ``order``.  NULL values add nothing; the sum is NULL until a key's
-    first non-NULL value."""
+    along ``order`` and, like the keys, must not be NULL (callers filter such
+    rows first).  NULL values add nothing; the sum is NULL until a key's first
+    non-NULL value."""
     v = F.col(value) if isinstance(value, str) else value
     if exact:
         v = v.cast(MONEY)
-    d = df.withColumn("_slice", slice_expr).withColumn("_v", v)
+    # Stated NOT NULL keys keep both uses of the row-level stage identical, so
+    # its shuffle is computed once and reused by the per-slice totals.
+    present = F.col(keys[0]).isNotNull()
+    for k in keys[1:]:
+        present = present & F.col(k).isNotNull()
+    d = df.withColumn("_slice", slice_expr).withColumn("_v", v).where(present & F.col("_slice").isNotNull())
     w = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     d = (d.withColumn("_in_sum", F.sum("_v").over(w))
          .withColumn("_in_cnt", F.count("_v").over(w)))

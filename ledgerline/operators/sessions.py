@@ -40,7 +40,11 @@ def sessionize(events: DataFrame, entity: str = "customer_id", time: str = "even
     width = slice_seconds * MICROS
     e = (events.where(F.col(entity).isNotNull() & F.col(time).isNotNull())
          .select(F.col(entity).alias("_k"), F.unix_micros(F.col(time)).alias("_t")))
-    e = e.withColumn("_s", F.floor(F.col("_t") / F.lit(width)))
+    # Stated NOT NULL keys make the join's inferred filters redundant, so both
+    # uses of the event-level stage stay identical and it runs once (the
+    # shuffle is reused) instead of scanning and shuffling the events twice.
+    e = e.withColumn("_s", F.floor(F.col("_t") / F.lit(width))).where(
+        F.col("_k").isNotNull() & F.col("_s").isNotNull())
     w = Window.partitionBy("_k", "_s").orderBy("_t")
     prev = F.lag("_t").over(w)
     e = e.withColumn("_brk", F.when(prev.isNotNull() & (F.col("_t") - prev > gap), 1).otherwise(0))

@@ -67,12 +67,14 @@ def top_products_per_franchise(tx: DataFrame, n: int = 3) -> DataFrame:
                          F.col("sales_rank").cast("int"))
 
 
-def franchise_running_sales(tx: DataFrame, positioned: bool = True) -> DataFrame:
+def franchise_running_sales(tx: DataFrame) -> DataFrame:
     """Running revenue per franchise on every transaction, in (time, id)
     order.  Computed per (franchise, day) and carried across days, so a
-    franchise with a large share of all rows is still spread over tasks."""
-    d = with_amount(tx).where(F.col("date_time").isNotNull())
-    order = ["date_time", "transaction_id"] + (["source_file", "source_row"] if positioned else [])
+    franchise with a large share of all rows is still spread over tasks.
+    Rows equal in transaction id are exact copies, so their order among
+    themselves does not change the set of output rows."""
+    d = with_amount(tx).where(F.col("date_time").isNotNull() & F.col("franchise_id").isNotNull())
+    order = ["date_time", "transaction_id"]
     out = sliced_running_sum(d, ["franchise_id"], order, "amount", F.to_date("date_time"),
                              "running_total_sales")
     return out.select("franchise_id", "transaction_id", "date_time",

@@ -76,18 +76,18 @@ def _ordered(tx: DataFrame) -> DataFrame:
             .withColumn("amount", nan_to_null("total_price")))
 
 
-def _key(prefix: str = "") -> F.Column:
-    return F.struct(*[F.col(prefix + c) for c in ("date_time", "transaction_id", "source_file", "source_row")])
+def _key() -> F.Column:
+    return F.struct(F.col("date_time"), F.col("transaction_id"))
 
 
 def process_until_breach(tx: DataFrame, limit: float = 10000) -> DataFrame:
-    """Per customer in time order: skip NULL/negative amounts and stop before
-    the first amount above ``limit``.
+    """Per customer in (time, id) order: skip NULL/negative amounts and stop
+    before the first amount above ``limit``.
 
     No ordered window is needed: the stop point is each customer's smallest
-    (time, id, position) key among breaching rows, a grouped minimum
-    combined map-side; rows before it are processed.  Needs source positions
-    (``source_file``, ``source_row``) to order exact copies.
+    (time, id) key among breaching rows, a grouped minimum combined
+    map-side; rows before it are processed.  Exact copies share their key, so
+    copies of a breaching row are all stopped and copies before it all pass.
     """
     t = _ordered(tx)
     stops = (t.where(F.col("amount") > limit).groupBy("customer_id")
@@ -103,19 +103,41 @@ def balance_until_overdraft(tx: DataFrame, opening: float = 500) -> DataFrame:
     non-zero amounts in (time, id) order, up to and including the first row
     whose balance is below zero.
 
-    The running sum is computed per (customer, day) and carried across days,
-    so one very active customer does not serialise on a single task; the
-    first overdraft is a grouped minimum of the order key.
+    Exact copies (same customer, time and id) are first collapsed into one
+    row with a multiplicity, a grouped count that combines map-side however
+    many copies there are.  The running sum over the collapsed rows is
+    computed per (customer, day) and carried across days, so one very active
+    customer does not serialise on a single task.  Within a group of copies
+    the balance falls by the amount per copy, so the first copy that goes
+    negative is found arithmetically; the copies are expanded back only up
+    to it.
     """
     t = _ordered(tx).where(F.col("amount").isNotNull() & (F.col("amount") != 0))
-    order = ["date_time", "transaction_id", "source_file", "source_row"]
-    run = sliced_running_sum(t, ["customer_id"], order, "amount", F.to_date("date_time"), "_spent")
-    run = run.withColumn("balance", (F.lit(str(opening)).cast(DEC) - F.col("_spent").cast(DEC)).cast("double"))
-    first_neg = (run.where(F.col("balance") < 0).groupBy("customer_id")
-                 .agg(F.min(_key()).alias("_stop")))
-    j = run.join(first_neg, "customer_id", "left")
-    return (j.where(F.col("_stop").isNull() | (_key() <= F.col("_stop")))
-            .select("customer_id", "transaction_id", "date_time", "amount", "balance"))
+    groups = (t.groupBy("customer_id", "date_time", "transaction_id", "amount")
+              .agg(F.count(F.lit(1)).alias("_m")))
+    groups = groups.withColumn("_total", F.col("amount").cast(DEC) * F.col("_m"))
+    run = sliced_running_sum(groups, ["customer_id"], ["date_time", "transaction_id", "amount"], "_total",
+                             F.to_date("date_time"), "_spent", exact=False)
+    a = F.col("amount").cast(DEC)
+    start_balance = F.lit(str(opening)).cast(DEC) - (F.col("_spent") - F.col("_total"))
+    run = run.withColumn("_b0", start_balance)
+    # First copy j (1-based) with b0 - j * a < 0; only debits (a > 0) can go below zero when the
+    # balance before the group is not negative.
+    first_neg = F.when((a > 0) & (F.col("_b0") - a * F.col("_m") < 0),
+                       F.greatest(F.lit(1), F.floor(F.col("_b0") / a).cast("long") + 1))
+    run = run.withColumn("_neg", first_neg)
+    stop = (run.where(F.col("_neg").isNotNull()).groupBy("customer_id")
+            .agg(F.min(F.struct("date_time", "transaction_id", "amount", "_neg")).alias("_stop")))
+    j = run.join(stop, "customer_id", "left")
+    here = F.struct("date_time", "transaction_id", "amount")
+    stop_at = F.struct("_stop.date_time", "_stop.transaction_id", "_stop.amount")
+    copies = (F.when(F.col("_stop").isNull() | (here < stop_at), F.col("_m"))
+              .when(here == stop_at, F.col("_stop._neg")))
+    j = j.withColumn("_copies", copies).where(F.col("_copies").isNotNull())
+    out = j.select("customer_id", "transaction_id", "date_time", "amount", "_b0",
+                   F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies").cast("long"))).alias("_j"))
+    return out.select("customer_id", "transaction_id", "date_time", "amount",
+                      (F.col("_b0") - F.col("amount").cast(DEC) * F.col("_j")).cast("double").alias("balance"))
 
 
 def delivered_orders_summary(orders: DataFrame, status: str = "Paid") -> DataFrame:

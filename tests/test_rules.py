@@ -59,8 +59,7 @@ def test_invoice_and_discount(spark):
 def _tx(spark, rows):
     # Made-up card transactions: (customer, id, time, amount).
     return (spark.createDataFrame(rows, "customer_id long, transaction_id long, date_time string, total_price double")
-            .withColumn("date_time", F.to_timestamp("date_time"))
-            .withColumn("source_file", F.lit("f")).withColumn("source_row", F.col("transaction_id")))
+            .withColumn("date_time", F.to_timestamp("date_time")))
 
 
 def test_process_until_breach(spark):
@@ -79,6 +78,14 @@ def test_balance_until_overdraft(spark):
     assert got == [600.0, 550.0, -50.0]
 
 
+def test_balance_with_copies(spark):
+    # Three exact copies of a 200 debit: the balance goes 300, 100, -100 and stops there.
+    t = _tx(spark, [(1, 1, "2024-01-01 10:00:00", 200.0)] * 3 + [(1, 2, "2024-01-02 10:00:00", 1.0),
+                                                              (2, 3, "2024-01-01 10:00:00", 700.0)] * 1)
+    got = sorted((r.customer_id, r.balance) for r in rules.balance_until_overdraft(t).collect())
+    assert got == [(1, -100.0), (1, 100.0), (1, 300.0), (2, -200.0)]
+
+
 def test_clean_discount_summary(spark):
     t = spark.createDataFrame([(120.0,), (150.0,), (float("nan"),), (-5.0,), (0.0,), (250.0,), (300.0,),
                                (400.0,), (None,)], "total_price double")
