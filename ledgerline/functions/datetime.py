@@ -6,39 +6,41 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The three accepted event-time layouts, all taken as UTC: ISO with 'T' and
-# 'Z' (20 characters), ISO with a space (19) and day-first with slashes and
-# no seconds (16).
+# 'Z', ISO with a space, and day-first with slashes and no seconds.
 
 
 def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+def _shape(s: Column) -> Column:
+    """The text with every digit replaced by 0: a cheap exact layout test."""
+    return F.translate(s, "123456789", "000000000")
+
+
 def parse_mixed_timestamp(x) -> Column:
     """Parse one of the three layouts as a UTC instant; anything else,
     impossible dates included, gives NULL.
 
-    Each layout is parsed with an explicit UTC offset, so the result does not
-    depend on the session time zone.
+    The layout is checked exactly on the text's shape (digits mapped to 0),
+    then Spark's fast timestamp cast reads an ISO form with an explicit 'Z',
+    so the result does not depend on the session time zone.
     """
     s = _c(x)
-    n = F.length(s)
-    # The length pins every field to its fixed width (the year to four
-    # digits), so a successful parse means the text has exactly the layout.
+    shape = _shape(s)
+    day_first_iso = F.concat(F.substring(s, 7, 4), F.lit("-"), F.substring(s, 4, 2), F.lit("-"),
+                             F.substring(s, 1, 2), F.lit(" "), F.substring(s, 12, 5), F.lit(":00Z"))
     return (
-        F.when((n == 20) & (F.substring(s, 11, 1) == "T"),
-               F.try_to_timestamp(s, F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
-        .when((n == 19) & (F.substring(s, 11, 1) == " "),
-              F.try_to_timestamp(F.concat(s, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")))
-        .when((n == 16) & (F.substring(s, 3, 1) == "/"),
-              F.try_to_timestamp(F.concat(s, F.lit("Z")), F.lit("dd/MM/yyyy HH:mmX")))
+        F.when(shape == "0000-00-00T00:00:00Z", s.try_cast("timestamp"))
+        .when(shape == "0000-00-00 00:00:00", F.concat(s, F.lit("Z")).try_cast("timestamp"))
+        .when(shape == "00/00/0000 00:00", day_first_iso.try_cast("timestamp"))
     )
 
 
 def parse_iso_date(x) -> Column:
     """A valid ``yyyy-MM-dd`` date, else NULL (2023-02-30 is NULL)."""
     s = _c(x)
-    return F.when(F.length(s) == 10, F.try_to_date(s, "yyyy-MM-dd"))
+    return F.when(_shape(s) == "0000-00-00", s.try_cast("date"))
 
 
 def utc_date(x) -> Column:

@@ -12,15 +12,16 @@ from ledgerline.sources.tables import Tables
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean events for aggregates: the row key is not needed, so file
     positions stay out of the plan (identical scans can then be reused)."""
-    return sc.clean_clickstream(Tables(spark, tables_dir).read("clickstream"))
+    return sc.clean_clickstream(Tables(spark, tables_dir).read("clickstream", spread_rows=True))
 
 
 def _rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sc.quarantine_clickstream(Tables(spark, tables_dir).read("clickstream"))
+    return sc.quarantine_clickstream(Tables(spark, tables_dir).read("clickstream", spread_rows=True))
 
 
 def clean_clickstream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sc.clean_clickstream(Tables(spark, tables_dir).read("clickstream", positioned=True))
+    raw = Tables(spark, tables_dir).read("clickstream", positioned=True, spread_rows=True)
+    return sc.clean_clickstream(raw)
 
 
 def quarantine_clickstream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +53,8 @@ def session_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cs.gold_kpis(_clean(spark, tables_dir), _rejected(spark, tables_dir))
+    raw = Tables(spark, tables_dir).read("clickstream", spread_rows=True)
+    return cs.gold_kpis(sc.classify_clickstream(raw))
 
 
 def approx_daily_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def _today() -> dt.date:
 
 def _raw(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     t = Tables(spark, tables_dir)
-    return {role: t.shop_raw(role, positioned=(role == "clickstream"))
+    return {role: t.shop_raw(role, positioned=(role == "clickstream"), spread_rows=(role == "clickstream"))
             for role in ("customers", "products", "orders", "clickstream")}
 
 
@@ -205,7 +205,7 @@ def csv_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def format_footprint(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = sc.clean_clickstream(Tables(spark, tables_dir).read("clickstream", positioned=True))
+    clean = sc.clean_clickstream(Tables(spark, tables_dir).read("clickstream", positioned=True, spread_rows=True))
     return exports.format_footprint(clean, workspace(spark, "exports", "clean_clickstream"))
 
 

@@ -48,25 +48,25 @@ def clickstream_session_kpis(clean: DataFrame, gap_seconds: int = SESSION_GAP_SE
     return session_kpis(customer_sessions(clean, gap_seconds))
 
 
-def gold_kpis(clean: DataFrame, rejected: DataFrame,
-              gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """The dashboard's one-row summary.
+def gold_kpis(classified: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """The dashboard's one-row summary from the classified events (clean and
+    quarantined rows with their ``reject_reason``).
 
-    Event and device counts come from a single pass over the clean rows; the
-    session figures and the quarantine count are one-row aggregates, joined
-    as single rows.
+    Event, device and quarantine counts come from one pass; the session
+    figures are a one-row aggregate of the sessions, joined as a single row.
     """
-    counts = clean.agg(
-        F.count(F.lit(1)).alias("total_events"),
-        F.count_if(F.col("device_type") == "mobile").alias("_mobile"),
-        F.count_if(F.col("device_type") == "desktop").alias("_desktop"))
-    kpis = clickstream_session_kpis(clean, gap_seconds).select("sessions", "bounce_rate_pct")
-    quarantined = rejected.agg(F.count(F.lit(1)).cast("long").alias("rows_quarantined"))
-    return (counts.crossJoin(kpis).crossJoin(quarantined)
+    ok = F.col("reject_reason").isNull()
+    counts = classified.agg(
+        F.count_if(ok).alias("total_events"),
+        F.count_if(ok & (F.col("device_type") == "mobile")).alias("_mobile"),
+        F.count_if(ok & (F.col("device_type") == "desktop")).alias("_desktop"),
+        F.count_if(~ok).alias("rows_quarantined"))
+    kpis = clickstream_session_kpis(classified.where(ok), gap_seconds).select("sessions", "bounce_rate_pct")
+    return (counts.crossJoin(kpis)
             .select(F.col("total_events").cast("long"), "sessions", "bounce_rate_pct",
                     F.coalesce(ratio_half_up("_mobile", "total_events"), F.lit(0.0)).alias("mobile_pct"),
                     F.coalesce(ratio_half_up("_desktop", "total_events"), F.lit(0.0)).alias("desktop_pct"),
-                    "rows_quarantined"))
+                    F.col("rows_quarantined").cast("long")))
 
 
 def approx_daily_visitors(clean: DataFrame, lg_nom_entries: int = 14) -> DataFrame:

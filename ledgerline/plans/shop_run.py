@@ -72,7 +72,8 @@ def staging_load(raw: dict[str, DataFrame], layout: ShopLayout) -> DataFrame:
         df = raw[role]
         cols = [F.col(f"`{c}`") if c in df.columns else F.lit(None).cast("string").alias(c)
                 for c in SHOP_COLUMNS[role]]
-        extra = [c for c in df.columns if c not in SHOP_COLUMNS[role] and c not in ("source_file", "source_row")]
+        extra = [c for c in df.columns if c not in SHOP_COLUMNS[role] and not c.startswith("_")
+                 and c not in ("source_file", "source_row")]
         staged = as_plain_text(df.select(*cols, *extra))
         staged.write.mode("overwrite").parquet(layout.staging(role))
         n = spark.read.parquet(layout.staging(role)).agg(F.count(F.lit(1)).cast("long").alias("rows")) \
@@ -130,7 +131,7 @@ def shop_daily_run(raw: dict[str, DataFrame], run_id: str, run_date, layout: Sho
         transform_issues = _error_issues(spark, audit.TRANSFORM, "run", err)
     audit.write_issue_log(transform_issues, layout.issue_log, run_id, audit.TRANSFORM, detected_at)
 
-    gold = gold_kpis(read_clean_clickstream(spark, layout), read_rejected_clickstream(spark, layout))
+    gold = gold_kpis(spark.read.parquet(layout.clickstream_classified))
     gold = gold.select(F.lit(run_id).alias("run_id"), "*")
     (gold.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(layout.gold))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators.checks import empty_issues
 from ledgerline.plans import audit
 from ledgerline.plans.clickstream import gold_kpis
-from ledgerline.plans.shop_cleaning import clean_clickstream, quarantine_clickstream
+from ledgerline.plans.shop_cleaning import classify_clickstream
 from ledgerline.plans.shop_run import ShopLayout, read_clean_clickstream, shop_daily_run
 from ledgerline.sources.tables import Tables
 
@@ -45,7 +45,7 @@ def test_daily_run_is_idempotent(spark, small_dir):
     assert first == again
     for k, rows in before.items():
         assert sorted(map(tuple, rows), key=repr) == sorted(map(tuple, after[k].collect()), key=repr), k
-    expected = gold_kpis(clean_clickstream(raw["clickstream"]), quarantine_clickstream(raw["clickstream"])).first()
+    expected = gold_kpis(classify_clickstream(raw["clickstream"])).first()
     assert {k: v for k, v in first.items() if k != "run_id"} == expected.asDict()
     staged = spark.read.parquet(layout.staging("orders"))
     assert all(t == "string" for _, t in staged.dtypes) and staged.count() == raw["orders"].count()
