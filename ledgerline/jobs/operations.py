@@ -477,3 +477,136 @@ def parse_mixed_timestamps(spark: SparkSession, d: str) -> DataFrame:
 
 def daily_sales_totals(spark: SparkSession, d: str) -> DataFrame:
     return derive_column(spark, d)
+
+
+# DuckDB statements of the same queries, used to check the Spark results.
+PARQUET_SCAN_SQL = "SELECT * FROM trips"
+TABLE_SCAN_SQL = "SELECT product_id, product_name, category, selling_price FROM shop_products"
+CSV_SCAN_SQL = sc.CLEAN_ORDERS_SQL
+JSON_SCAN_SQL = sc.CLEAN_PRODUCTS_SQL
+DAILY_SALES_SQL = "SELECT * FROM daily_sales"
+TEXT_SCAN_SQL = """
+SELECT unnest(string_split_regex(text, '\\r\\n|\\r|\\n')) AS value FROM documents WHERE text IS NOT NULL
+"""
+INLINE_TABLE_SQL = f"""
+WITH o AS ({sc.CLEAN_ORDERS_SQL}),
+lookup(status, counts_as_revenue) AS (VALUES ('paid', true), ('pending', false), ('failed', false),
+                                             ('refunded', false)),
+per AS (SELECT lower(trim(payment_status)) AS status, CAST(count(*) AS BIGINT) AS orders FROM o GROUP BY 1)
+SELECT per.status, per.orders, lookup.counts_as_revenue FROM per LEFT JOIN lookup USING (status)
+"""
+CREATE_INSERT_SQL = "SELECT * FROM employees"
+UPDATE_CITY_SQL = """
+SELECT employee_id, first_name, last_name, gender, age, department_id,
+       CASE WHEN employee_id = (SELECT min(employee_id) FROM employees) THEN 'Brussels' ELSE city END AS city, salary
+FROM employees
+"""
+PROJECT_SQL = "SELECT first_name, last_name, salary FROM employees"
+RENAME_COLUMNS_SQL = """
+SELECT customer_id, customer_name AS name, email, city, signup_date AS signed_up FROM shop_customers
+"""
+DERIVE_COLUMN_SQL = "SELECT *, quantity * price AS total_sales FROM daily_sales"
+FILTER_COMPARE_SQL = "SELECT * FROM employees WHERE (age > 30 AND salary > 60000) OR NOT (age >= 25)"
+FILTER_BETWEEN_SQL = "SELECT * FROM employees WHERE salary BETWEEN 50000 AND 75000"
+FILTER_LIKE_SQL = "SELECT * FROM employees WHERE first_name LIKE 'L%'"
+FILTER_IN_SQL = "SELECT * FROM trips WHERE dayofweek(tpep_pickup_datetime) IN (0, 6)"
+FILTER_NULLS_SQL = "SELECT * FROM employees WHERE salary IS NULL"
+FILL_CONSTANT_SQL = """
+SELECT employee_id, first_name, last_name, gender, age, department_id, coalesce(city, 'Unknown') AS city,
+       coalesce(salary, 0) AS salary
+FROM employees
+"""
+DISTINCT_ROWS_SQL = "SELECT DISTINCT city FROM employees"
+CASE_WHEN_SQL = """
+SELECT tpep_pickup_datetime, fare_amount,
+       CASE WHEN dayofweek(tpep_pickup_datetime) IN (0, 6) THEN 'Weekend'
+            WHEN tpep_pickup_datetime IS NOT NULL THEN 'Weekday' END AS day_type
+FROM trips
+"""
+JOIN_INNER_SQL = "SELECT e.*, d.department_name FROM employees e JOIN departments d USING (department_id)"
+JOIN_LEFT_SQL = f"""
+WITH o AS ({sc.CLEAN_ORDERS_SQL}), c AS (SELECT DISTINCT customer_id AS cid, city FROM ({sc.CLEAN_CUSTOMERS_SQL}) x)
+SELECT o.*, c.city, p.category FROM o LEFT JOIN c ON o.customer_id = c.cid
+LEFT JOIN shop_products p ON o.product_id = p.product_id
+"""
+JOIN_RIGHT_SQL = """
+SELECT d.department_id, e.employee_id, e.first_name, e.last_name, e.gender, e.age, e.city, e.salary,
+       d.department_name, d.location
+FROM employees e RIGHT JOIN departments d ON e.department_id = d.department_id
+"""
+JOIN_CROSS_STATS_SQL = """
+WITH p AS (SELECT * FROM trips WHERE fare_amount > 0)
+SELECT p.*, s.mean_fare, s.stddev_fare
+FROM p CROSS JOIN (SELECT avg(fare_amount) AS mean_fare, stddev_samp(fare_amount) AS stddev_fare FROM p) s
+"""
+AGG_GLOBAL_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS employees, avg(salary) AS avg_salary, min(salary) AS min_salary,
+       max(salary) AS max_salary, avg(age) AS mean_age FROM employees
+"""
+AGG_GROUPED_SQL = """
+SELECT department_id, CAST(count(department_id) AS BIGINT) AS employees, avg(salary) AS mean_salary,
+       max(salary) AS max_salary FROM employees GROUP BY department_id
+"""
+AGG_HAVING_SQL = """
+SELECT department_id, CAST(count(department_id) AS BIGINT) AS n FROM employees GROUP BY department_id
+HAVING count(department_id) > 1
+"""
+COUNT_DISTINCT_SQL = f"SELECT CAST(count(DISTINCT customer_id) AS BIGINT) AS customers FROM ({sc.CLEAN_CLICKSTREAM_ROWS_SQL}) c"
+COUNT_CONDITIONAL_SQL = f"""
+SELECT CAST(count(*) FILTER (WHERE device_type = 'unknown') AS BIGINT) AS unknown_devices,
+       CAST(count(*) FILTER (WHERE customer_id IS NULL) AS BIGINT) AS anonymous_events
+FROM ({sc.CLEAN_CLICKSTREAM_ROWS_SQL}) c
+"""
+VALUE_COUNTS_SQL = """
+SELECT device_type, CAST(count(*) AS BIGINT) AS count FROM clickstream WHERE device_type IS NOT NULL
+GROUP BY device_type ORDER BY count DESC, device_type
+"""
+AGG_STDDEV_SQL = "SELECT stddev_samp(fare_amount) AS stddev_fare FROM trips WHERE fare_amount > 0"
+WIN_RUNNING_RANGE_SQL = f"""
+WITH o AS ({sc.CLEAN_ORDERS_SQL}),
+p AS (SELECT order_id, order_date, quantity * unit_price AS revenue FROM o
+      WHERE lower(payment_status) = 'paid' AND order_date IS NOT NULL)
+SELECT order_id, order_date, revenue, sum(revenue) OVER (ORDER BY order_date) AS running_revenue FROM p
+"""
+SORT_MULTI_SQL = "SELECT * FROM employees ORDER BY city NULLS FIRST, salary NULLS FIRST, employee_id"
+UNION_ALL_SQL = """
+SELECT 'shop' AS source, city FROM shop_customers UNION ALL SELECT 'bakery', city FROM franchise_customers
+"""
+STR_CASE_TRIM_SQL = """
+SELECT customer_id, city, lower(city) AS lower, upper(city) AS upper, trim(city) AS trimmed FROM shop_customers
+"""
+DATE_PARSE_SQL = f"""
+SELECT event_timestamp,
+       CASE WHEN regexp_full_match(event_timestamp, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}Z')
+              THEN try_strptime(event_timestamp, '%Y-%m-%dT%H:%M:%SZ')
+            WHEN regexp_full_match(event_timestamp, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+              THEN try_strptime(event_timestamp, '%Y-%m-%d %H:%M:%S')
+            WHEN regexp_full_match(event_timestamp, '\\d{{2}}/\\d{{2}}/\\d{{4}} \\d{{2}}:\\d{{2}}')
+              THEN try_strptime(event_timestamp, '%d/%m/%Y %H:%M') END AS parsed
+FROM clickstream
+"""
+DATE_BUCKET_SQL = """
+SELECT tpep_pickup_datetime, CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS month_start,
+       date_trunc('day', tpep_pickup_datetime) AS day_start, CAST(tpep_pickup_datetime AS DATE) AS day,
+       strftime(tpep_pickup_datetime, '%Y-%m') AS year_month
+FROM trips
+"""
+DATE_PARTS_SQL = """
+SELECT tpep_pickup_datetime, year(tpep_pickup_datetime) AS year, month(tpep_pickup_datetime) AS month,
+       hour(tpep_pickup_datetime) AS hour, dayofweek(tpep_pickup_datetime) + 1 AS weekday,
+       dayname(tpep_pickup_datetime) AS day_name
+FROM trips
+"""
+DATE_DIFF_SQL = """
+SELECT tpep_pickup_datetime, tpep_dropoff_datetime,
+       (epoch(date_trunc('second', tpep_dropoff_datetime)) - epoch(date_trunc('second', tpep_pickup_datetime)))
+         / 60.0 AS minutes
+FROM trips
+"""
+NORMALIZE_EVENT_TYPES_SQL = """
+SELECT DISTINCT event_type,
+       replace(replace(replace(replace(replace(lower(regexp_replace(event_type, '^\\s+|\\s+$', '', 'g')), '_', ''),
+         '-', ''), ' ', ''), 'serach', 'search'), 'clik', 'click') AS normalized
+FROM clickstream
+"""
+APPLY_SCALAR_SQL = NORMALIZE_EVENT_TYPES_SQL.replace("SELECT DISTINCT", "SELECT")

@@ -19,7 +19,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     inferred, which suits exploration only."""
     if schema is None:
         return spark.read.option("header", True).option("inferSchema", True).csv(path)
-    raw = spark.read.option("header", True).csv(path)
+    raw = (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreTrailingWhiteSpace", False).csv(path))
     cols = []
     for f in schema.fields:
         c = F.col(f"`{f.name}`") if f.name in raw.columns else F.lit(None).cast("string")
@@ -44,7 +45,11 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """CSV with a header, overwriting.  Values keep their surrounding white
+    space (Spark's writer trims it unless told not to); NULL is an empty field
+    and the empty string a quoted one, so both survive a read."""
+    (df.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_json(df: DataFrame, path: str) -> None:
