@@ -64,13 +64,6 @@ def missing_columns_issue(spark, stage: str, target: str, df: DataFrame, require
     return spark.createDataFrame(row, ISSUE_SCHEMA)
 
 
-def duplicate_key_count(df: DataFrame, key: str) -> DataFrame:
-    """One row: rows after each key value's first (NULL keys equal each
-    other), from a grouped count that combines map-side."""
-    return (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-            .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("duplicates")))
-
-
 def unique_not_null(df: DataFrame, table_name: str, column: str | None = None) -> DataFrame:
     """Column tests on the first (or given) column: 'unique' failures are
     distinct non-NULL values seen more than once, 'not_null' failures are

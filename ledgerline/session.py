@@ -13,7 +13,6 @@ folder (and its checkpoint directory is pointed there too).
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -88,12 +87,3 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     else:
         checkpoint_dir(spark)
     return "/".join([root.rstrip("/"), *parts]) if parts else root
-
-
-def local_path(path: str) -> str | None:
-    """Filesystem path for a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[5:].lstrip("/") and "/" + path[5:].lstrip("/")
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -13,6 +13,7 @@ from ledgerline.plans import hr, rules
 
 
 def test_daily_sales_totals_and_alert(spark):
+    # Made-up daily sales lines.
     sales = spark.createDataFrame(
         [(1, "Laptop", 5, 500.0, "Lagos"), (2, "Phone", 11, 500.0, "Lima"), (3, "Desk", 9, 500.0, "Oslo"),
          (4, "Chair", 4, 500.0, "Lima")], "order_id long, product string, quantity long, price double, city string")
@@ -26,6 +27,7 @@ def test_daily_sales_totals_and_alert(spark):
 
 def test_quality_gate_fails_without_writing(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="gate-"), "processed")
+    # Made-up batch that passes the gate (a zero price is allowed).
     good = spark.createDataFrame([(1, "Mug", 2, 0.0, "Oslo")],
                                  "order_id long, product string, quantity long, price double, city string")
     ds.ingest_daily_sales(good, out)
