@@ -59,3 +59,7 @@ def gold_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_daily_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cs.approx_daily_visitors(_clean(spark, tables_dir))
+
+
+def session_length_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cs.session_length_distribution(cs.customer_sessions(_clean(spark, tables_dir)))

@@ -92,6 +92,10 @@ def rolling_7d_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rev.rolling_7d_sales(_clean_orders(spark, tables_dir))
 
 
+def order_status_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rev.order_status_funnel(_clean_orders(spark, tables_dir))
+
+
 def order_history_page(spark: SparkSession, tables_dir: str, customer_id: int | None = None, n: int = 10,
                        offset: int = 0) -> DataFrame:
     """A page of one customer's history; without an id, the customer with

@@ -144,3 +144,35 @@ SELECT (SELECT CAST(count(*) AS BIGINT) FROM {_CLEAN} c) AS total_events,
        (SELECT CAST(count(*) AS BIGINT) FROM ({QUARANTINE_CLICKSTREAM_SQL}) q) AS rows_quarantined
 FROM k
 """
+
+
+# Session length bands: (lowest events in the band, label), shortest first.
+SESSION_LENGTH_BANDS = [(1, "1"), (2, "2-3"), (4, "4-10"), (11, "11+")]
+
+
+def session_length_distribution(sessions: DataFrame) -> DataFrame:
+    """Sessions per start day and length band, with the band's percent of
+    that day's sessions.  Both aggregates are per day, so the join is between
+    two small tables."""
+    band = None
+    for low, label in reversed(SESSION_LENGTH_BANDS):
+        cond = F.col("events") >= low
+        band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
+    per = (sessions.groupBy(F.to_date("session_start").alias("day"), band.alias("length_band"))
+           .agg(F.count(F.lit(1)).cast("long").alias("sessions")))
+    days = per.groupBy("day").agg(F.sum("sessions").alias("_day_total"))
+    return per.join(days, "day").select("day", "length_band", "sessions",
+                                        ratio_half_up("sessions", "_day_total").alias("pct"))
+
+
+SESSION_LENGTH_DISTRIBUTION_SQL = f"""
+WITH s AS ({SESSIONS_SQL}),
+b AS (SELECT CAST(session_start AS DATE) AS day,
+             CASE WHEN events >= 11 THEN '11+' WHEN events >= 4 THEN '4-10' WHEN events >= 2 THEN '2-3' ELSE '1' END
+               AS length_band FROM s),
+per AS (SELECT day, length_band, CAST(count(*) AS BIGINT) AS sessions FROM b GROUP BY 1, 2)
+SELECT day, length_band, sessions,
+       CAST(floor((20000.0 * sessions + sum(sessions) OVER (PARTITION BY day))
+                  / (2.0 * sum(sessions) OVER (PARTITION BY day))) / 100.0 AS DOUBLE) AS pct
+FROM per
+"""

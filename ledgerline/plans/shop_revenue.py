@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.datetime import month_index
+from ledgerline.functions.numeric import ratio_half_up
 from ledgerline.operators.ranking import global_rank, top_k, top_n_per_group
 from ledgerline.plans.shop_cleaning import CLEAN_CUSTOMERS_SQL, CLEAN_ORDERS_SQL
 
@@ -240,3 +241,27 @@ numbered AS (SELECT CAST(row_number() OVER (ORDER BY order_date NULLS LAST, orde
 SELECT position, order_id, customer_id, product_id, order_date, quantity, unit_price, payment_status
 FROM numbered WHERE position BETWEEN 1 AND 10
 """)
+
+
+def order_status_funnel(orders: DataFrame) -> DataFrame:
+    """Orders per month ('yyyy-MM' of the order date) and normalised status
+    (trimmed, lower case; NULL is a status of its own), with the status's
+    percent of the month's orders.  Orders without a date are left out."""
+    per = (orders.where(F.col("order_date").isNotNull())
+           .groupBy(F.date_format("order_date", "yyyy-MM").alias("month"),
+                    F.lower(F.trim("payment_status")).alias("status"))
+           .agg(F.count(F.lit(1)).cast("long").alias("orders")))
+    months = per.groupBy("month").agg(F.sum("orders").alias("_month_total"))
+    return per.join(months, "month").select("month", "status", "orders",
+                                            ratio_half_up("orders", "_month_total").alias("pct"))
+
+
+ORDER_STATUS_FUNNEL_SQL = _with_clean_orders("""
+, per AS (SELECT strftime(order_date, '%Y-%m') AS month, lower(trim(payment_status)) AS status,
+                 CAST(count(*) AS BIGINT) AS orders
+          FROM o WHERE order_date IS NOT NULL GROUP BY 1, 2)
+SELECT month, status, orders,
+       CAST(floor((20000.0 * orders + sum(orders) OVER (PARTITION BY month))
+                  / (2.0 * sum(orders) OVER (PARTITION BY month))) / 100.0 AS DOUBLE) AS pct
+FROM per
+""")

@@ -38,6 +38,7 @@ def test_event_key_is_stable(spark, small_dir):
     ("top_pages", cs.TOP_PAGES_SQL), ("device_split", cs.DEVICE_SPLIT_SQL), ("event_mix", cs.EVENT_MIX_SQL),
     ("events_per_customer", cs.EVENTS_PER_CUSTOMER_SQL), ("sessionize", cs.SESSIONS_SQL),
     ("session_kpis", cs.SESSION_KPIS_SQL), ("gold_kpis", cs.GOLD_KPIS_SQL),
+    ("session_length_distribution", cs.SESSION_LENGTH_DISTRIBUTION_SQL),
 ])
 def test_query_matches_sql(spark, small_dir, duck, name, sql):
     assert_same(getattr(jobs, name)(spark, small_dir), duck.sql(sql).df())
