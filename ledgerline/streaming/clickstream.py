@@ -17,12 +17,11 @@ Session KPIs are kept exactly, also for events up to ``lateness`` late:
 * the change in (sessions, one-event sessions, events) per customer is
   appended as a delta; the KPIs are the sums of all deltas;
 * sessions that ended more than ``lateness + gap`` before the newest event
-  time are final and leave the state, so the state is bounded by the
-  lateness horizon, not by the history.
-
-As with a watermark, an event further behind the newest event time than
-``lateness`` is not counted (it could extend a final session); such events
-are written to ``late_events`` so they can be inspected or replayed.
+  time leave the open state for an append-only closed table, so the state
+  read by every batch is bounded by the lateness horizon, not by history;
+* an event older than that horizon is still counted exactly: only then are
+  the closed sessions of its customer near its time looked up, merged, and
+  marked with a tombstone.
 """
 
 from __future__ import annotations
@@ -32,6 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.errors import AnalysisException
 
 from ledgerline.functions.numeric import ratio_half_up
 from ledgerline.operators.sessions import sessionize
@@ -66,8 +66,12 @@ class StreamLayout:
         return f"{self.root}/session_deltas"
 
     @property
-    def late_events(self) -> str:
-        return f"{self.root}/late_events"
+    def closed_sessions(self) -> str:
+        return f"{self.root}/closed_sessions"
+
+    @property
+    def closed_tombstones(self) -> str:
+        return f"{self.root}/closed_tombstones"
 
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
@@ -169,65 +173,90 @@ def _session_totals(s: DataFrame, prefix: str) -> DataFrame:
 def start_session_kpis(spark: SparkSession, landing: str, layout: StreamLayout, fmt: str = "parquet",
                        max_files_per_trigger: int | None = None, available_now: bool = True,
                        gap_seconds: int = 1800, lateness_seconds: int = 4 * DAY) -> StreamingQuery:
-    """Exact session KPIs over the stream; events up to ``lateness_seconds``
-    behind the newest event time count (three days promised, one of margin)."""
+    """Exact session KPIs over the stream, whatever the lateness.
+
+    Sessions within ``lateness_seconds`` (plus the gap) of the newest event
+    time stay in the open state; older ones move to the closed table.  A
+    batch whose events are all recent only touches the open state; a batch
+    with older events also looks up the closed sessions of those customers,
+    and closed sessions absorbed by a merge get a tombstone.
+    """
     gap = gap_seconds * MICROS
     horizon = (lateness_seconds + gap_seconds) * MICROS
+    empty = "customer_id long, _start long, _end long, events long"
 
-    def previous_state(batch_id: int):
+    def versions_before(path: str, batch_id: int):
+        """Rows written by earlier batches, or None while nothing was written."""
         if batch_id == 0:
             return None
-        return spark.read.parquet(layout.open_sessions).where(F.col("batch_id") == batch_id - 1)
+        try:
+            written = spark.read.parquet(path)
+        except AnalysisException:
+            return None
+        return written.where(F.col("batch_id") < batch_id)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        prev = previous_state(batch_id)
-        events = clean_clickstream(batch).where(F.col("customer_id").isNotNull()) \
-            .select("customer_id", "event_timestamp").persist()
-        cached_events = events
+        events = (clean_clickstream(batch).where(F.col("customer_id").isNotNull())
+                  .select("customer_id", "event_timestamp").persist())
         batch_max = events.agg(F.max(F.unix_micros("event_timestamp")).alias("m"))
-        if prev is None:
-            prev_sessions = spark.createDataFrame([], "customer_id long, _start long, _end long, events long")
-            prev_max = F.lit(None).cast("long")
+        if batch_id == 0:
+            prev_sessions = spark.createDataFrame([], empty)
             known_max = batch_max.select(F.col("m").alias("_max"))
+            prev_limit = None
         else:
+            prev = spark.read.parquet(layout.open_sessions).where(F.col("batch_id") == batch_id - 1)
             prev_sessions = prev.where(F.col("customer_id").isNotNull()).select(*_STATE_COLS)
             marker = prev.where(F.col("customer_id").isNull()).select(F.col("_max").alias("_pm"))
-            prev_max = F.col("_pm")
             known_max = marker.crossJoin(batch_max).select(F.greatest("_pm", "m").alias("_max"))
-        # Events further behind the newest event time than the accepted lateness could touch
-        # sessions that are already final: they are not counted, but kept in a table of their
-        # own (per batch) so that none disappears unseen.
-        if prev is not None:
-            flagged = events.crossJoin(F.broadcast(marker)).withColumn(
-                "_late", prev_max.isNotNull() & (F.unix_micros("event_timestamp") < prev_max - F.lit(horizon - gap)))
-            _overwrite_batch(flagged.where("_late").select("customer_id", "event_timestamp")
-                             .withColumn("batch_id", F.lit(batch_id)), layout.late_events, ["batch_id"])
-            events = flagged.where(~F.col("_late")).select("customer_id", "event_timestamp")
-        frags = sessionize(events.select("customer_id", "event_timestamp")).select(
+            prev_limit = marker.first()["_pm"]
+        frags = sessionize(events).select(
             "customer_id", F.unix_micros("session_start").alias("_start"),
-            F.unix_micros("session_end").alias("_end"), "events")
-        frags = frags.persist()
+            F.unix_micros("session_end").alias("_end"), "events").persist()
         touched = frags.select("customer_id").distinct()
-        old = prev_sessions.join(touched, "customer_id", "left_semi").persist()
-        merged = merge_sessions(old.unionByName(frags), gap).persist()
-        delta = (_session_totals(merged, "a").join(_session_totals(old, "b"), "customer_id", "full")
+        old = prev_sessions.join(touched, "customer_id", "left_semi")
+
+        # Fragments reaching back beyond the open state's horizon may join closed sessions.
+        closed_hit = None
+        if prev_limit is not None:
+            late = frags.where(F.col("_start") - gap < F.lit(prev_limit - horizon))
+            if late.limit(1).count() > 0:
+                closed = versions_before(layout.closed_sessions, batch_id)
+                tombs = versions_before(layout.closed_tombstones, batch_id)
+                if closed is not None:
+                    live = closed.select(*_STATE_COLS)
+                    if tombs is not None:
+                        live = live.join(tombs.select(*_STATE_COLS), _STATE_COLS, "left_anti")
+                    lf = late.select(F.col("customer_id").alias("_c"), F.col("_start").alias("_fs"),
+                                     F.col("_end").alias("_fe"))
+                    near = (live.join(lf, (live["customer_id"] == lf["_c"])
+                                      & (live["_end"] >= lf["_fs"] - gap) & (live["_start"] <= lf["_fe"] + gap))
+                            .select(*_STATE_COLS).distinct())
+                    closed_hit = near.persist()
+        candidates = old if closed_hit is None else old.unionByName(closed_hit)
+        merged = merge_sessions(candidates.unionByName(frags.select(*_STATE_COLS)), gap).persist()
+        delta = (_session_totals(merged, "a").join(_session_totals(candidates, "b"), "customer_id", "full")
                  .select("customer_id",
                          (F.coalesce("as", F.lit(0)) - F.coalesce("bs", F.lit(0))).alias("d_sessions"),
                          (F.coalesce("ab", F.lit(0)) - F.coalesce("bb", F.lit(0))).alias("d_bounced"),
                          (F.coalesce("ae", F.lit(0)) - F.coalesce("be", F.lit(0))).alias("d_events"))
                  .withColumn("batch_id", F.lit(batch_id)))
         _overwrite_batch(delta, layout.session_deltas, ["batch_id"])
-
-        kept = prev_sessions.join(touched, "customer_id", "left_anti").unionByName(merged)
-        kept = (kept.crossJoin(F.broadcast(known_max))
-                .where(F.col("_max").isNull() | (F.col("_end") >= F.col("_max") - F.lit(horizon)))
-                .select(*_STATE_COLS, F.lit(None).cast("long").alias("_max")))
+        if closed_hit is not None:
+            _overwrite_batch(closed_hit.withColumn("batch_id", F.lit(batch_id)), layout.closed_tombstones,
+                             ["batch_id"])
+
+        current = prev_sessions.join(touched, "customer_id", "left_anti").unionByName(merged)
+        current = current.crossJoin(F.broadcast(known_max))
+        recent = F.col("_max").isNull() | (F.col("_end") >= F.col("_max") - F.lit(horizon))
+        _overwrite_batch(current.where(~recent).select(*_STATE_COLS).withColumn("batch_id", F.lit(batch_id)),
+                         layout.closed_sessions, ["batch_id"])
+        kept = current.where(recent).select(*_STATE_COLS, F.lit(None).cast("long").alias("_max"))
         marker_row = known_max.select(F.lit(None).cast("long").alias("customer_id"),
                                       F.lit(None).cast("long").alias("_start"), F.lit(None).cast("long").alias("_end"),
                                       F.lit(None).cast("long").alias("events"), "_max")
         state = kept.unionByName(marker_row).withColumn("batch_id", F.lit(batch_id))
         _overwrite_batch(state, layout.open_sessions, ["batch_id"])
-        for cached in (cached_events, frags, old, merged):
+        for cached in (events, frags, merged) + ((closed_hit,) if closed_hit is not None else ()):
             cached.unpersist()
 
     return _start(read_landing(spark, landing, fmt, max_files_per_trigger), write_batch,
@@ -246,11 +275,6 @@ def streamed_session_kpis(spark: SparkSession, layout: StreamLayout) -> DataFram
                       ratio_half_up("_events", "sessions", factor=1).alias("avg_events_per_session"))
 
 
-def late_events(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    """Events that arrived beyond the accepted lateness (not counted)."""
-    return spark.read.parquet(layout.late_events).select("customer_id", "event_timestamp", "batch_id")
-
-
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query to process everything and stop."""
     query.awaitTermination()

@@ -77,3 +77,24 @@ def test_stream_over_table_files_equals_batch(spark, small_dir):
     st.run_to_end(st.start_session_kpis(spark, landing, layout, max_files_per_trigger=1))
     want = batch_jobs.session_kpis(spark, small_dir).first().asDict()
     assert st.streamed_session_kpis(spark, layout).first().asDict() == want
+
+
+# Made-up events far behind the newest event time: they bridge two sessions of
+# customer 7 that closed long before, and start a new session for customer 8.
+VERY_LATE = [("20", "7", "click", "/a", "2024-01-10T10:00:00Z", "mobile"),
+             ("21", "7", "click", "/b", "2024-01-10T10:25:00Z", "mobile"),
+             ("22", "7", "click", "/c", "2024-01-10T10:50:00Z", "mobile"),
+             ("23", "8", "click", "/d", "2023-12-01T08:00:00Z", "mobile")]
+EARLY = [("30", "7", "click", "/a", "2024-01-10T10:00:00Z", "mobile"),
+         ("31", "7", "click", "/c", "2024-01-10T10:50:00Z", "mobile"),
+         ("32", "7", "click", "/x", "2024-03-20T10:00:00Z", "mobile")]
+
+
+def test_very_late_events_still_count(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing, layout = os.path.join(root, "landing"), st.StreamLayout(os.path.join(root, "out"))
+    for rows in (EARLY, BATCH_1, VERY_LATE, BATCH_2):
+        _land(spark, rows, landing)
+    st.run_to_end(st.start_session_kpis(spark, landing, layout, max_files_per_trigger=1, lateness_seconds=86400))
+    expected = clickstream_session_kpis(_batch_equivalent(spark, landing)).first().asDict()
+    assert st.streamed_session_kpis(spark, layout).first().asDict() == expected
