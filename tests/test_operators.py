@@ -111,3 +111,15 @@ def test_plain_text_staging(spark):
     df = spark.createDataFrame([(1, 28.99, None), (2, 1e7, 3)], "a long, b double, c long")
     got = [tuple(r) for r in files.as_plain_text(df).orderBy("a").collect()]
     assert got == [("1", "28.99", None), ("2", "10000000.0", "3")]
+
+
+def test_spread_keeps_rows_and_runs_filters_after_the_shuffle(spark):
+    from ledgerline.sources.tables import spread
+    # Made-up rows in a single input partition.
+    df = spark.createDataFrame([(i, f"v{i % 7}") for i in range(500)], "id long, v string").coalesce(1)
+    out = spread(df, 4)
+    assert out.rdd.getNumPartitions() == 4
+    assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in df.collect())
+    plan = out.where(F.col("v") == "v3")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Filter") < plan.index("Repartition")
+    assert spread(out, 4) is out
