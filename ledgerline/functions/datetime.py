@@ -23,17 +23,15 @@ def parse_mixed_timestamp(x) -> Column:
     impossible dates included, gives NULL.
 
     The layout is checked exactly on the text's shape (digits mapped to 0),
-    then Spark's fast timestamp cast reads an ISO form with an explicit 'Z',
-    so the result does not depend on the session time zone.
+    and every form is read with an explicit 'Z', so the result does not depend
+    on the session time zone.
     """
     s = _c(x)
     shape = _shape(s)
-    day_first_iso = F.concat(F.substring(s, 7, 4), F.lit("-"), F.substring(s, 4, 2), F.lit("-"),
-                             F.substring(s, 1, 2), F.lit(" "), F.substring(s, 12, 5), F.lit(":00Z"))
     return (
         F.when(shape == "0000-00-00T00:00:00Z", s.try_cast("timestamp"))
         .when(shape == "0000-00-00 00:00:00", F.concat(s, F.lit("Z")).try_cast("timestamp"))
-        .when(shape == "00/00/0000 00:00", day_first_iso.try_cast("timestamp"))
+        .when(shape == "00/00/0000 00:00", F.try_to_timestamp(F.concat(s, F.lit("Z")), F.lit("dd/MM/yyyy HH:mmX")))
     )
 
 

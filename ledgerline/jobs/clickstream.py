@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.operators.changes import publish_version
 from ledgerline.plans import clickstream as cs
 from ledgerline.plans import shop_cleaning as sc
 from ledgerline.sources.tables import Tables
@@ -12,20 +13,22 @@ from ledgerline.sources.tables import Tables
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean events for aggregates: the row key is not needed, so file
     positions stay out of the plan (identical scans can then be reused)."""
-    return sc.clean_clickstream(Tables(spark, tables_dir).read("clickstream", spread_rows=True))
+    return sc.clean_clickstream(Tables(spark, tables_dir).read("clickstream"))
 
 
 def _rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sc.quarantine_clickstream(Tables(spark, tables_dir).read("clickstream", spread_rows=True))
+    return sc.quarantine_clickstream(Tables(spark, tables_dir).read("clickstream"))
 
 
 def clean_clickstream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = Tables(spark, tables_dir).read("clickstream", positioned=True, spread_rows=True)
-    return sc.clean_clickstream(raw)
+    """Writes the clean events as a new version and returns them."""
+    raw = Tables(spark, tables_dir).read("clickstream", positioned=True)
+    return publish_version(sc.clean_clickstream(raw), "clean_clickstream")
 
 
 def quarantine_clickstream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _rejected(spark, tables_dir)
+    """Writes the rejected events with their reasons as a new version and returns them."""
+    return publish_version(_rejected(spark, tables_dir), "rejected_clickstream")
 
 
 def top_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,7 +56,7 @@ def session_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = Tables(spark, tables_dir).read("clickstream", spread_rows=True)
+    raw = Tables(spark, tables_dir).read("clickstream")
     return cs.gold_kpis(sc.classify_clickstream(raw))
 
 

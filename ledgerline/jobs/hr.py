@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators.changes import publish_version
 from ledgerline.plans import hr
-from ledgerline.plans.hr_statements import statement_summary
+from ledgerline.plans.staff_report import staff_report
 from ledgerline.sources.tables import Tables
 
 
@@ -50,6 +50,7 @@ def person_name_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hr.person_name_title(_t(spark, tables_dir).employees)
 
 
-def hr_lab_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+def staff_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headcount, pay and age of the company and of each department, city and age band."""
     t = _t(spark, tables_dir)
-    return statement_summary(t.employees, t.departments)
+    return staff_report(t.employees, t.departments)

@@ -9,17 +9,16 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerline.functions.datetime import parse_mixed_timestamp
 from ledgerline.functions.text import capitalize_first, normalize_event_type
-from ledgerline.functions.udf import apply_python
 from ledgerline.operators.changes import update_where
 from ledgerline.plans import audit
 from ledgerline.plans import shop_cleaning as sc
-from ledgerline.plans.hr_statements import hr_statements
+from ledgerline.plans.hr import DEPARTMENT_STAFF_LISTING_SQL, department_staff_listing
 from ledgerline.plans.text import words
 from ledgerline.session import workspace
 from ledgerline.sources import files
@@ -30,11 +29,6 @@ def _t(spark, d) -> Tables:
     return Tables(spark, d)
 
 
-def _statement(spark, d, n: int) -> DataFrame:
-    t = _t(spark, d)
-    return hr_statements(t.employees, t.departments)[n][1]
-
-
 def _raw(spark, d):
     t = _t(spark, d)
     return {role: t.shop_raw(role) for role in ("customers", "products", "orders", "clickstream")}
@@ -59,6 +53,16 @@ def json_scan(spark: SparkSession, d: str) -> DataFrame:
     return files.read_json_records(spark, path, products.schema)
 
 
+def json_array_scan(spark: SparkSession, d: str) -> DataFrame:
+    """The products of each category written as one JSON array, read back as records."""
+    products = sc.clean_products(_t(spark, d).shop_products)
+    path = workspace(spark, "files", "products_json_array")
+    arrays = products.groupBy("category").agg(F.to_json(F.collect_list(F.struct(*products.columns))).alias("value"))
+    # One file per array: a file holding an array is a single JSON document.
+    arrays.select("value", "category").write.mode("overwrite").partitionBy("category").text(path)
+    return files.read_json_records(spark, f"{path}/*", products.schema, multiline=True)
+
+
 def parquet_scan(spark: SparkSession, d: str) -> DataFrame:
     return spark.read.parquet(_t(spark, d).path("trips"))
 
@@ -139,7 +143,8 @@ def update_city(spark: SparkSession, d: str, employee_id: int | None = None, cit
 # -- projections and filters --------------------------------------------------
 
 def project(spark: SparkSession, d: str) -> DataFrame:
-    return _statement(spark, d, 2)
+    """The money columns of the trips; the scan reads these alone."""
+    return _t(spark, d).trips.select("pickup_zip", "trip_distance", "fare_amount")
 
 
 def rename_columns(spark: SparkSession, d: str) -> DataFrame:
@@ -157,12 +162,13 @@ def filter_compare(spark: SparkSession, d: str) -> DataFrame:
 
 
 def filter_between(spark: SparkSession, d: str) -> DataFrame:
-    return _statement(spark, d, 9)
+    """Trips of a middling length."""
+    return _t(spark, d).trips.where(F.col("trip_distance").between(2, 5))
 
 
 def filter_like(spark: SparkSession, d: str) -> DataFrame:
-    """First names starting with L (a prefix pattern pushed to the scan)."""
-    return _statement(spark, d, 10)
+    """Events on product pages (a prefix pattern pushed to the scan)."""
+    return _t(spark, d).clickstream.where(F.col("page_url").like("/product/%")).select("event_id", "page_url")
 
 
 def filter_in(spark: SparkSession, d: str) -> DataFrame:
@@ -180,7 +186,8 @@ def fill_constant(spark: SparkSession, d: str) -> DataFrame:
 
 
 def distinct_rows(spark: SparkSession, d: str) -> DataFrame:
-    return _statement(spark, d, 4)
+    """The routes that occur."""
+    return _t(spark, d).trips.select("pickup_zip", "dropoff_zip").distinct()
 
 
 def case_when(spark: SparkSession, d: str) -> DataFrame:
@@ -200,7 +207,9 @@ def cast_types(spark: SparkSession, d: str) -> DataFrame:
 # -- joins --------------------------------------------------------------------
 
 def join_inner(spark: SparkSession, d: str) -> DataFrame:
-    return _statement(spark, d, 26)
+    """Pastry sales with the name of the shop that made them."""
+    t = _t(spark, d)
+    return t.franchise_transactions.join(t.franchises, "franchise_id").select("transaction_id", "name", "product", "quantity")
 
 
 def join_left(spark: SparkSession, d: str) -> DataFrame:
@@ -215,7 +224,9 @@ def join_left(spark: SparkSession, d: str) -> DataFrame:
 
 
 def join_right(spark: SparkSession, d: str) -> DataFrame:
-    return _statement(spark, d, 29)
+    """Every department with its staff, if any."""
+    t = _t(spark, d)
+    return department_staff_listing(t.employees, t.departments)
 
 
 def join_cross_stats(spark: SparkSession, d: str) -> DataFrame:
@@ -271,7 +282,9 @@ def agg_grouped(spark: SparkSession, d: str) -> DataFrame:
 
 
 def agg_having(spark: SparkSession, d: str) -> DataFrame:
-    return _statement(spark, d, 22)
+    """Pastries sold in more than a thousand pieces, refunds taken off."""
+    sold = _t(spark, d).franchise_transactions.groupBy("product").agg(F.sum("quantity").alias("pieces"))
+    return sold.where(F.col("pieces") > 1000)
 
 
 def count_distinct(spark: SparkSession, d: str) -> DataFrame:
@@ -314,7 +327,9 @@ def win_running_range(spark: SparkSession, d: str) -> DataFrame:
 
 
 def sort_multi(spark: SparkSession, d: str) -> DataFrame:
-    return _statement(spark, d, 14)
+    """The price list: by category, dearest first."""
+    return _t(spark, d).shop_products.select("category", "selling_price", "product_id", "product_name").orderBy(
+        "category", F.col("selling_price").desc_nulls_last(), "product_id")
 
 
 def head_tail(spark: SparkSession, d: str, n: int = 5, row: int = 10) -> DataFrame:
@@ -427,16 +442,13 @@ def map_struct_access(spark: SparkSession, d: str) -> DataFrame:
 # -- Python functions -----------------------------------------------------------
 
 def apply_scalar(spark: SparkSession, d: str) -> DataFrame:
-    """A caller's Python function (here: event type normalisation written in
-    plain Python) applied to a column in Arrow batches."""
-    def normalise(value: str | None) -> str | None:
-        if value is None:
-            return None
-        v = value.strip().lower().replace("_", "").replace("-", "").replace(" ", "")
-        return v.replace("serach", "search").replace("clik", "click")
+    """Last names without accents, as search keys: Unicode decomposition has
+    no built-in expression, so pandas does it for a whole batch at a time."""
+    @F.pandas_udf("string")
+    def plain(names: pd.Series) -> pd.Series:
+        return names.str.normalize("NFKD").str.encode("ascii", "ignore").str.decode("ascii").str.lower()
 
-    c = _t(spark, d).clickstream
-    return c.select("event_type", apply_python(normalise, T.StringType())("event_type").alias("normalized"))
+    return _t(spark, d).employees.select("employee_id", "last_name", plain("last_name").alias("search_name"))
 
 
 def flat_map(spark: SparkSession, d: str) -> DataFrame:
@@ -501,14 +513,14 @@ SELECT employee_id, first_name, last_name, gender, age, department_id,
        CASE WHEN employee_id = (SELECT min(employee_id) FROM employees) THEN 'Brussels' ELSE city END AS city, salary
 FROM employees
 """
-PROJECT_SQL = "SELECT first_name, last_name, salary FROM employees"
+PROJECT_SQL = "SELECT pickup_zip, trip_distance, fare_amount FROM trips"
 RENAME_COLUMNS_SQL = """
 SELECT customer_id, customer_name AS name, email, city, signup_date AS signed_up FROM shop_customers
 """
 DERIVE_COLUMN_SQL = "SELECT *, quantity * price AS total_sales FROM daily_sales"
 FILTER_COMPARE_SQL = "SELECT * FROM employees WHERE (age > 30 AND salary > 60000) OR NOT (age >= 25)"
-FILTER_BETWEEN_SQL = "SELECT * FROM employees WHERE salary BETWEEN 50000 AND 75000"
-FILTER_LIKE_SQL = "SELECT * FROM employees WHERE first_name LIKE 'L%'"
+FILTER_BETWEEN_SQL = "SELECT * FROM trips WHERE trip_distance BETWEEN 2 AND 5"
+FILTER_LIKE_SQL = "SELECT event_id, page_url FROM clickstream WHERE starts_with(page_url, '/product/')"
 FILTER_IN_SQL = "SELECT * FROM trips WHERE dayofweek(tpep_pickup_datetime) IN (0, 6)"
 FILTER_NULLS_SQL = "SELECT * FROM employees WHERE salary IS NULL"
 FILL_CONSTANT_SQL = """
@@ -516,24 +528,22 @@ SELECT employee_id, first_name, last_name, gender, age, department_id, coalesce(
        coalesce(salary, 0) AS salary
 FROM employees
 """
-DISTINCT_ROWS_SQL = "SELECT DISTINCT city FROM employees"
+DISTINCT_ROWS_SQL = "SELECT pickup_zip, dropoff_zip FROM trips GROUP BY ALL"
 CASE_WHEN_SQL = """
 SELECT tpep_pickup_datetime, fare_amount,
        CASE WHEN dayofweek(tpep_pickup_datetime) IN (0, 6) THEN 'Weekend'
             WHEN tpep_pickup_datetime IS NOT NULL THEN 'Weekday' END AS day_type
 FROM trips
 """
-JOIN_INNER_SQL = "SELECT e.*, d.department_name FROM employees e JOIN departments d USING (department_id)"
+JOIN_INNER_SQL = """
+SELECT transaction_id, name, product, quantity FROM franchise_transactions JOIN franchises USING (franchise_id)
+"""
 JOIN_LEFT_SQL = f"""
 WITH o AS ({sc.CLEAN_ORDERS_SQL}), c AS (SELECT DISTINCT customer_id AS cid, city FROM ({sc.CLEAN_CUSTOMERS_SQL}) x)
 SELECT o.*, c.city, p.category FROM o LEFT JOIN c ON o.customer_id = c.cid
 LEFT JOIN shop_products p ON o.product_id = p.product_id
 """
-JOIN_RIGHT_SQL = """
-SELECT d.department_id, e.employee_id, e.first_name, e.last_name, e.gender, e.age, e.city, e.salary,
-       d.department_name, d.location
-FROM employees e RIGHT JOIN departments d ON e.department_id = d.department_id
-"""
+JOIN_RIGHT_SQL = DEPARTMENT_STAFF_LISTING_SQL
 JOIN_CROSS_STATS_SQL = """
 WITH p AS (SELECT * FROM trips WHERE fare_amount > 0)
 SELECT p.*, s.mean_fare, s.stddev_fare
@@ -548,8 +558,7 @@ SELECT department_id, CAST(count(department_id) AS BIGINT) AS employees, avg(sal
        max(salary) AS max_salary FROM employees GROUP BY department_id
 """
 AGG_HAVING_SQL = """
-SELECT department_id, CAST(count(department_id) AS BIGINT) AS n FROM employees GROUP BY department_id
-HAVING count(department_id) > 1
+SELECT product, CAST(sum(quantity) AS BIGINT) AS pieces FROM franchise_transactions GROUP BY product HAVING sum(quantity) > 1000
 """
 COUNT_DISTINCT_SQL = f"SELECT CAST(count(DISTINCT customer_id) AS BIGINT) AS customers FROM ({sc.CLEAN_CLICKSTREAM_ROWS_SQL}) c"
 COUNT_CONDITIONAL_SQL = f"""
@@ -568,7 +577,10 @@ p AS (SELECT order_id, order_date, quantity * unit_price AS revenue FROM o
       WHERE lower(payment_status) = 'paid' AND order_date IS NOT NULL)
 SELECT order_id, order_date, revenue, sum(revenue) OVER (ORDER BY order_date) AS running_revenue FROM p
 """
-SORT_MULTI_SQL = "SELECT * FROM employees ORDER BY city NULLS FIRST, salary NULLS FIRST, employee_id"
+SORT_MULTI_SQL = """
+SELECT category, selling_price, product_id, product_name FROM shop_products
+ORDER BY category NULLS FIRST, selling_price DESC NULLS LAST, product_id
+"""
 UNION_ALL_SQL = """
 SELECT 'shop' AS source, city FROM shop_customers UNION ALL SELECT 'bakery', city FROM franchise_customers
 """
@@ -603,10 +615,3 @@ SELECT tpep_pickup_datetime, tpep_dropoff_datetime,
          / 60.0 AS minutes
 FROM trips
 """
-NORMALIZE_EVENT_TYPES_SQL = """
-SELECT DISTINCT event_type,
-       replace(replace(replace(replace(replace(lower(regexp_replace(event_type, '^\\s+|\\s+$', '', 'g')), '_', ''),
-         '-', ''), ' ', ''), 'serach', 'search'), 'clik', 'click') AS normalized
-FROM clickstream
-"""
-APPLY_SCALAR_SQL = NORMALIZE_EVENT_TYPES_SQL.replace("SELECT DISTINCT", "SELECT")

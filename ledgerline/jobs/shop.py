@@ -9,8 +9,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.changes import publish_version
 from ledgerline.operators.checks import orphan_keys, unique_not_null, unique_not_null_sql
-from ledgerline.operators.joins import small_side
 from ledgerline.plans import audit, exports, rules
 from ledgerline.plans import shop_cleaning as sc
 from ledgerline.plans import shop_revenue as rev
@@ -28,7 +28,7 @@ def _today() -> dt.date:
 
 def _raw(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     t = Tables(spark, tables_dir)
-    return {role: t.shop_raw(role, positioned=(role == "clickstream"), spread_rows=(role == "clickstream"))
+    return {role: t.shop_raw(role, positioned=(role == "clickstream"))
             for role in ("customers", "products", "orders", "clickstream")}
 
 
@@ -45,15 +45,18 @@ def _products(spark, tables_dir):
 
 
 def clean_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _clean_customers(spark, tables_dir)
+    """Writes the clean customer table as a new version and returns it."""
+    return publish_version(_clean_customers(spark, tables_dir), "clean_customers")
 
 
 def clean_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _products(spark, tables_dir)
+    """Writes the clean product table as a new version and returns it."""
+    return publish_version(_products(spark, tables_dir), "clean_products")
 
 
 def clean_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _clean_orders(spark, tables_dir)
+    """Writes the clean order table as a new version and returns it."""
+    return publish_version(_clean_orders(spark, tables_dir), "clean_orders")
 
 
 def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,7 +130,7 @@ def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     orders = _clean_orders(spark, tables_dir)
     cust = orphan_keys(orders, t.shop_customers, "customer_id", "customer", "order_id")
-    prod = orphan_keys(orders, small_side(t.shop_products.select("product_id")), "product_id", "product",
+    prod = orphan_keys(orders, t.shop_products.select("product_id"), "product_id", "product",
                        "order_id")
     return cust.unionByName(prod)
 
@@ -199,9 +202,10 @@ def run_alert_summary(spark: SparkSession, tables_dir: str, run_id: str = DEFAUL
 
 
 def shop_daily_run(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN_ID,
-                   run_date: dt.date | None = None) -> DataFrame:
+                   run_date: dt.date | None = None, detected_at: dt.datetime | None = None) -> DataFrame:
+    """The whole run; with the same ``detected_at`` a rerun leaves the same issue log."""
     return run_shop_day(_raw(spark, tables_dir), run_id, run_date or _today(),
-                        ShopLayout(workspace(spark, "shop")))
+                        ShopLayout(workspace(spark, "shop")), detected_at)
 
 
 def csv_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,7 +213,7 @@ def csv_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def format_footprint(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = sc.clean_clickstream(Tables(spark, tables_dir).read("clickstream", positioned=True, spread_rows=True))
+    clean = sc.clean_clickstream(Tables(spark, tables_dir).read("clickstream", positioned=True))
     return exports.format_footprint(clean, workspace(spark, "exports", "clean_clickstream"))
 
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.session import workspace
@@ -24,18 +24,41 @@ def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
     return df.where(~F.coalesce(predicate, F.lit(False)))
 
 
+def write_version(df: DataFrame, name: str, root: str | None = None) -> str:
+    """Write the rows and then the entry in the version list; returns the new folder."""
+    spark = df.sparkSession
+    base = f"{root or workspace(spark, 'published')}/{name}"
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(f"{base}/version={version}")
+    spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(f"{base}/versions")
+    return f"{base}/version={version}"
+
+
+def latest_version(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
+    """The newest completely written version of ``name``, whichever session published it."""
+    base = f"{root or workspace(spark, 'published')}/{name}"
+    newest = spark.read.parquet(f"{base}/versions").agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{base}/version={newest}")
+
+
+def publish_table(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """Publish a new version and make it the catalogue table ``name``, in place of an earlier one."""
+    spark = df.sparkSession
+    path = write_version(df, name, root)
+    spark.catalog.dropTempView(name)
+    spark.sql(f"DROP TABLE IF EXISTS `{name}`")  # the table's files lie outside the catalogue and stay
+    return spark.catalog.createTable(name, path, "parquet")
+
+
 def publish_version(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
     """Write ``df`` as a new immutable version of table ``name`` and point the
     session view ``name`` at it; returns the published rows.
 
-    Each version gets its own folder (time-ordered id), so a reader of an
-    earlier version keeps reading consistent files.
+    Each version gets its own folder, so a reader of an earlier version keeps
+    reading consistent files.  A line in the table's version list, written
+    last, makes the version known to other sessions (``latest_version``).
     """
     spark = df.sparkSession
-    base = root or workspace(spark, "published")
-    vid = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
-    path = f"{base}/{name}/version={vid}"
-    df.write.mode("errorifexists").parquet(path)
-    out = spark.read.parquet(path)
+    out = spark.read.parquet(write_version(df, name, root))
     out.createOrReplaceTempView(name)
     return out

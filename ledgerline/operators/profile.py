@@ -1,9 +1,8 @@
 """Table profile: counts, mean, deviation, exact quartiles and extremes.
 
-Exact quantiles use a distributed sort of all profiled values at once
-(``column_name``, value) and exact global positions; only the handful of rows
-at the interpolation positions are kept, so no task ever holds a column's
-values or a frequency map of them.
+Exact quantiles use a distributed sort of the distinct values of all profiled
+columns with their counts, so no task ever holds a column's values or all rows
+of one value.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.ranking import global_positions
+from ledgerline.operators.ranking import global_running_sum
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -25,26 +24,27 @@ def melt_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def exact_quantiles(melted: DataFrame, qs=QUARTILES) -> DataFrame:
     """Per column_name, quantiles with linear interpolation at q * (n - 1)
-    over the non-NULL values; columns ``p<100q>``."""
-    vals = melted.where(F.col("v").isNotNull())
-    pos = global_positions(vals, [F.col("column_name").asc(), F.col("v").asc()], "_pos")
-    bounds = pos.groupBy("column_name").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    local = (pos.join(F.broadcast(bounds), "column_name")
-             .withColumn("_i", F.col("_pos") - F.col("_first")))
-    wanted = []
-    for q in qs:
-        h = F.lit(q) * (F.col("_n") - 1)
-        wanted += [F.floor(h), F.least(F.floor(h) + 1, F.col("_n") - 1)]
-    picked = local.where(F.array_contains(F.array(*wanted), F.col("_i")))
+    over the non-NULL values; columns ``p<100q>``.
+
+    Equal values are counted first, so each value is one row however common it
+    is; running counts then tell which places it covers.
+    """
+    counts = melted.where(F.col("v").isNotNull()).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("_rows"))
+    upto = global_running_sum(counts, [F.col("column_name").asc(), F.col("v").asc()], "_rows", "_upto")
+    bounds = upto.groupBy("column_name").agg(F.min(F.col("_upto") - F.col("_rows")).alias("_start"),
+                                             F.sum("_rows").alias("_n"))
+    local = (upto.join(F.broadcast(bounds), "column_name")
+             .withColumn("_to", F.col("_upto") - F.col("_start")).withColumn("_from", F.col("_to") - F.col("_rows")))
+
+    def value_at(place):
+        return F.max(F.when((place >= F.col("_from")) & (place < F.col("_to")), F.col("v")))
+
     aggs = []
     for q in qs:
         h = F.lit(q) * (F.col("_n") - 1)
-        lo_i, hi_i = F.floor(h), F.least(F.floor(h) + 1, F.col("_n") - 1)
-        lo = F.max(F.when(F.col("_i") == lo_i, F.col("v")))
-        hi = F.max(F.when(F.col("_i") == hi_i, F.col("v")))
-        frac = F.max(h - F.floor(h))
-        aggs.append((lo + frac * (hi - lo)).alias(f"p{int(round(q * 100))}"))
-    return picked.groupBy("column_name").agg(*aggs)
+        lo, hi = value_at(F.floor(h)), value_at(F.least(F.floor(h) + 1, F.col("_n") - 1))
+        aggs.append((lo + F.max(h - F.floor(h)) * (hi - lo)).alias(f"p{int(round(q * 100))}"))
+    return local.groupBy("column_name").agg(*aggs)
 
 
 def table_profile(df: DataFrame, columns: list[str]) -> DataFrame:

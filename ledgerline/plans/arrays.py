@@ -26,7 +26,7 @@ def embedding_array_stats(vectors: DataFrame, array_col: str = "embedding", id_c
         F.when(nonempty, F.array_min(nn)).alias("min_value"),
         F.when(nonempty, F.array_max(nn)).alias("max_value"),
         F.when(has, F.size(F.array_distinct(nn))).cast("int").alias("distinct_values"),
-        F.when(has, F.slice(a, 2, 3)).alias("top_slice"))
+        F.when(F.size(a) > 0, F.slice(a, 2, 3)).alias("top_slice"))
 
 
 # DuckDB statement of the same statistics, used to check the Spark result.
@@ -38,6 +38,6 @@ SELECT vec_id, CAST(len(a) AS INTEGER) AS dims, a[1] AS first_value, a[-1] AS la
        CASE WHEN len(nn) > 0 THEN list_min(nn) END AS min_value,
        CASE WHEN len(nn) > 0 THEN list_max(nn) END AS max_value,
        CAST(CASE WHEN a IS NOT NULL THEN len(list_distinct(nn)) END AS INTEGER) AS distinct_values,
-       CASE WHEN a IS NOT NULL THEN a[2:4] END AS top_slice
+       CASE WHEN len(a) > 0 THEN a[2:4] END AS top_slice
 FROM v
 """

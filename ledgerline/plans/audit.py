@@ -24,9 +24,13 @@ from ledgerline.sources.tables import SHOP_COLUMNS
 
 VALIDATE = "validate"
 TRANSFORM = "transform"
+PUBLISH = "publish"
 SEVERITY_ORDER = {"ERROR": 0, "WARNING": 1}
 TARGETS = ("customers", "products", "orders", "clickstream")
 _MARKER = "__stage_written__"
+# Stated in full, so that a run id such as 007 or 2025-06-30 in a folder name is read as the text it is.
+LOG_SCHEMA = ("detected_at timestamp, severity string, target string, check string, issue string, row_count long, "
+              "run_id string, stage string")
 
 
 def check_required_columns(raw: dict[str, DataFrame]) -> DataFrame:
@@ -154,7 +158,7 @@ def write_issue_log(issues: DataFrame, log_path: str, run_id: str, stage: str,
 
 
 def read_issue_log(spark: SparkSession, log_path: str, run_id: str | None = None) -> DataFrame:
-    log = spark.read.parquet(log_path).where(F.col("check") != _MARKER)
+    log = spark.read.schema(LOG_SCHEMA).parquet(log_path).where(F.col("check") != _MARKER)
     if run_id is not None:
         log = log.where(F.col("run_id") == F.lit(run_id))
     return log.select("run_id", "detected_at", "stage", "severity", "target", "check", "issue", "row_count")

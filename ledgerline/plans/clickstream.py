@@ -101,7 +101,6 @@ FROM {_CLEAN} c GROUP BY {col}
 
 TOP_PAGES_SQL = _share_sql("page_url", "views")
 DEVICE_SPLIT_SQL = _share_sql("device_type", "events")
-EVENT_MIX_SQL = _share_sql("event_type", "events")
 
 PAGE_VIEWS_SQL = f"""
 SELECT page_url, CAST(count(*) AS BIGINT) AS views FROM {_CLEAN} c GROUP BY page_url

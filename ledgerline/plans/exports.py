@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerline.sources.files import data_file_bytes, read_csv, read_json_records, write_csv, write_json
@@ -11,21 +11,22 @@ from ledgerline.sources.files import data_file_bytes, read_csv, read_json_record
 def csv_json_export(table: DataFrame, folder: str) -> DataFrame:
     """Write ``table`` as CSV with a header and as JSON Lines (nulls kept),
     both overwriting, and read each back with the table's schema.  Returns
-    rows written and rows read per format."""
+    the rows each writer was given and the rows read, per format."""
     spark = table.sparkSession
     schema = table.schema
-    written = table.agg(F.count(F.lit(1)).cast("long").alias("rows_written"))
     out = []
     for fmt in ("csv", "json"):
         path = f"{folder}/{fmt}"
+        written = Observation()
+        counted = table.observe(written, F.count(F.lit(1)).alias("rows"))
         if fmt == "csv":
-            write_csv(table, path)
+            write_csv(counted, path)
             back = read_csv(spark, path, schema)
         else:
-            write_json(table, path)
+            write_json(counted, path)
             back = read_json_records(spark, path, schema)
-        read = back.agg(F.count(F.lit(1)).cast("long").alias("rows_read"))
-        out.append(written.crossJoin(read).select(F.lit(fmt).alias("format"), "rows_written", "rows_read"))
+        out.append(back.agg(F.count(F.lit(1)).cast("long").alias("rows_read")).select(
+            F.lit(fmt).alias("format"), F.lit(written.get["rows"]).cast("long").alias("rows_written"), "rows_read"))
     return out[0].unionByName(out[1])
 
 

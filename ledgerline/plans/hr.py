@@ -1,8 +1,8 @@
 """Employee and department queries: statistics, rosters, listings, changes
 published as new versions, mean filling, loan rules and name cleaning.
 
-The department table is a small fixed list; joins with it are broadcast
-only after its row count is checked against a bound (``small_side``)."""
+Joins with the departments are left to the planner, which broadcasts a side
+only when it knows that it is small."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import title_letter_runs
 from ledgerline.operators.changes import delete_where, update_where
-from ledgerline.operators.joins import small_side
 
 EMPLOYEE_COLUMNS = ["employee_id", "first_name", "last_name", "gender", "age", "department_id", "city",
                     "salary"]
@@ -22,7 +21,7 @@ def department_stats(employees: DataFrame, departments: DataFrame, min_headcount
            .groupBy("department_id")
            .agg(F.count(F.lit(1)).cast("long").alias("headcount"), F.avg("salary").alias("avg_salary"),
                 F.max("salary").cast("long").alias("max_salary")))
-    d = small_side(departments.select("department_id", "department_name"))
+    d = departments.select("department_id", "department_name")
     return (per.join(d, "department_id").where(F.col("headcount") > min_headcount)
             .select(F.col("department_id").cast("int"), "department_name", "headcount", "avg_salary",
                     "max_salary"))
@@ -35,17 +34,22 @@ def department_roster(employees: DataFrame, departments: DataFrame, department_n
         d = d.where(F.col("department_name") == F.lit(department_name))
     if location is not None:
         d = d.where(F.col("location") == F.lit(location))
-    return employees.join(small_side(d), "department_id").select(*EMPLOYEE_COLUMNS, "department_name", "location")
+    return employees.join(d, "department_id").select(*EMPLOYEE_COLUMNS, "department_name", "location")
 
 
 def department_staff_listing(employees: DataFrame, departments: DataFrame) -> DataFrame:
     """Departments with their staff; a department without staff appears once
-    with empty employee fields (a right outer join)."""
+    with empty employee fields.
+
+    Staffed and unstaffed departments are found apart, so a large department's
+    staff need not meet in one task as in an outer join."""
     e = employees.where(F.col("department_id").isNotNull()).select(
         "department_id", "employee_id", "first_name", "last_name", "salary")
-    return e.join(departments, "department_id", "right").select(
-        F.col("department_id").cast("int"), "department_name", "location", "employee_id", "first_name",
-        "last_name", "salary")
+    columns = ["department_id", "department_name", "location", "employee_id", "first_name", "last_name", "salary"]
+    staffed = departments.join(e, "department_id").select(columns)
+    unstaffed = departments.join(e.select("department_id").distinct(), "department_id", "left_anti")
+    return (staffed.unionByName(unstaffed, allowMissingColumns=True).select(columns)
+            .withColumn("department_id", F.col("department_id").cast("int")))
 
 
 def salary_raise(employees: DataFrame, department_id: int = 3, pct: float = 5) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.numeric import nan_to_null
 from ledgerline.operators.banding import band
-from ledgerline.operators.joins import small_side
 from ledgerline.operators.prefix import sliced_running_sum
 from ledgerline.plans.shop_cleaning import CLEAN_CUSTOMERS_SQL, CLEAN_ORDERS_SQL
 
@@ -31,11 +30,13 @@ def score_grading(scores: DataFrame, pass_above: float = 40, mean_pass_from: flo
     graded = graded.withColumn("grade", F.when(F.col("percent").isNotNull(),
                                                band(F.col("percent"), GRADE_BANDS, "F")))
     graded = graded.withColumn("passed", F.when(F.col("percent").isNotNull(), F.col("percent") > pass_above))
-    means = graded.groupBy("student_id").agg(F.avg("percent").alias("student_mean"))
+    total = F.sum(F.col("percent").cast("decimal(28,1)"))
+    means = graded.groupBy("student_id").agg(
+        (total.cast("double") / F.count("percent")).alias("student_mean"),
+        (total >= F.lit(str(mean_pass_from)).cast(DEC) * F.count("percent")).alias("_reached"))
     return (graded.join(means, "student_id")
             .select("student_id", "subject", "percent", "grade", "passed", "student_mean",
-                    F.when(F.col("student_mean").isNotNull(),
-                           F.col("student_mean") >= mean_pass_from).alias("student_passed")))
+                    F.when(F.col("student_mean").isNotNull(), F.col("_reached")).alias("student_passed")))
 
 
 def invoice_totals(orders: DataFrame, tax_rate: float = 0.05) -> DataFrame:
@@ -66,7 +67,7 @@ def clean_discount_summary(tx: DataFrame, threshold: float = 200, rate: float =
     k = kept.select(adj.alias("x"))
     return k.agg(F.count(F.lit(1)).cast("long").alias("count"),
                   F.round(F.sum("x"), 2).cast("double").alias("total"),
-                  F.avg("x").cast("double").alias("mean"),
+                  (F.sum("x").cast("double") / F.count("x")).alias("mean"),
                   F.round(F.min("x"), 2).cast("double").alias("min"),
                   F.round(F.max("x"), 2).cast("double").alias("max"))
 
@@ -124,7 +125,7 @@ def balance_until_overdraft(tx: DataFrame, opening: float = 500) -> DataFrame:
     # First copy j (1-based) with b0 - j * a < 0; only debits (a > 0) can go below zero when the
     # balance before the group is not negative.
     first_neg = F.when((a > 0) & (F.col("_b0") - a * F.col("_m") < 0),
-                       F.greatest(F.lit(1), F.floor(F.col("_b0") / a).cast("long") + 1))
+                       F.least(F.col("_m"), F.greatest(F.lit(1), F.expr(f"_b0 div CAST(amount AS {DEC})") + 1)))
     run = run.withColumn("_neg", first_neg)
     stop = (run.where(F.col("_neg").isNotNull()).groupBy("customer_id")
             .agg(F.min(F.struct("date_time", "transaction_id", "amount", "_neg")).alias("_stop")))
@@ -163,12 +164,12 @@ def city_category_report(orders: DataFrame, customers: DataFrame, products: Data
     'Unknown'.  Each order row is taxed and rounded to cents before summing."""
     cities = customers.groupBy("customer_id").agg(F.min("city").alias("city"))
     cats = products.groupBy("product_id").agg(F.min("category").alias("category"))
-    j = orders.join(cities, "customer_id", "left").join(small_side(cats), "product_id", "left")
+    j = orders.join(cities, "customer_id", "left").join(cats, "product_id", "left")
     amt = F.round(F.col("quantity").cast(DEC) * F.col("unit_price").cast(DEC) * F.lit(str(1 + tax)).cast(DEC), 2)
     j = j.select(F.coalesce("city", F.lit("Unknown")).alias("city"),
                  F.coalesce("category", F.lit("Unknown")).alias("category"), amt.alias("x"), "order_id")
     return j.groupBy("city", "category").agg(
-        F.sum("x").cast("double").alias("total_sales"), F.avg("x").cast("double").alias("avg_order_value"),
+        F.sum("x").cast("double").alias("total_sales"), (F.sum("x").cast("double") / F.count("x")).alias("avg_order_value"),
         F.count("order_id").cast("long").alias("order_count"))
 
 

@@ -13,6 +13,7 @@ running again with the same run id and inputs leaves the same state.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,8 @@ from ledgerline.sources.files import as_plain_text
 from ledgerline.sources.tables import SHOP_COLUMNS
 
 ERROR_TEXT_LIMIT = 300
+GOLD_COLUMNS = {"total_events": "bigint", "sessions": "bigint", "bounce_rate_pct": "double", "mobile_pct": "double",
+                "desktop_pct": "double", "rows_quarantined": "bigint"}
 
 
 @dataclass
@@ -115,26 +118,32 @@ def shop_daily_run(raw: dict[str, DataFrame], run_id: str, run_date, layout: Sho
     spark = next(iter(raw.values())).sparkSession
     detected_at = detected_at or dt.datetime.now(dt.timezone.utc)
 
-    try:
-        issues = audit.validate_incoming(raw, run_date)
-    except Exception as err:  # a failed step is logged, not raised
-        issues = _error_issues(spark, audit.VALIDATE, "run", err)
-    audit.write_issue_log(issues, layout.issue_log, run_id, audit.VALIDATE, detected_at)
+    def logged(stage: str, step: Callable[[], DataFrame]) -> bool:
+        """Run a step and replace its stage of the log with the issues it finds, or with its error."""
+        try:
+            audit.write_issue_log(step(), layout.issue_log, run_id, stage, detected_at)
+            return True
+        except Exception as err:  # a failed step is recorded and the run goes on
+            audit.write_issue_log(_error_issues(spark, stage, "run", err), layout.issue_log, run_id, stage, detected_at)
+            return False
 
-    transform_issues = empty_issues(spark)
-    try:
+    def transform() -> DataFrame:
         staging_load(raw, layout)
         write_clean_tables(raw, layout)
-        transform_issues = audit.transform_audit(spark.read.parquet(layout.clickstream_classified),
-                                                 raw["customers"])
-    except Exception as err:
-        transform_issues = _error_issues(spark, audit.TRANSFORM, "run", err)
-    audit.write_issue_log(transform_issues, layout.issue_log, run_id, audit.TRANSFORM, detected_at)
-
-    gold = gold_kpis(spark.read.parquet(layout.clickstream_classified))
-    gold = gold.select(F.lit(run_id).alias("run_id"), "*")
-    (gold.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(layout.gold))
-    return (spark.read.parquet(layout.gold).where(F.col("run_id") == F.lit(run_id))
-            .select("run_id", "total_events", "sessions", "bounce_rate_pct", "mobile_pct", "desktop_pct",
-                    "rows_quarantined"))
+        return audit.transform_audit(spark.read.parquet(layout.clickstream_classified), raw["customers"])
+
+    def publish(kpis: DataFrame) -> DataFrame:
+        (kpis.select(F.lit(run_id).alias("run_id"), *[F.col(c).cast(t).alias(c) for c, t in GOLD_COLUMNS.items()])
+         .coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run_id").parquet(layout.gold))
+        return empty_issues(spark)
+
+    logged(audit.VALIDATE, lambda: audit.validate_incoming(raw, run_date))
+    # Without this run's clean events there are no figures: the row then holds NULLs, never those of an earlier run.
+    no_kpis = spark.range(1).select(*[F.lit(None).alias(c) for c in GOLD_COLUMNS])
+    if not (logged(audit.TRANSFORM, transform)
+            and logged(audit.PUBLISH, lambda: publish(gold_kpis(spark.read.parquet(layout.clickstream_classified))))):
+        publish(no_kpis)
+    gold_schema = ", ".join(f"{c} {t}" for c, t in (GOLD_COLUMNS | {"run_id": "string"}).items())
+    return (spark.read.schema(gold_schema).parquet(layout.gold).where(F.col("run_id") == F.lit(run_id))
+            .select("run_id", *GOLD_COLUMNS))

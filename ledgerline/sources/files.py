@@ -6,11 +6,18 @@ binds columns by name and a missing column comes back as NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# A CSV field that holds text keeps line breaks, quotes (doubled) and backslashes. An empty field is NULL and a quoted
+# empty one is empty text; the reader's mark for NULL is a control character that no text file holds.
+CSV_TEXT = {"header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False,
+            "ignoreTrailingWhiteSpace": False}
+CSV_NULL = "\x01"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              null_tokens: tuple[str, ...] = ()) -> DataFrame:
     """CSV with a header.  With a schema, columns are matched by header name
@@ -19,8 +26,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     inferred, which suits exploration only."""
     if schema is None:
         return spark.read.option("header", True).option("inferSchema", True).csv(path)
-    raw = (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
-           .option("ignoreTrailingWhiteSpace", False).csv(path))
+    raw = spark.read.options(**CSV_TEXT, multiLine=True, nullValue=CSV_NULL).csv(path)
     cols = []
     for f in schema.fields:
         c = F.col(f"`{f.name}`") if f.name in raw.columns else F.lit(None).cast("string")
@@ -48,8 +54,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header, overwriting.  Values keep their surrounding white
     space (Spark's writer trims it unless told not to); NULL is an empty field
     and the empty string a quoted one, so both survive a read."""
-    (df.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).csv(path))
+    df.write.mode("overwrite").options(**CSV_TEXT).csv(path)
 
 
 def write_json(df: DataFrame, path: str) -> None:
@@ -64,17 +69,27 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     w.parquet(path)
 
 
+def without_exponent(s: Column) -> Column:
+    """``d.dddE±n`` written out in full, digit for digit."""
+    sign = F.when(s.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_replace(F.split_part(s, F.lit("E"), F.lit(1)), r"\.0$", ""), r"[-.]", "")
+    shift = F.split_part(s, F.lit("E"), F.lit(2)).cast("int")
+    whole = F.greatest(shift + 1, F.length(digits))
+    large = F.concat(F.substring(F.rpad(digits, whole, "0"), F.lit(1), shift + 1), F.lit("."),
+                     F.coalesce(F.nullif(F.substring(digits, shift + 2, F.length(digits)), F.lit("")), F.lit("0")))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -shift - 1), digits)
+    return F.concat(sign, F.when(shift >= 0, large).otherwise(small))
+
+
 def as_plain_text(df: DataFrame) -> DataFrame:
     """Every column as text: integers as digits, doubles in plain decimal
-    form (no exponent), NULL kept."""
+    form with all their digits (no exponent), NULL kept."""
     cols = []
     for name, dtype in df.dtypes:
         c = F.col(f"`{name}`")
         if dtype in ("double", "float"):
             s = c.cast("string")
-            plain = F.regexp_replace(F.regexp_replace(c.cast("decimal(38,18)").cast("string"),
-                                                      r"0+$", ""), r"\.$", ".0")
-            cols.append(F.when(s.contains("E"), plain).otherwise(s).alias(name))
+            cols.append(F.when(s.contains("E"), without_exponent(s)).otherwise(s).alias(name))
         else:
             cols.append(c.cast("string").alias(name))
     return df.select(*cols)

@@ -41,27 +41,6 @@ SHOP_TABLES = {
 }
 
 
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows over the cluster when the scan yields fewer input
-    partitions than the session's parallelism.
-
-    A table written as one large row group is read by a single task, so
-    expensive per-row work (parsing, splitting text) would run on one core.
-    Only then is one shuffle added; input that is already split is left
-    alone.
-    """
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    # Later filters would be pushed back below the shuffle into the single scan
-    # task (with the parsing in them).  A projection the optimizer sees as
-    # non-deterministic is a fence it does not push filters through; each
-    # column passes through unchanged (a task number is never negative).
-    spread_out = df.repartition(target)
-    fence = F.spark_partition_id() >= 0
-    return spread_out.select(*[F.when(fence, F.col(f"`{c}`")).alias(c) for c in df.columns])
-
-
 def with_position(df: DataFrame) -> DataFrame:
     """Add ``source_file`` and ``source_row`` from the file-source metadata."""
     return df.select("*", F.col("_metadata.file_path").alias(SOURCE_FILE),
@@ -79,18 +58,16 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.base}/{name}.parquet"
 
-    def read(self, name: str, positioned: bool = False, spread_rows: bool = False) -> DataFrame:
-        """The table; ``positioned`` adds file positions, ``spread_rows``
-        spreads a table read by too few tasks (see ``spread``)."""
+    def read(self, name: str, positioned: bool = False) -> DataFrame:
+        """The table; ``positioned`` adds each row's place in its file."""
         df = self.spark.read.parquet(self.path(name))
-        df = with_position(df) if positioned else df
-        return spread(df) if spread_rows else df
+        return with_position(df) if positioned else df
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
         return self.read(name)
 
-    def shop_raw(self, role: str, positioned: bool = False, spread_rows: bool = False) -> DataFrame:
+    def shop_raw(self, role: str, positioned: bool = False) -> DataFrame:
         """A raw shop input by role: customers, products, orders, clickstream."""
-        return self.read(SHOP_TABLES[role], positioned=positioned, spread_rows=spread_rows)
+        return self.read(SHOP_TABLES[role], positioned=positioned)

@@ -5,6 +5,7 @@ independent of the slice width."""
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.functions.text import normalize_event_type
 from ledgerline.jobs import clickstream as jobs
 from ledgerline.operators.sessions import sessionize
 from ledgerline.plans import clickstream as cs
@@ -13,12 +14,25 @@ from tests.compare import assert_same
 
 
 def test_clean_matches_sql(spark, small_dir, duck):
-    got = jobs.clean_clickstream(spark, small_dir).drop("event_key")
+    got = jobs.clean_clickstream(spark, small_dir).drop("event_key", "event_type")
     assert_same(got, duck.sql(sc.CLEAN_CLICKSTREAM_ROWS_SQL).df())
 
 
 def test_quarantine_matches_sql(spark, small_dir, duck):
-    assert_same(jobs.quarantine_clickstream(spark, small_dir), duck.sql(sc.QUARANTINE_CLICKSTREAM_SQL).df())
+    assert_same(jobs.quarantine_clickstream(spark, small_dir).drop("event_type"), duck.sql(sc.QUARANTINE_CLICKSTREAM_SQL).df())
+
+
+def test_event_type_spellings(spark):
+    # Made-up spellings of the delivered kinds.
+    rows = [(" Page_View ", "pageview"), ("ADD-TO cart", "addtocart"), ("serach", "search"), ("Clik", "click"), (None, None)]
+    df = spark.createDataFrame(rows, "event_type string, wanted string")
+    assert df.where(~normalize_event_type("event_type").eqNullSafe(F.col("wanted"))).count() == 0
+
+
+def test_event_mix_counts_normalised_types(spark):
+    clean = spark.createDataFrame([("click",), ("click",), ("click",), ("search",)], "event_type string")
+    got = {r.event_type: (r.events, r.pct) for r in cs.event_mix(clean).collect()}
+    assert got == {"click": (3, 75.0), "search": (1, 25.0)}
 
 
 def test_clean_and_rejected_account_for_every_row(spark, small_dir):
@@ -35,7 +49,7 @@ def test_event_key_is_stable(spark, small_dir):
 
 
 @pytest.mark.parametrize("name,sql", [
-    ("top_pages", cs.TOP_PAGES_SQL), ("device_split", cs.DEVICE_SPLIT_SQL), ("event_mix", cs.EVENT_MIX_SQL),
+    ("top_pages", cs.TOP_PAGES_SQL), ("device_split", cs.DEVICE_SPLIT_SQL),
     ("events_per_customer", cs.EVENTS_PER_CUSTOMER_SQL), ("sessionize", cs.SESSIONS_SQL),
     ("session_kpis", cs.SESSION_KPIS_SQL), ("gold_kpis", cs.GOLD_KPIS_SQL),
     ("session_length_distribution", cs.SESSION_LENGTH_DISTRIBUTION_SQL),

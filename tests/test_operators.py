@@ -10,10 +10,13 @@ import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.changes import delete_where, publish_version, update_where
+from ledgerline.operators.changes import delete_where, latest_version, publish_version, update_where
 from ledgerline.operators.prefix import sliced_running_sum
 from ledgerline.operators.profile import table_profile
 from ledgerline.operators.ranking import global_ntile, global_positions, global_rank
+from ledgerline.plans.arrays import embedding_array_stats
+from ledgerline.plans.exports import csv_json_export
+from ledgerline.plans.staff_report import staff_report
 from ledgerline.sources import files
 
 
@@ -113,13 +116,55 @@ def test_plain_text_staging(spark):
     assert got == [("1", "28.99", None), ("2", "10000000.0", "3")]
 
 
-def test_spread_keeps_rows_and_runs_filters_after_the_shuffle(spark):
-    from ledgerline.sources.tables import spread
-    # Made-up rows in a single input partition.
-    df = spark.createDataFrame([(i, f"v{i % 7}") for i in range(500)], "id long, v string").coalesce(1)
-    out = spread(df, 4)
-    assert out.rdd.getNumPartitions() == 4
-    assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in df.collect())
-    plan = out.where(F.col("v") == "v3")._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.index("Filter") < plan.index("Repartition")
-    assert spread(out, 4) is out
+def test_plain_text_keeps_every_digit(spark):
+    values = [1e25, 1e-20, -1.234e-7, 1.23456789012e9, 12345678.9, 0.1, -3e8]
+    rows = files.as_plain_text(spark.createDataFrame([(v,) for v in values], "v double")).collect()
+    assert all("E" not in r.v for r in rows) and [float(r.v) for r in rows] == values
+    assert rows[0].v == "1" + "0" * 25 + ".0" and rows[1].v == "0." + "0" * 19 + "1"
+
+
+def test_csv_round_trip_keeps_any_text(spark):
+    # Made-up texts with everything that CSV treats specially.
+    texts = ["two\nlines", 'a "quote", and comma', "back\\slash", "", None, "  padded ", "tab\t", "\\N", "NULL"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, t string")
+    path = tempfile.mkdtemp(prefix="csv-") + "/out"
+    files.write_csv(df, path)
+    assert [r.t for r in files.read_csv(spark, path, df.schema).orderBy("id").collect()] == texts
+
+
+def test_export_counts_what_was_written(spark):
+    df = spark.createDataFrame([(1, "a\nb"), (2, ""), (3, None)], "id long, t string")
+    got = {r.format: (r.rows_written, r.rows_read) for r in csv_json_export(df, tempfile.mkdtemp(prefix="export-")).collect()}
+    assert got == {"csv": (3, 3), "json": (3, 3)}
+
+
+def test_latest_version_needs_no_session_view(spark):
+    root = tempfile.mkdtemp(prefix="pub-")
+    for n in (1, 2, 3):
+        publish_version(spark.range(n), "numbers", root)
+    other = spark.newSession()
+    assert latest_version(other, "numbers", root).count() == 3
+
+
+def test_profile_counts_a_common_value_once(spark):
+    df = spark.createDataFrame([(5.0,)] * 97 + [(1.0,), (9.0,), (None,)], "x double")
+    r = table_profile(df, ["x"]).first()
+    assert (r.rows, r.non_null, r.min, r.p25, r.p50, r.p75, r.max) == (100, 99, 1.0, 5.0, 5.0, 5.0, 9.0)
+
+
+def test_embedding_stats_of_odd_arrays(spark):
+    df = spark.createDataFrame([(1, [1.0, -2.0, None, 1.0, 5.0]), (2, []), (3, None)], "vec_id long, embedding array<float>")
+    got = {r.vec_id: r for r in embedding_array_stats(df).collect()}
+    assert got[1].top_slice == [-2.0, None, 1.0] and got[1].distinct_values == 3 and got[1].total == 5.0
+    assert got[2].dims == 0 and got[2].positive_count == 0 and got[2].top_slice is None and got[2].total is None
+    assert got[3].dims is None and got[3].top_slice is None
+
+
+def test_staff_report(spark):
+    staff = spark.createDataFrame([(1, 1, "Ghent", 25, 100), (2, 1, "Bruges", 31, 300), (3, 9, "Ghent", None, None)],
+                                  "employee_id long, department_id int, city string, age int, salary long")
+    got = {(r.grouping, r.value): r for r in staff_report(staff, spark.createDataFrame([(1, "Sales")], "department_id int, department_name string")).collect()}
+    assert got["company", None].headcount == 3 and got["company", None].average_salary == 200
+    assert got["department", "Sales"].highest_salary == 300 and got["department", None].headcount == 1
+    assert got["city", "Ghent"].lowest_salary == 100 and got["age_band", "30-39"].headcount == 1
+    assert len(got) == 1 + 2 + 2 + 3

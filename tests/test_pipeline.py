@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from ledgerline.operators.checks import empty_issues
+from ledgerline.operators.checks import ISSUE_SCHEMA, empty_issues
 from ledgerline.plans import audit
 from ledgerline.plans.clickstream import gold_kpis
 from ledgerline.plans.shop_cleaning import classify_clickstream
@@ -92,3 +92,23 @@ def test_missing_column_is_reported(spark, small_dir):
     got = {(r.target, r.check): r for r in issues.collect()}
     assert got[("orders", "missing_columns")].issue.endswith("order_date, quantity")
     assert ("orders", "quantity") not in got and ("orders", "duplicate_key") in got
+
+
+def test_run_ids_are_text(spark):
+    log = tempfile.mkdtemp(prefix="log-") + "/issues"
+    for run in ("2025-06-30", "007", "7"):
+        issues = spark.createDataFrame([("validate", "ERROR", "orders", "made_up", run, 1)], ISSUE_SCHEMA)
+        audit.write_issue_log(issues, log, run, audit.VALIDATE)
+    for run in ("2025-06-30", "007", "7"):
+        assert [(r.run_id, r.issue) for r in audit.read_issue_log(spark, log, run).collect()] == [(run, run)]
+
+
+def test_failed_cleaning_publishes_no_old_figures(spark, small_dir):
+    layout = ShopLayout(tempfile.mkdtemp(prefix="run-"))
+    raw = _raw(spark, small_dir)
+    assert shop_daily_run(raw, "first", RUN_DATE, layout, AT).first().total_events > 0
+    broken = raw | {"orders": raw["orders"].withColumn("quantity", F.raise_error(F.lit("unreadable file")).cast("long"))}
+    row = shop_daily_run(broken, "second", RUN_DATE, layout, AT).first()
+    assert row.run_id == "second" and row.total_events is None
+    errors = audit.read_issue_log(spark, layout.issue_log, "second").where("check = 'step_failed'").collect()
+    assert {r.stage for r in errors} == {"validate", "transform"} and all(len(r.issue) <= 300 for r in errors)

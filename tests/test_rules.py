@@ -88,6 +88,23 @@ def test_balance_with_copies(spark):
     assert got == [(1, -100.0), (1, 100.0), (1, 300.0), (2, -200.0)]
 
 
+def test_balance_stops_at_the_last_copy(spark):
+    # One debit a cent above the balance gives one row, not two.
+    t = _tx(spark, [(1, 1, "2024-01-01 10:00:00", -29499.99), (1, 2, "2024-01-02 10:00:00", 30000.0)])
+    assert [r.balance for r in rules.balance_until_overdraft(t).orderBy("date_time").collect()] == [29999.99, -0.01]
+
+
+def test_mean_of_exactly_the_pass_mark_passes(spark):
+    marks = spark.createDataFrame([(1, s, m, 100.0) for s, m in (("a", 39.9), ("b", 64.8), ("c", 0.3))],
+                                  "student_id long, subject string, score double, max_score double")
+    assert all(r.student_passed and r.student_mean == 35.0 for r in rules.score_grading(marks).collect())
+
+
+def test_means_keep_their_digits(spark):
+    t = spark.createDataFrame([(1.0,), (1.0,), (2.0,)], "total_price double")
+    assert rules.clean_discount_summary(t).first()["mean"] == 4 / 3
+
+
 def test_clean_discount_summary(spark):
     t = spark.createDataFrame([(120.0,), (150.0,), (float("nan"),), (-5.0,), (0.0,), (250.0,), (300.0,),
                                (400.0,), (None,)], "total_price double")
