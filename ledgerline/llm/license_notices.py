@@ -62,7 +62,7 @@ def find_notices(text: str, notices: dict[str, str], letters_per_edit: int) -> l
 
 
 def scan_licenses(docs: DataFrame, exact: dict[str, str] = EXACT_NOTICES, more: dict[str, str] = MORE_NOTICES,
-                  letters_per_edit: int = 10) -> DataFrame:
+                  letters_per_edit: int = 7) -> DataFrame:
     """The license notices of every document.
 
     ``spans`` lists the notices found with up to one edit per

@@ -90,32 +90,34 @@ def best_trade(fuller: list[int], other: list[int], lengths: list[int], room: in
     return trade
 
 
-def search_swaps(bins: list[list[int]], lengths: list[int], capacity: int, passes: int = 100) -> list[list[int]]:
-    """Trades pieces into fuller bins from the emptiest one, which raises the sum of squared fills every time.
+def search_swaps(bins: list[list[int]], lengths: list[int], capacity: int, passes: int = 20, emptiest: int = 32) -> list[list[int]]:
+    """Trades pieces from emptier into fuller bins, which raises the sum of squared fills every time, until bins run dry.
 
-    Ends when no fewer bins are possible, no trade helps or after ``passes`` rounds over the bins with room.
+    Each pass looks at the ``emptiest`` bins that have room.  The search ends
+    when no fewer bins are possible, when no trade helps, or after ``passes``.
     """
     bins = [list(b) for b in bins if b]
     fewest = math.ceil(sum(lengths) / capacity)
+    fill = [sum(lengths[i] for i in b) for b in bins]
     for _ in range(passes):
-        if len(bins) <= fewest:
+        traded = False
+        order = sorted((b for b in range(len(bins)) if 0 < fill[b] < capacity), key=lambda b: (fill[b], b))[:emptiest]
+        if sum(map(bool, bins)) <= fewest:
             break
-        fill = [sum(lengths[i] for i in b) for b in bins]
-        order = sorted((b for b in range(len(bins)) if fill[b] < capacity), key=lambda b: (fill[b], b))
-        source, traded = order[0], False
-        for target in reversed(order[1:]):
-            trade = best_trade(bins[target], bins[source], lengths, capacity - fill[target])
-            if trade:
-                out, into = trade
-                bins[target] = [i for i in bins[target] if i not in out] + list(into)
-                bins[source] = [i for i in bins[source] if i not in into] + list(out)
-                traded = True
-                if not bins[source]:
-                    break
-        bins = [b for b in bins if b]
+        for n, source in enumerate(order):
+            for target in reversed(order[n + 1:]):
+                if not bins[source] or fill[target] < fill[source]:
+                    continue
+                trade = best_trade(bins[target], bins[source], lengths, capacity - fill[target])
+                if trade:
+                    out, into = trade
+                    bins[target] = [i for i in bins[target] if i not in out] + list(into)
+                    bins[source] = [i for i in bins[source] if i not in into] + list(out)
+                    fill[target], fill[source] = (sum(lengths[i] for i in bins[b]) for b in (target, source))
+                    traded = True
         if not traded:
             break
-    return bins
+    return [b for b in bins if b]
 
 
 def pack_sequences(docs: DataFrame, vocabulary: str | None = None, capacity: int = 4096, group_rows: int = 40_000) -> DataFrame:
