@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.texts import measure_texts
+from ledgerline.llm.texts import in_parts, measure_texts
 
 SPACE = 32
 BITS = 21  # a code point
@@ -78,22 +78,39 @@ class Profiles:
         return off.mean(axis=0) / self.length
 
 
-def learn_profiles(labelled: DataFrame, length: int = 400) -> Profiles:
+def add_counts(known: tuple[np.ndarray, np.ndarray] | None, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes with their counts, ``grams`` added to those known so far."""
+    codes, counts = np.unique(grams, return_counts=True)
+    if known is None:
+        return codes, counts
+    joined, place = np.unique(np.concatenate([known[0], codes]), return_inverse=True)
+    return joined, np.bincount(place, weights=np.concatenate([known[1], counts])).astype(np.int64)
+
+
+def learn_profiles(labelled: DataFrame, length: int = 400, most_codes: int = 1_000_000) -> Profiles:
     """Profiles of all languages in column lang, from every n-gram of every text.
 
-    Rows without text or language are passed over.  The counts of a batch are
-    summed before they are shuffled; the driver receives ``length`` n-grams for
-    each language.
+    Rows without text or language are passed over.  A task sums its counts and
+    sends them on at the end, or sooner if it holds ``most_codes`` n-grams; the
+    driver receives ``length`` n-grams for each language.
     """
+    def counted(known: dict[str, tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for language, (codes, counts) in known.items():
+            yield pa.RecordBatch.from_arrays([pa.array([language] * len(codes), pa.string()), pa.array(codes, pa.int64()),
+                                              pa.array(counts, pa.int64())], names=["lang", "code", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        known: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+        for batch in in_parts(batches, 100):
             by_language: dict[str, list[np.ndarray]] = {}
             for language, text in zip(batch.column(0), batch.column(1), strict=True):
                 by_language.setdefault(language.as_py(), []).append(ngrams(text.as_py()))
             for language, grams in by_language.items():
-                codes, counts = np.unique(np.concatenate(grams), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array([language] * len(codes), pa.string()), pa.array(codes, pa.int64()),
-                                                  pa.array(counts, pa.int64())], names=["lang", "code", "n"])
+                known[language] = add_counts(known.get(language), np.concatenate(grams))
+            if sum(len(codes) for codes, _ in known.values()) > most_codes:
+                yield from counted(known)
+                known = {}
+        yield from counted(known)
 
     rows = labelled.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
     counts = rows.mapInArrow(count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))

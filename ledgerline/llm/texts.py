@@ -49,19 +49,26 @@ def driver_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFra
     return spark.createDataFrame(pa.Table.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, fields, strict=True)], schema=fields))
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def measure_texts(rows: DataFrame, measure: Callable[[str | None], tuple], schema: str, text: str = "text",
                   keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns plus the columns of the DDL ``schema`` that ``measure`` returns for each text.
 
-    Rows stay where they are (no shuffle) and are handled one Arrow batch at
-    a time, so memory is bounded by a batch.  ``keep`` columns pass through
-    unchanged, nulls and repeated rows included.
+    Rows stay where they are (no shuffle) and are handled a few hundred at a
+    time, so little more than an Arrow batch is ever in memory.  ``keep``
+    columns pass through unchanged, nulls and repeated rows included.
     """
     added = T.StructType.fromDDL(schema)
     arrow_types = list(to_arrow_schema(added))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             kept = batch.columns[:-1]
             measured = [measure(t.as_py()) for t in batch.column(batch.num_columns - 1)]
             columns = zip(*measured, strict=True) if measured else [[] for _ in arrow_types]
