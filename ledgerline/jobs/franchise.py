@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans import franchise as fr
-from ledgerline.plans import rules
+from ledgerline.plans import buyers, rules
 from ledgerline.plans.sales_models import build_sales_models
 from ledgerline.session import workspace
 from ledgerline.sources.tables import Tables
@@ -64,6 +64,10 @@ def product_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fr.product_analytics(_tx(spark, tables_dir))
 
 
+def product_return_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return buyers.product_return_rate(_tx(spark, tables_dir))
+
+
 def sales_models_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_sales_models(_tx(spark, tables_dir), workspace(spark, "models"))
 

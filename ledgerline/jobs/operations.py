@@ -53,16 +53,6 @@ def json_scan(spark: SparkSession, d: str) -> DataFrame:
     return files.read_json_records(spark, path, products.schema)
 
 
-def json_array_scan(spark: SparkSession, d: str) -> DataFrame:
-    """The products of each category written as one JSON array, read back as records."""
-    products = sc.clean_products(_t(spark, d).shop_products)
-    path = workspace(spark, "files", "products_json_array")
-    arrays = products.groupBy("category").agg(F.to_json(F.collect_list(F.struct(*products.columns))).alias("value"))
-    # One file per array: a file holding an array is a single JSON document.
-    arrays.select("value", "category").write.mode("overwrite").partitionBy("category").text(path)
-    return files.read_json_records(spark, f"{path}/*", products.schema, multiline=True)
-
-
 def parquet_scan(spark: SparkSession, d: str) -> DataFrame:
     return spark.read.parquet(_t(spark, d).path("trips"))
 

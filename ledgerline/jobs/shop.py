@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.changes import publish_version
 from ledgerline.operators.checks import orphan_keys, unique_not_null, unique_not_null_sql
-from ledgerline.plans import audit, exports, rules
+from ledgerline.plans import audit, buyers, exports, rules
 from ledgerline.plans import shop_cleaning as sc
 from ledgerline.plans import shop_revenue as rev
 from ledgerline.plans.shop_run import ShopLayout, shop_daily_run as run_shop_day, staging_load as stage
+from ledgerline.plans.shop_run import clean_layer_summary as clean_summary
 from ledgerline.plans.shop_run import write_clean_tables
 from ledgerline.session import workspace
+from ledgerline.sources.files import read_json_records
 from ledgerline.sources.tables import Tables
 
 DEFAULT_RUN_ID = "daily"
+CATALOGUE_SCHEMA = ("product_id long, product_name string, category string, supplier_id long, cost_price double, "
+                    "selling_price double")
 
 
 def _today() -> dt.date:
@@ -208,6 +212,30 @@ def shop_daily_run(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_R
                         ShopLayout(workspace(spark, "shop")), detected_at)
 
 
+def clean_layer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleans all four inputs and reports the rows of every table written."""
+    layout = ShopLayout(workspace(spark, "shop"))
+    write_clean_tables(_raw(spark, tables_dir), layout)
+    return clean_summary(spark, layout)
+
+
+def import_catalogue(spark: SparkSession, path: str) -> DataFrame:
+    """Products from files that each hold one JSON array of records; absent fields are NULL."""
+    return read_json_records(spark, path, CATALOGUE_SCHEMA, multiline=True)
+
+
+def category_margin_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return buyers.category_margin_report(_clean_orders(spark, tables_dir), _products(spark, tables_dir))
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return buyers.cohort_retention(_clean_orders(spark, tables_dir))
+
+
+def high_return_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return buyers.high_return_suppliers(_clean_orders(spark, tables_dir), _products(spark, tables_dir))
+
+
 def csv_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.csv_json_export(_clean_orders(spark, tables_dir), workspace(spark, "exports", "clean_orders"))
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,6 +95,22 @@ def write_clean_tables(raw: dict[str, DataFrame], layout: ShopLayout) -> None:
     c.write.mode("overwrite").partitionBy("outcome").parquet(layout.clickstream_classified)
 
 
+def clean_layer_summary(spark: SparkSession, layout: ShopLayout) -> DataFrame:
+    """Rows of each clean table as written, and the event types left after cleaning (a missing type first)."""
+    def counted(name: str, table: DataFrame, types=None) -> DataFrame:
+        types = F.lit(None) if types is None else types
+        return table.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"),
+                         types.cast("array<string>").alias("event_types"))
+
+    events = spark.read.parquet(layout.clickstream_classified)
+    clean, rejected = events.where("reject_reason IS NULL"), events.where("reject_reason IS NOT NULL")
+    known = F.array_sort(F.collect_set("event_type"))
+    types = F.when(F.count_if(F.col("event_type").isNull()) > 0, F.concat(F.array(F.lit(None).cast("string")), known)).otherwise(known)
+    tables = [counted(f"{role}_clean", spark.read.parquet(layout.clean(role))) for role in ("customers", "products", "orders")]
+    return reduce(DataFrame.unionByName, [*tables, counted("clickstream_clean", clean, types),
+                                          counted("clickstream_rejected", rejected)])
+
+
 def read_clean_clickstream(spark: SparkSession, layout: ShopLayout) -> DataFrame:
     return _read_part(spark, layout.clean_clickstream, CLEAN_CLICKSTREAM_COLUMNS)
 

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import title_letter_runs
+from ledgerline.jobs import shop
 from ledgerline.plans import daily_sales as ds
 from ledgerline.plans import franchise as fr
-from ledgerline.plans import hr, rules
+from ledgerline.plans import buyers, hr, rules
 
 
 def test_daily_sales_totals_and_alert(spark):
@@ -166,3 +167,33 @@ def test_salary_raise_and_delete(spark):
     assert raised == {1: 52501, 2: 50000, 3: 40000, 4: None, 5: 49350}
     kept = sorted(r.employee_id for r in hr.delete_low_paid(e).collect())
     assert kept == [1, 2, 4]
+
+
+def _orders(spark, rows):
+    return spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "order_id long, customer_id long, product_id long, "
+                                 "day string, quantity long, unit_price double, payment_status string") \
+        .withColumn("order_date", F.to_date("day"))
+
+
+def test_category_margin(spark):
+    o = _orders(spark, [(1, 1, "2024-01-05", 2, 0.3, "Paid"), (1, 1, "2024-01-31", -2, 0.3, "PAID"), (1, 2, "2024-01-01", 1, 9.0, "paid"),
+                        (1, 3, "2024-02-01", 2, 10.0, "paid"), (1, 3, "2024-02-01", None, 10.0, "paid"), (1, 3, "2024-02-02", 1, float("nan"), "paid"),
+                        (1, 3, "2024-02-01", 1, 1.0, " paid"), (1, 9, "2024-02-01", 1, 1.0, "paid"), (1, 3, None, 1, 1.0, "paid")])
+    p = spark.createDataFrame([(1, "a", 0.1), (2, "a", None), (3, "b", 4.0)], "product_id long, category string, cost_price double")
+    got = {tuple(r)[1]: tuple(r)[2:] for r in buyers.category_margin_report(o, p).collect()}
+    assert got == {"a": (0.0, 0.0, 0.0, None, 1), "b": (20.0, 8.0, 12.0, 60.0, 0)}
+
+
+def test_suppliers_with_many_returns(spark):
+    o = _orders(spark, [(1, 1, None, 1, 1.0, "Refunded"), (1, 1, None, 1, 1.0, "paid"), (1, 2, None, 1, 1.0, "paid"),
+                        (1, 2, None, 1, 1.0, "paid"), (1, 2, None, 1, 1.0, "pending"), (1, 9, None, 1, 1.0, "refunded")])
+    p = spark.createDataFrame([(1, 7), (2, 8)], "product_id long, supplier_id long")
+    assert [tuple(r) for r in buyers.high_return_suppliers(o, p).collect()] == [(7, 2, 1, 50.0, 25.0)]
+    assert buyers.high_return_suppliers(o.where("order_id IN (1, 2, 3)"), p).count() == 0
+
+
+def test_clean_layer_summary(spark, small_dir):
+    got = {r.table_name: r for r in shop.clean_layer_summary(spark, small_dir).collect()}
+    raw = spark.read.parquet(f"{small_dir}/clickstream.parquet").count()
+    assert got["clickstream_clean"].rows + got["clickstream_rejected"].rows == raw and got["orders_clean"].event_types is None
+    assert got["clickstream_clean"].event_types == [None, "addtocart", "checkout", "click", "pageview", "purchase", "search"]
