@@ -64,7 +64,7 @@ def _close(a, b, rel, abs_):
 
 
 def assert_same(spark_df, duck_pdf: pd.DataFrame, ordered: bool = False, rel: float = 1e-9,
-                abs_: float = 1e-6, round_keys: int = 6):
+                abs_: float = 1e-12, round_keys: int = 6):
     s = spark_df.toPandas()
     assert list(s.columns) == list(duck_pdf.columns), (list(s.columns), list(duck_pdf.columns))
     a, b = _rows(s), _rows(duck_pdf)
