@@ -64,5 +64,9 @@ def approx_daily_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cs.approx_daily_visitors(_clean(spark, tables_dir))
 
 
+def conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cs.conversion_funnel(_clean(spark, tables_dir))
+
+
 def session_length_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cs.session_length_distribution(cs.customer_sessions(_clean(spark, tables_dir)))

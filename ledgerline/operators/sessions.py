@@ -18,7 +18,7 @@ task.  Here the timeline is first cut into fixed time slices:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numeric import ratio_half_up
@@ -26,20 +26,20 @@ from ledgerline.functions.numeric import ratio_half_up
 MICROS = 1_000_000
 
 
-def sessionize(events: DataFrame, entity: str = "customer_id", time: str = "event_timestamp",
-               gap_seconds: int = 1800, slice_seconds: int = 3600) -> DataFrame:
-    """One row per session: ``entity``, session_no (1 = earliest), session_start,
-    session_end and events.
+def session_fragments(events: DataFrame, entity: str = "customer_id", time: str = "event_timestamp",
+                      gap_seconds: int = 1800, slice_seconds: int = 3600,
+                      mark: Column | None = None) -> DataFrame:
+    """The part of each session in each time slice: _k (the entity),
+    session_no, _start, _end (microseconds) and _n events.
 
-    A new session starts at an entity's first event or when an event comes
-    strictly more than ``gap_seconds`` after the previous one; equal times and
-    a gap of exactly ``gap_seconds`` stay together.  Rows with a NULL entity or
-    time are skipped; repeated rows each count.
+    With ``mark``, a small value per event, ``_marks`` holds the fragment's
+    distinct (_t, _mark) pairs in that order, without NULL marks.
     """
     gap = gap_seconds * MICROS
     width = slice_seconds * MICROS
+    marks = [] if mark is None else [mark.alias("_mark")]
     e = (events.where(F.col(entity).isNotNull() & F.col(time).isNotNull())
-         .select(F.col(entity).alias("_k"), F.unix_micros(F.col(time)).alias("_t")))
+         .select(F.col(entity).alias("_k"), F.unix_micros(F.col(time)).alias("_t"), *marks))
     # Stated NOT NULL keys make the join's inferred filters redundant, so both
     # uses of the event-level stage stay identical and it runs once (the
     # shuffle is reused) instead of scanning and shuffling the events twice.
@@ -50,8 +50,10 @@ def sessionize(events: DataFrame, entity: str = "customer_id", time: str = "even
     e = e.withColumn("_brk", F.when(prev.isNotNull() & (F.col("_t") - prev > gap), 1).otherwise(0))
     e = e.withColumn("_local", F.sum("_brk").over(w.rowsBetween(Window.unboundedPreceding, 0)))
 
+    marked = F.when(F.col("_mark").isNotNull(), F.struct("_t", "_mark")) if marks else None
     local = e.groupBy("_k", "_s", "_local").agg(
-        F.min("_t").alias("_start"), F.max("_t").alias("_end"), F.count(F.lit(1)).alias("_n"))
+        F.min("_t").alias("_start"), F.max("_t").alias("_end"), F.count(F.lit(1)).alias("_n"),
+        *([F.array_sort(F.collect_set(marked)).alias("_marks")] if marks else []))
 
     slices = local.groupBy("_k", "_s").agg(
         F.min("_start").alias("_first"), F.max("_end").alias("_last"),
@@ -66,9 +68,22 @@ def sessionize(events: DataFrame, entity: str = "customer_id", time: str = "even
             ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
 
     numbered = local.join(slices.select("_k", "_s", "_opens", "_before"), ["_k", "_s"])
-    numbered = numbered.withColumn(
+    return numbered.withColumn(
         "session_no", (F.col("_before") + F.col("_opens") + F.col("_local")).cast("long"))
-    return (numbered.groupBy("_k", "session_no")
+
+
+def sessionize(events: DataFrame, entity: str = "customer_id", time: str = "event_timestamp",
+               gap_seconds: int = 1800, slice_seconds: int = 3600) -> DataFrame:
+    """One row per session: ``entity``, session_no (1 = earliest), session_start,
+    session_end and events.
+
+    A new session starts at an entity's first event or when an event comes
+    strictly more than ``gap_seconds`` after the previous one; equal times and
+    a gap of exactly ``gap_seconds`` stay together.  Rows with a NULL entity or
+    time are skipped; repeated rows each count.
+    """
+    return (session_fragments(events, entity, time, gap_seconds, slice_seconds)
+            .groupBy("_k", "session_no")
             .agg(F.min("_start").alias("_start"), F.max("_end").alias("_end"),
                  F.sum("_n").alias("events"))
             .select(F.col("_k").alias(entity), "session_no",

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numeric import ratio_half_up
-from ledgerline.operators.sessions import session_kpis, sessionize
+from ledgerline.operators.sessions import session_fragments, session_kpis, sessionize
 from ledgerline.operators.shares import share_of_total
 from ledgerline.plans.shop_cleaning import CLEAN_CLICKSTREAM_ROWS_SQL, QUARANTINE_CLICKSTREAM_SQL
 
 SESSION_GAP_SECONDS = 30 * 60
+FUNNEL_STEPS = ("pageview", "addtocart", "checkout", "purchase")
 
 
 def top_pages(clean: DataFrame) -> DataFrame:
@@ -37,6 +38,36 @@ def events_per_customer(clean: DataFrame) -> DataFrame:
             .agg(F.count("event_id").cast("long").alias("event_count")))
 
 
+def conversion_funnel(clean: DataFrame, steps: tuple[str, ...] = FUNNEL_STEPS,
+                      gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """How many sessions reach each step, in order, and percent of the step before.
+
+    A step counts at or after the time of the one before it; other events in
+    between don't matter.  Each hour of a session is first reduced to where it
+    leads from every step, so a long session never gathers its events in one
+    task.  Clean events carry whole seconds, which bounds an hour's moments.
+    """
+    names = F.array(*[F.lit(s) for s in steps])
+    step = F.when(F.col("event_type").isin(*steps), F.array_position(names, F.col("event_type")).cast("int") - 1)
+
+    def advance(entered):
+        return F.aggregate("_marks", entered, lambda at, m: F.when(m["_mark"] == at, at + 1).otherwise(at))
+
+    hours = session_fragments(clean, gap_seconds=gap_seconds, mark=step).select(
+        "_k", "session_no",
+        F.struct("_start", F.transform(F.array(*[F.lit(i) for i in range(len(steps))]), advance).alias("leads_to")).alias("hour"))
+    reached = F.aggregate(F.array_sort(F.collect_list("hour")), F.lit(0),
+                          lambda at, h: F.when(at < len(steps), h["leads_to"][at]).otherwise(at))
+    counts = hours.groupBy("_k", "session_no").agg(reached.alias("reached")).agg(
+        *[F.count_if(F.col("reached") > i).alias(f"s{i}") for i in range(len(steps))])
+    rows = [F.struct(F.lit(i + 1).cast("long").alias("step_no"), F.lit(s).alias("step"), F.col(f"s{i}").alias("sessions"),
+                     (F.col(f"s{i - 1}") if i else F.lit(None).cast("long")).alias("before"))
+            for i, s in enumerate(steps)]
+    return (counts.select(F.inline(F.array(*rows)))
+            .select("step_no", "step", "sessions",
+                    F.when(F.col("before") > 0, 100 * F.col("sessions") / F.col("before")).alias("pct_of_previous")))
+
+
 def customer_sessions(clean: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
                       slice_seconds: int = 3600) -> DataFrame:
     """Sessions of known customers (anonymous events skipped)."""

@@ -41,9 +41,14 @@ SHOP_TABLES = {
 }
 
 
-def with_position(df: DataFrame) -> DataFrame:
-    """Add ``source_file`` and ``source_row`` from the file-source metadata."""
-    return df.select("*", F.col("_metadata.file_path").alias(SOURCE_FILE),
+def with_position(df: DataFrame, folder: str) -> DataFrame:
+    """Add ``source_file``, the file's path below ``folder`` (an absolute path
+    or URI), and ``source_row``, so both stay the same where a folder moves."""
+    def steps(path):
+        return F.split(F.regexp_replace(path, "^[^:/]+:(//[^/]*)?", ""), "/+")
+
+    below = F.slice(steps(F.col("_metadata.file_path")), F.size(steps(F.lit(folder.rstrip("/")))) + 1, 10_000)
+    return df.select("*", F.array_join(below, "/").alias(SOURCE_FILE),
                      F.col("_metadata.row_index").alias(SOURCE_ROW))
 
 
@@ -61,7 +66,7 @@ class Tables:
     def read(self, name: str, positioned: bool = False) -> DataFrame:
         """The table; ``positioned`` adds each row's place in its file."""
         df = self.spark.read.parquet(self.path(name))
-        return with_position(df) if positioned else df
+        return with_position(df, self.path(name)) if positioned else df
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

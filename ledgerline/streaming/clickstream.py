@@ -12,8 +12,8 @@ Session KPIs are kept exactly, also for events up to ``lateness`` late:
 * each batch is cut into session fragments with the skew-safe batch
   ``sessionize``;
 * fragments are merged with the *open* sessions of the same customers (those
-  that a not-too-late event could still extend), stored as a versioned state
-  table (one version per batch id);
+  that a not-too-late event could still extend), stored in a state table of
+  two versions: a batch reads the one before it and replaces the older one;
 * the change in (sessions, one-event sessions, events) per customer is
   appended as a delta; the KPIs are the sums of all deltas;
 * sessions that ended more than ``lateness + gap`` before the newest event
@@ -86,7 +86,7 @@ def read_landing(spark: SparkSession, landing: str, fmt: str = "parquet",
         r = r.option("header", True)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return with_position(r.load(landing))
+    return with_position(r.load(landing), landing)
 
 
 def _overwrite_batch(df: DataFrame, path: str, partition_cols: list[str]) -> None:
@@ -164,6 +164,12 @@ def merge_sessions(sessions: DataFrame, gap_micros: int) -> DataFrame:
                                                F.sum("events").alias("events")).select(*_STATE_COLS)
 
 
+def _days(first, last):
+    """One row per day that the time from ``first`` to ``last`` (micros) touches."""
+    day = F.lit(DAY * MICROS)
+    return F.explode(F.sequence(F.floor(first / day), F.floor(last / day)))
+
+
 def _session_totals(s: DataFrame, prefix: str) -> DataFrame:
     return s.groupBy("customer_id").agg(F.count(F.lit(1)).alias(prefix + "s"),
                                         F.count_if(F.col("events") == 1).alias(prefix + "b"),
@@ -204,7 +210,7 @@ def start_session_kpis(spark: SparkSession, landing: str, layout: StreamLayout,
             known_max = batch_max.select(F.col("m").alias("_max"))
             prev_limit = None
         else:
-            prev = spark.read.parquet(layout.open_sessions).where(F.col("batch_id") == batch_id - 1)
+            prev = spark.read.parquet(layout.open_sessions).where(F.col("version") == (batch_id - 1) % 2)
             prev_sessions = prev.where(F.col("customer_id").isNotNull()).select(*_STATE_COLS)
             marker = prev.where(F.col("customer_id").isNull()).select(F.col("_max").alias("_pm"))
             known_max = marker.crossJoin(batch_max).select(F.greatest("_pm", "m").alias("_max"))
@@ -227,8 +233,10 @@ def start_session_kpis(spark: SparkSession, landing: str, layout: StreamLayout,
                     if tombs is not None:
                         live = live.join(tombs.select(*_STATE_COLS), _STATE_COLS, "left_anti")
                     lf = late.select(F.col("customer_id").alias("_c"), F.col("_start").alias("_fs"),
-                                     F.col("_end").alias("_fe"))
-                    near = (live.join(lf, (live["customer_id"] == lf["_c"])
+                                     F.col("_end").alias("_fe"),
+                                     _days(F.col("_start") - gap, F.col("_end") + gap).alias("_fday"))
+                    live = live.withColumn("_day", _days(F.col("_start"), F.col("_end")))
+                    near = (live.join(lf, (live["customer_id"] == lf["_c"]) & (live["_day"] == lf["_fday"])
                                       & (live["_end"] >= lf["_fs"] - gap) & (live["_start"] <= lf["_fe"] + gap))
                             .select(*_STATE_COLS).distinct())
                     closed_hit = near.persist()
@@ -254,8 +262,8 @@ def start_session_kpis(spark: SparkSession, landing: str, layout: StreamLayout,
         marker_row = known_max.select(F.lit(None).cast("long").alias("customer_id"),
                                       F.lit(None).cast("long").alias("_start"), F.lit(None).cast("long").alias("_end"),
                                       F.lit(None).cast("long").alias("events"), "_max")
-        state = kept.unionByName(marker_row).withColumn("batch_id", F.lit(batch_id))
-        _overwrite_batch(state, layout.open_sessions, ["batch_id"])
+        state = kept.unionByName(marker_row).withColumn("version", F.lit(batch_id % 2))
+        _overwrite_batch(state, layout.open_sessions, ["version"])
         for cached in (events, frags, merged) + ((closed_hit,) if closed_hit is not None else ()):
             cached.unpersist()
 

@@ -2,6 +2,7 @@
 after some files neither loses nor repeats rows, and late events count."""
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ LATE = [("8", "7", "click", "/x", "2024-03-01T10:40:00Z", "mobile"),
 
 
 def _batch_equivalent(spark, landing):
-    return clean_clickstream(with_position(spark.read.parquet(landing)))
+    return clean_clickstream(with_position(spark.read.parquet(landing), landing))
 
 
 def test_stream_matches_batch_across_restarts(spark):
@@ -65,6 +66,31 @@ def test_stream_matches_batch_across_restarts(spark):
     assert kpis["sessions"] == 3 and kpis["customers"] == 2
 
 
+def test_event_keys_stay_the_same_where_the_landing_folder_moves(spark):
+    keys = []
+    root = tempfile.mkdtemp(prefix="stream-")
+    first, second = os.path.join(root, "landing"), os.path.join(root, "deeper", "copy of it")
+    _land(spark, BATCH_1, first)
+    _land(spark, BATCH_1, first)
+    shutil.copytree(first, second)
+    for landing in (first, second):
+        layout = st.StreamLayout(landing + "-out")
+        st.run_to_end(st.start_ingest(spark, landing, layout))
+        keys.append({r.event_key for r in st.ingested_clean(spark, layout).collect()})
+    assert keys[0] == keys[1] and len(keys[0]) == 6
+
+
+def test_open_session_state_keeps_two_versions(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing, layout = os.path.join(root, "landing"), st.StreamLayout(os.path.join(root, "out"))
+    for rows in (BATCH_1, BATCH_2, LATE, BATCH_2):
+        _land(spark, rows, landing)
+        st.run_to_end(st.start_session_kpis(spark, landing, layout))
+    assert sorted(d for d in os.listdir(layout.open_sessions) if "=" in d) == ["version=0", "version=1"]
+    expected = clickstream_session_kpis(_batch_equivalent(spark, landing)).first().asDict()
+    assert st.streamed_session_kpis(spark, layout).first().asDict() == expected
+
+
 def test_stream_over_table_files_equals_batch(spark, small_dir):
     root = tempfile.mkdtemp(prefix="stream-")
     landing, layout = os.path.join(root, "landing"), st.StreamLayout(os.path.join(root, "out"))
