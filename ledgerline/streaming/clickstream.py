@@ -89,13 +89,14 @@ def read_landing(spark: SparkSession, landing: str, fmt: str = "parquet",
     return with_position(r.load(landing), landing)
 
 
-def _overwrite_batch(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+def overwrite_batch(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Replaces just the partitions that ``df`` has rows for."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 
-def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool,
-           interval: str = "1 minute") -> StreamingQuery:
+def start_batches(stream: DataFrame, fn, checkpoint: str, available_now: bool,
+                  interval: str = "1 minute") -> StreamingQuery:
     w = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
     return w.start()
@@ -110,10 +111,10 @@ def start_ingest(spark: SparkSession, landing: str, layout: StreamLayout, fmt: s
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         c = classify_clickstream(batch)
         c = c.withColumn("outcome", F.when(F.col("reject_reason").isNull(), "clean").otherwise("rejected"))
-        _overwrite_batch(c.withColumn("batch_id", F.lit(batch_id)), layout.classified, ["outcome", "batch_id"])
+        overwrite_batch(c.withColumn("batch_id", F.lit(batch_id)), layout.classified, ["outcome", "batch_id"])
 
-    return _start(read_landing(spark, landing, fmt, max_files_per_trigger), write_batch,
-                  layout.checkpoint("ingest"), available_now)
+    return start_batches(read_landing(spark, landing, fmt, max_files_per_trigger), write_batch,
+                         layout.checkpoint("ingest"), available_now)
 
 
 def ingested_clean(spark: SparkSession, layout: StreamLayout) -> DataFrame:
@@ -135,10 +136,10 @@ def start_page_views(spark: SparkSession, landing: str, layout: StreamLayout, fm
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         counts = (clean_clickstream(batch).groupBy("page_url")
                   .agg(F.count(F.lit(1)).cast("long").alias("views")).withColumn("batch_id", F.lit(batch_id)))
-        _overwrite_batch(counts, layout.page_view_counts, ["batch_id"])
+        overwrite_batch(counts, layout.page_view_counts, ["batch_id"])
 
-    return _start(read_landing(spark, landing, fmt, max_files_per_trigger), write_batch,
-                  layout.checkpoint("page_views"), available_now)
+    return start_batches(read_landing(spark, landing, fmt, max_files_per_trigger), write_batch,
+                         layout.checkpoint("page_views"), available_now)
 
 
 def page_views(spark: SparkSession, layout: StreamLayout) -> DataFrame:
@@ -248,27 +249,27 @@ def start_session_kpis(spark: SparkSession, landing: str, layout: StreamLayout,
                          (F.coalesce("ab", F.lit(0)) - F.coalesce("bb", F.lit(0))).alias("d_bounced"),
                          (F.coalesce("ae", F.lit(0)) - F.coalesce("be", F.lit(0))).alias("d_events"))
                  .withColumn("batch_id", F.lit(batch_id)))
-        _overwrite_batch(delta, layout.session_deltas, ["batch_id"])
+        overwrite_batch(delta, layout.session_deltas, ["batch_id"])
         if closed_hit is not None:
-            _overwrite_batch(closed_hit.withColumn("batch_id", F.lit(batch_id)), layout.closed_tombstones,
+            overwrite_batch(closed_hit.withColumn("batch_id", F.lit(batch_id)), layout.closed_tombstones,
                              ["batch_id"])
 
         current = prev_sessions.join(touched, "customer_id", "left_anti").unionByName(merged)
         current = current.crossJoin(F.broadcast(known_max))
         recent = F.col("_max").isNull() | (F.col("_end") >= F.col("_max") - F.lit(horizon))
-        _overwrite_batch(current.where(~recent).select(*_STATE_COLS).withColumn("batch_id", F.lit(batch_id)),
+        overwrite_batch(current.where(~recent).select(*_STATE_COLS).withColumn("batch_id", F.lit(batch_id)),
                          layout.closed_sessions, ["batch_id"])
         kept = current.where(recent).select(*_STATE_COLS, F.lit(None).cast("long").alias("_max"))
         marker_row = known_max.select(F.lit(None).cast("long").alias("customer_id"),
                                       F.lit(None).cast("long").alias("_start"), F.lit(None).cast("long").alias("_end"),
                                       F.lit(None).cast("long").alias("events"), "_max")
         state = kept.unionByName(marker_row).withColumn("version", F.lit(batch_id % 2))
-        _overwrite_batch(state, layout.open_sessions, ["version"])
+        overwrite_batch(state, layout.open_sessions, ["version"])
         for cached in (events, frags, merged) + ((closed_hit,) if closed_hit is not None else ()):
             cached.unpersist()
 
-    return _start(read_landing(spark, landing, fmt, max_files_per_trigger), write_batch,
-                  layout.checkpoint("session_kpis"), available_now)
+    return start_batches(read_landing(spark, landing, fmt, max_files_per_trigger), write_batch,
+                         layout.checkpoint("session_kpis"), available_now)
 
 
 def streamed_session_kpis(spark: SparkSession, layout: StreamLayout) -> DataFrame:
