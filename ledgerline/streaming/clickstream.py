@@ -39,6 +39,7 @@ from ledgerline.plans.shop_cleaning import (
     CLEAN_CLICKSTREAM_COLUMNS, REJECTED_CLICKSTREAM_COLUMNS, classify_clickstream, clean_clickstream,
 )
 from ledgerline.sources.tables import CLICKSTREAM_SCHEMA, with_position
+from ledgerline.streaming.batches import add_changes, overwrite_batch, read_totals
 
 MICROS = 1_000_000
 DAY = 86400
@@ -89,12 +90,6 @@ def read_landing(spark: SparkSession, landing: str, fmt: str = "parquet",
     return with_position(r.load(landing), landing)
 
 
-def overwrite_batch(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Replaces just the partitions that ``df`` has rows for."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
-
-
 def start_batches(stream: DataFrame, fn, checkpoint: str, available_now: bool,
                   interval: str = "1 minute") -> StreamingQuery:
     w = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
@@ -135,16 +130,15 @@ def start_page_views(spark: SparkSession, landing: str, layout: StreamLayout, fm
     state); the current totals are their sum."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         counts = (clean_clickstream(batch).groupBy("page_url")
-                  .agg(F.count(F.lit(1)).cast("long").alias("views")).withColumn("batch_id", F.lit(batch_id)))
-        overwrite_batch(counts, layout.page_view_counts, ["batch_id"])
+                  .agg(F.count(F.lit(1)).alias("views")))
+        add_changes(counts, layout.page_view_counts, "page_url", batch_id)
 
     return start_batches(read_landing(spark, landing, fmt, max_files_per_trigger), write_batch,
                          layout.checkpoint("page_views"), available_now)
 
 
 def page_views(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    return (spark.read.parquet(layout.page_view_counts).groupBy("page_url")
-            .agg(F.sum("views").cast("long").alias("views")))
+    return read_totals(spark, layout.page_view_counts, "page_url")
 
 
 # -- session KPIs -----------------------------------------------------------
@@ -247,9 +241,8 @@ def start_session_kpis(spark: SparkSession, landing: str, layout: StreamLayout,
                  .select("customer_id",
                          (F.coalesce("as", F.lit(0)) - F.coalesce("bs", F.lit(0))).alias("d_sessions"),
                          (F.coalesce("ab", F.lit(0)) - F.coalesce("bb", F.lit(0))).alias("d_bounced"),
-                         (F.coalesce("ae", F.lit(0)) - F.coalesce("be", F.lit(0))).alias("d_events"))
-                 .withColumn("batch_id", F.lit(batch_id)))
-        overwrite_batch(delta, layout.session_deltas, ["batch_id"])
+                         (F.coalesce("ae", F.lit(0)) - F.coalesce("be", F.lit(0))).alias("d_events")))
+        add_changes(delta, layout.session_deltas, "customer_id", batch_id)
         if closed_hit is not None:
             overwrite_batch(closed_hit.withColumn("batch_id", F.lit(batch_id)), layout.closed_tombstones,
                              ["batch_id"])
@@ -274,8 +267,8 @@ def start_session_kpis(spark: SparkSession, landing: str, layout: StreamLayout,
 
 def streamed_session_kpis(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     """Current KPIs: the sums of all per-batch deltas."""
-    per = (spark.read.parquet(layout.session_deltas).groupBy("customer_id")
-           .agg(F.sum("d_sessions").alias("s"), F.sum("d_bounced").alias("b"), F.sum("d_events").alias("e")))
+    per = read_totals(spark, layout.session_deltas, "customer_id").select(
+        F.col("d_sessions").alias("s"), F.col("d_bounced").alias("b"), F.col("d_events").alias("e"))
     one = per.agg(F.coalesce(F.sum("s"), F.lit(0)).cast("long").alias("sessions"),
                   F.count_if(F.col("s") > 0).cast("long").alias("customers"),
                   F.coalesce(F.sum("b"), F.lit(0)).cast("long").alias("bounced"),

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.streaming.clickstream import overwrite_batch, start_batches
+from ledgerline.streaming.batches import overwrite_batch
+from ledgerline.streaming.clickstream import start_batches
 
 DELIVERY_SCHEMA = ("event_id long, customer_id long, event_type string, event_time timestamp, delivery_date date")
 LATE_DAYS = (1, 3, 7)

@@ -12,6 +12,7 @@ from ledgerline.plans.clickstream import clickstream_session_kpis, top_pages
 from ledgerline.plans.shop_cleaning import clean_clickstream
 from ledgerline.sources.tables import with_position
 from ledgerline.streaming import clickstream as st
+from ledgerline.streaming.batches import add_changes, read_totals
 
 
 def _land(spark, rows, landing):
@@ -91,6 +92,19 @@ def test_open_session_state_keeps_two_versions(spark):
     assert st.streamed_session_kpis(spark, layout).first().asDict() == expected
 
 
+def test_totals_stay_right_while_old_changes_are_replaced(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="stream-"), "totals")
+    changes = [[("a", 1), ("b", 2)], [("a", 10)], [], [("c", 5), (None, 1)], [("a", -3)], [("b", 4)], [("a", 100)]]
+    want = {}
+    for batch_id, rows in enumerate(changes):
+        for _ in range(2):  # each batch is repeated once, as after a failure
+            add_changes(spark.createDataFrame(rows, "page string, views long"), path, "page", batch_id, every=2)
+        for page, views in rows:
+            want[page] = want.get(page, 0) + views
+        assert {r.page: r.views for r in read_totals(spark, path, "page").collect()} == want
+    assert len([d for d in os.listdir(f"{path}/changes") if "=" in d]) <= 4
+
+
 def test_stream_over_table_files_equals_batch(spark, small_dir):
     root = tempfile.mkdtemp(prefix="stream-")
     landing, layout = os.path.join(root, "landing"), st.StreamLayout(os.path.join(root, "out"))
