@@ -5,13 +5,16 @@ repeated words and broken encodings need more tokens per character, fall back
 to single bytes or use few different tokens.  How many is normal differs by
 language and length, so the bands are fitted: each language's documents of
 similar length give the middle half of a measure, and a text that lies several
-times that spread on the wrong side of the median is rejected.
+times that spread on the wrong side of the median is rejected.  Where too few
+documents are alike, the band comes from a wider circle, so every text is judged.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import unicodedata
+from collections import Counter, defaultdict
 from functools import lru_cache
 
 import numpy as np
@@ -19,7 +22,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.texts import measure_texts, words
+from ledgerline.llm.texts import driver_table, measure_texts, words
 from ledgerline.session import checkpoint_dir
 
 # Measures with the side on which a text fails: -1 below the band, 1 above it, 0 on either side.
@@ -67,8 +70,25 @@ def fertility(text: str, model: str) -> tuple[int, float, float, float]:
     return len(ids), len(text) / len(ids), float(is_byte[ids].mean()), float(-(share * np.log2(share)).sum())
 
 
+@lru_cache(maxsize=None)
+def letter_script(letter: str) -> str:
+    """The script of a letter: the first word of its Unicode name."""
+    return unicodedata.name(letter, "").split(" ")[0]
+
+
+def main_script(text: str) -> str:
+    """The script of most letters of a text; empty without letters."""
+    if text.isascii():
+        return "LATIN" if any(map(str.isalpha, text)) else ""
+    counts: Counter[str] = Counter()
+    for c, n in Counter(text).items():
+        if c.isalpha():
+            counts[letter_script(c)] += n
+    return max(counts, key=lambda script: (counts[script], script), default="")
+
+
 def measure_documents(docs: DataFrame, model: str, language: str) -> DataFrame:
-    """Counts and fertility of every text, with its language and length class (the power of two of its tokens)."""
+    """Counts and fertility of every text, with its language, script and length class (the power of two of its tokens)."""
     def measure(text: str | None) -> tuple:
         text = text or ""
         found = words(text)
@@ -76,23 +96,75 @@ def measure_documents(docs: DataFrame, model: str, language: str) -> DataFrame:
         ids = np.array([numbers.setdefault(w, len(numbers)) for w in found], dtype=np.int64)
         tokens, *measured = fertility(text, model)
         return (len(found), len(b"".join(found).decode()), len(SYMBOLS.findall(text)), repeated_lines(text),
-                repeated_words(ids), tokens, *measured, tokens.bit_length())
+                repeated_words(ids), tokens, *measured, tokens.bit_length(), main_script(text))
 
     return measure_texts(docs, measure, "n_words long, word_chars long, n_symbols long, n_dup_lines long, "
                          "n_repeat_words long, n_tokens long, chars_per_token double, byte_share double, "
-                         "token_entropy double, length_class int", keep=("doc_id", language))
+                         "token_entropy double, length_class int, script string", keep=("doc_id", language))
 
 
-def fit_bands(measured: DataFrame, language: str, widths: dict[str, float], least_rows: int) -> DataFrame:
-    """The accepted range of each measure for each language and length class, from all rows of ``measured``.
+def class_span(rows: dict[int, int], around: int, least_rows: int) -> tuple[int, int]:
+    """The narrowest span of length classes around one that holds ``least_rows`` documents; all classes if none does."""
+    farthest = max(abs(c - around) for c in rows)
+    reach = next((r for r in range(farthest) if sum(n for c, n in rows.items() if abs(c - around) <= r) >= least_rows), farthest)
+    return around - reach, around + reach
 
-    Classes with fewer than ``least_rows`` documents get no band: they say too little about what is normal.
+
+def choose_pools(rows: dict[tuple[str, str, int], int], least_rows: int) -> tuple[dict[tuple[str, str, int], list[str]], dict[str, dict[int, int]]]:
+    """The pools of documents each (language, script, length class) is compared with, and every pool's rows by length class.
+
+    A language with ``least_rows`` documents is a pool of its own.  Others are
+    compared with all such languages of their script, as any of them may be the
+    most alike, or else with all documents of their script.  Texts without
+    letters count to every script.
+    """
+    pools: dict[str, dict[int, int]] = defaultdict(Counter)
+    scripts: dict[str, Counter[str]] = defaultdict(Counter)
+    for (language, script, length_class), n in rows.items():
+        if n:
+            for pool in (language, f"script:{script}", "all"):
+                pools[pool][length_class] += n
+            scripts[language][script] += n
+    known = {x: max(found, key=lambda s: (found[s], s)) for x, found in scripts.items() if found.total() >= least_rows}
+
+    def compared(language: str, script: str) -> list[str]:
+        if language in known:
+            return [language]
+        alike = sorted(x for x, main in known.items() if script in ("", main))
+        return alike or [f"script:{script}" if script and f"script:{script}" in pools else "all"]
+
+    return {group: compared(*group[:2]) for group in rows} if pools else {}, pools
+
+
+def fit_bands(measured: DataFrame, widths: dict[str, float], least_rows: int) -> DataFrame:
+    """The accepted range of each measure for every language, script and length class, from all rows that pass the base rules.
+
+    Length classes with fewer than ``least_rows`` documents take in their
+    neighbours.  Half a text has at most one bit of entropy less than the whole,
+    so longer neighbours count with one bit less for each class between.
     """
-    quartiles = [F.percentile_approx(m, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 10_000).alias(m) for m in MEASURES]
-    found = measured.groupBy(language, "length_class").agg(F.count("*").alias("rows"), *quartiles).where(F.col("rows") >= least_rows)
-    spread = {m: widths[m] * (F.col(m)[2] - F.col(m)[0]) for m in MEASURES}
-    bands = [F.struct((F.col(m)[1] - spread[m]).alias("low"), (F.col(m)[1] + spread[m]).alias("high")).alias(m) for m in MEASURES]
-    return found.select(F.col(language).alias("band_language"), F.col("length_class").alias("band_class"), F.struct(*bands).alias("band"))
+    group = ["language_pool", "script", "length_class"]
+    rows = {tuple(r[c] for c in group): r.n for r in measured.groupBy(*group).agg(F.count_if(~F.col("base_failed")).alias("n")).collect()}
+    compared, pools = choose_pools(rows, least_rows)
+    wanted = sorted({(pool, g[2]) for g, found in compared.items() for pool in found})
+    spans = driver_table(measured.sparkSession, [(pool, c, *class_span(pools[pool], c, least_rows)) for pool, c in wanted],
+                         "pool string, wanted_class int, first_class int, last_class int")
+    names = {"script:": F.concat(F.lit("script:"), "script"), "all": F.lit("all"), "language": F.col("language_pool")}
+    used = [column for start, column in names.items() if any(pool.startswith(start) for pool, _ in wanted)]
+    members = measured.where(~F.col("base_failed")).select("length_class", *MEASURES, F.explode(F.array(*used or names.values())).alias("pool"))
+    shorter = F.greatest(F.col("length_class") - F.col("wanted_class"), F.lit(0))
+    quartiles = [F.percentile_approx(F.col(m) - shorter if m == "token_entropy" else F.col(m), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 10_000).alias(m)
+                 for m in MEASURES]
+    found = (members.join(spans, "pool").where(F.col("length_class").between(F.col("first_class"), F.col("last_class")))
+             .groupBy("pool", "wanted_class").agg(*quartiles).collect())
+    ranges = {(r.pool, r.wanted_class): [(r[m][1] - widths[m] * (r[m][2] - r[m][0]), r[m][1] + widths[m] * (r[m][2] - r[m][0])) for m in MEASURES]
+              for r in found}
+    bands = []
+    for g, found_pools in compared.items():
+        alike = zip(*[ranges[pool, g[2]] for pool in found_pools], strict=True)
+        bands.append((*g, *[end for m in alike for end in (min(low for low, _ in m), max(high for _, high in m))]))
+    return driver_table(measured.sparkSession, bands, "language_pool string, script string, length_class int, "
+                        + ", ".join(f"{m}_low double, {m}_high double" for m in MEASURES))
 
 
 WIDTHS = {"chars_per_token": 4.0, "byte_share": 8.0, "token_entropy": 3.0}
@@ -108,17 +180,19 @@ def token_quality(docs: DataFrame, model: str | None = None, language: str = "la
     with more than ``max_repeated_percent`` of them in repeated five-word runs;
     null and empty texts fail so, and failed texts do not shape the bands.
     ``failed_band`` names the first measure outside its band, if any.  Rows
-    without a language form a language of their own.
+    without a language form a language of their own.  Bands are fitted on
+    ``least_rows`` documents or more wherever the table has as many alike.
     """
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     checkpoint_dir(docs.sparkSession)
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
-    measured = measure_documents(docs, model, language).withColumn("base_failed", failed).checkpoint()
-    bands = fit_bands(measured.where(~F.col("base_failed")), language, widths, least_rows)
-    outside = [F.when(((F.col(m) < F.col(f"band.{m}.low")) if side < 1 else F.lit(False))
-                      | ((F.col(m) > F.col(f"band.{m}.high")) if side > -1 else F.lit(False)), F.lit(m))
+    pool = F.concat_ws(":", F.lit("language"), F.col(language).cast("string"))
+    measured = measure_documents(docs, model, language).withColumns({"base_failed": failed, "language_pool": pool}).checkpoint()
+    bands = fit_bands(measured, widths, least_rows)
+    outside = [F.when(((F.col(m) < F.col(f"{m}_low")) if side < 1 else F.lit(False))
+                      | ((F.col(m) > F.col(f"{m}_high")) if side > -1 else F.lit(False)), F.lit(m))
                for m, side in MEASURES.items()]
-    same_class = F.col(language).eqNullSafe(F.col("band_language")) & (F.col("length_class") == F.col("band_class"))
-    return (measured.join(bands, same_class, "left").withColumn("failed_band", F.coalesce(*outside))
+    group = ["language_pool", "script", "length_class"]
+    return (measured.join(bands, group, "left").withColumn("failed_band", F.coalesce(*outside))
             .withColumn("kept", ~F.col("base_failed") & F.col("failed_band").isNull())
-            .drop(language, "band_language", "band_class", "band", "length_class"))
+            .drop(language, *group, *[f"{m}_{end}" for m in MEASURES for end in ("low", "high")]))
