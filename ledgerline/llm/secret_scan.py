@@ -22,9 +22,9 @@ from ledgerline.llm.texts import measure_texts
 ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# Wider contexts, whose values count only if they are hard to guess.
-CONTEXT = re.compile(r"""(?ai:\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|api[_ -]?key)\b)["']?"""
-                     r"""(?:\s*[:=]\s*|\s+(?i:is|was)\s+|\s*->\s*)["'`]?([^\s"'`,;<>]{6,})""")
+# Wider contexts, whose values count only if they are hard to guess; the keyword may stand anywhere in a name.
+CONTEXT = re.compile(r"""(?<![A-Za-z0-9_-])((?>[A-Za-z0-9_-]*?((?ai:pass(?:word|wd|phrase|code)?|pwd|secret|token|credential|api[_ -]?key)))"""
+                     r"""[A-Za-z0-9_-]*+)(?=["']?(?:\s*[:=]\s*|\s+(?i:is|was)\s+|\s*->\s*)["'`]?([^\s"'`,;<>]{6,}))""")
 KINDS = ("assign", "access", "hex", "guess")
 
 KEYBOARD = ("1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
@@ -89,14 +89,16 @@ def find_secrets(text: str, ranks: dict[str, float], least_guesses: float) -> tu
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known, costs = list(spans), []
+    costs = []
     for m in CONTEXT.finditer(text):
-        value = m[1].rstrip(".!?):")
+        name, keyword, value = m[1].lower(), m[2].lower(), m[3].rstrip(".!?):")
+        if name in ranks and name not in (keyword, keyword + "s"):
+            continue  # a common word like "compass" or "secretary"
         costs.append(guess_cost(value, ranks))
-        end = m.start(1) + len(value)
+        start, end = m.start(3), m.start(3) + len(value)
         mixed = not value.isalpha() and any(map(str.isalnum, value))
-        if costs[-1] >= least_guesses and mixed and not any(a < end and m.start(1) < b for a, _, b in known):
-            spans.append((m.start(1), 3, end))
+        if costs[-1] >= least_guesses and mixed and not any(a < end and start < b for a, b in ((s[0], s[2]) for s in spans)):
+            spans.append((start, 3, end))
     return sorted(spans), costs
 
 
