@@ -24,7 +24,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 # Wider contexts, whose values count only if they are hard to guess; the keyword may stand anywhere in a name.
 CONTEXT = re.compile(r"""(?<![A-Za-z0-9_-])((?>[A-Za-z0-9_-]*?((?ai:pass(?:word|wd|phrase|code)?|pwd|secret|token|credential|api[_ -]?key)))"""
-                     r"""[A-Za-z0-9_-]*+)(?=["']?(?:\s*[:=]\s*|\s+(?i:is|was)\s+|\s*->\s*)["'`]?([^\s"'`,;<>]{6,}))""")
+                     r"""[A-Za-z0-9_-]*+)(?=["']?(?:\s*[:=]\s*|(\s+(?i:is|was)\s+)|\s*->\s*)["'`]?([^\s"'`,;<>]{6,}))""")
+# By how much (log10) a word in a sentence must be harder to guess: rare names and words also look random.
+RARE_WORD = 5.0
 KINDS = ("assign", "access", "hex", "guess")
 
 KEYBOARD = ("1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
@@ -91,13 +93,14 @@ def find_secrets(text: str, ranks: dict[str, float], least_guesses: float) -> tu
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     costs = []
     for m in CONTEXT.finditer(text):
-        name, keyword, value = m[1].lower(), m[2].lower(), m[3].rstrip(".!?):")
+        name, keyword, value = m[1].lower(), m[2].lower(), m[4].rstrip(".!?):")
         if name in ranks and name not in (keyword, keyword + "s"):
             continue  # a common word like "compass" or "secretary"
         costs.append(guess_cost(value, ranks))
-        start, end = m.start(3), m.start(3) + len(value)
-        mixed = not value.isalpha() and any(map(str.isalnum, value))
-        if costs[-1] >= least_guesses and mixed and not any(a < end and start < b for a, b in ((s[0], s[2]) for s in spans)):
+        start, end = m.start(4), m.start(4) + len(value)
+        word = m[3] and value.isalpha() and value in (value.lower(), value.upper(), value.capitalize())
+        hard = costs[-1] >= least_guesses + (RARE_WORD if word else 0) and any(map(str.isalnum, value))
+        if hard and not any(a < end and start < b for a, b in ((s[0], s[2]) for s in spans)):
             spans.append((start, 3, end))
     return sorted(spans), costs
 
@@ -110,8 +113,9 @@ def scan_secrets(docs: DataFrame, vocabulary: str | None = None, least_guesses:
     """The secrets of every document: counts by pattern, and all spans as kind:start:end in code points.
 
     Values in a credential's place that no pattern covers are added as kind
-    "guess" if they need at least 10 ^ ``least_guesses`` tries and are not
-    letters only.  ``hardest_value`` is the highest such exponent of a text's
+    "guess" if they need at least 10 ^ ``least_guesses`` tries, or 10 ^
+    ``RARE_WORD`` times as many if they may be a word of the sentence ("the
+    password is ...", in letters of one case).  ``hardest_value`` is the highest such exponent of a text's
     credential values, null without any.  Null texts are empty.
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
