@@ -200,10 +200,13 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     needed = groups.select("node").distinct().join(nodes, "node").select("node", "digest", F.col("least_id").alias("doc_id"))
     texts = docs.select("doc_id", "text").join(needed.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_semi")
-    sets = (measure_texts(texts, lambda text: (xxhash.xxh3_128_digest((s := shingle_hashes(text)).tobytes()), s.view(np.int64)),
-                          "digest binary, shingles array<long>")
-            .join(needed.select("digest", "node", "doc_id"), ["digest", "doc_id"])
-            .dropDuplicates(["node"]).select("node", "shingles").checkpoint())
+    full_sets = lambda rows: measure_texts(rows, lambda text: (xxhash.xxh3_128_digest((s := shingle_hashes(text)).tobytes()), s.view(np.int64)),
+                                           "digest binary, shingles array<long>")
+    by_id = full_sets(texts).join(needed.select("digest", "node", "doc_id"), ["digest", "doc_id"])
+    # Texts that no row with an id has are found by their digest alone, one row of each.
+    without_id = (full_sets(docs.where("doc_id IS NULL")).dropDuplicates(["digest"])
+                  .join(needed.where("doc_id IS NULL").select("digest", "node"), "digest"))
+    sets = by_id.select("node", "shingles").union(without_id.select("node", "shingles")).dropDuplicates(["node"]).checkpoint()
 
     pairs = (first_candidates(groups).join(with_side(nodes, "a", "bands", "size"), "a")
              .join(with_side(nodes, "b", "bands", "size"), "b"))
