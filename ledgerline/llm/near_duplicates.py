@@ -159,7 +159,7 @@ def stray_links(groups: DataFrame, nodes: DataFrame, sets: DataFrame, roots: Dat
     """
     placed = (groups.where(F.col("members") > SMALL_GROUP).join(roots, "node", "left")
               .select("band", "node", F.coalesce("root", "node").alias("root")))
-    mixed = (placed.groupBy("band").agg(F.mode("root").alias("main"), F.min("root").alias("low"), F.max("root").alias("high"))
+    mixed = (placed.groupBy("band").agg(F.mode("root", deterministic=True).alias("main"), F.min("root").alias("low"), F.max("root").alias("high"))
              .where("low < high").select("band", "main"))
     rows = placed.join(mixed, "band").select("main", "node", "root").distinct().join(nodes.select("node", "size", "bands"), "node")
     stray = F.col("root") != F.col("main")
