@@ -14,8 +14,10 @@ from ledgerline.llm import (
     language_profiles,
     license_notices,
     near_duplicates,
+    periodic_runs,
     preference_quality,
     range_shards,
+    repeated_passages,
     secret_scan,
     sequence_packing,
     source_mix,
@@ -92,3 +94,18 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts, repetition, tokeniser fertility and the verdict for every document."""
     return token_quality.token_quality(read_documents(spark, tables_dir))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that also start earlier."""
+    return repeated_passages.remove_repeats(read_documents(spark, tables_dir))
+
+
+def document_runs(docs: DataFrame) -> DataFrame:
+    """n_runs, the longest run (the first of several), and digests of all runs and of the collapsed text, for each of ``docs``."""
+    order = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"], r.alias("run"))))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]), F.lit("\n"))), "")
+    return (periodic_runs.periodic_runs(docs).withColumn("longest", order["run"])
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+                    F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+                    F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
