@@ -16,7 +16,7 @@ from ledgerline.plans import shop_cleaning as sc
 from ledgerline.plans import shop_revenue as rev
 from ledgerline.plans.shop_run import ShopLayout, shop_daily_run as run_shop_day, staging_load as stage
 from ledgerline.plans.shop_run import clean_layer_summary as clean_summary
-from ledgerline.plans.shop_run import write_clean_tables
+from ledgerline.plans.shop_run import read_classified_clickstream, write_clean_tables
 from ledgerline.session import workspace
 from ledgerline.sources.files import read_json_records
 from ledgerline.sources.tables import Tables
@@ -168,7 +168,7 @@ def transform_audit(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_
     raw = _raw(spark, tables_dir)
     layout = ShopLayout(workspace(spark, "shop"))
     write_clean_tables(raw, layout)
-    issues = audit.transform_audit(spark.read.parquet(layout.clickstream_classified), raw["customers"])
+    issues = audit.transform_audit(read_classified_clickstream(spark, layout), raw["customers"])
     audit.write_issue_log(issues, layout.issue_log, run_id, audit.TRANSFORM)
     return audit.read_issue_log(spark, layout.issue_log, run_id).where(F.col("stage") == audit.TRANSFORM) \
         .select(*audit.ISSUE_COLUMNS)
@@ -181,7 +181,7 @@ def _log_run(spark, tables_dir, run_id, run_date, detected_at=None) -> ShopLayou
     audit.write_issue_log(audit.validate_incoming(raw, run_date or _today()), layout.issue_log, run_id,
                           audit.VALIDATE, detected_at)
     write_clean_tables(raw, layout)
-    audit.write_issue_log(audit.transform_audit(spark.read.parquet(layout.clickstream_classified),
+    audit.write_issue_log(audit.transform_audit(read_classified_clickstream(spark, layout),
                                                 raw["customers"]), layout.issue_log, run_id, audit.TRANSFORM,
                           detected_at)
     return layout

@@ -101,28 +101,33 @@ def check_timestamp_formats(clickstream: DataFrame) -> DataFrame:
     return _input_checks(clickstream, "clickstream", kinds=("slash_timestamps",))
 
 
+def validate_input(df: DataFrame, target: str, run_date) -> DataFrame:
+    """Issue rows for one raw input: missing columns, repeated first-column values, and the order and timestamp checks."""
+    return check_required_columns({target: df}).unionByName(_input_checks(df, target, run_date))
+
+
 def validate_incoming(raw: dict[str, DataFrame], run_date) -> DataFrame:
-    """Issue rows for the four raw inputs (customers, products, orders,
-    clickstream): missing columns, repeated first-column values, and the
-    order and timestamp checks; one aggregate pass per input."""
+    """Issue rows for the four raw inputs, from one aggregate pass per input."""
     spark = next(iter(raw.values())).sparkSession
-    return union_issues(spark, [check_required_columns(raw)] +
-                        [_input_checks(raw[t], t, run_date) for t in TARGETS])
+    return union_issues(spark, [validate_input(raw[t], t, run_date) for t in TARGETS])
 
 
 def transform_audit(classified: DataFrame, raw_customers: DataFrame) -> DataFrame:
-    """What the cleaning step changed: quarantine counts per reason, filled
-    devices and anonymous events among clean rows, and changed cities.
-    ``classified`` is the clickstream with its ``reject_reason`` (see
-    ``classify_clickstream``), counted in one pass."""
-    spark = classified.sparkSession
+    """What the cleaning step changed: events (see ``audit_clickstream``) and customers' cities."""
+    return audit_clickstream(classified).unionByName(audit_customers(raw_customers))
+
+
+def audit_clickstream(classified: DataFrame) -> DataFrame:
+    """Quarantine counts per reason, filled devices and anonymous events among
+    clean rows.  ``classified`` is the clickstream with its ``reject_reason``
+    (see ``classify_clickstream``), counted in one pass."""
     c = classified
     clean = F.col("reject_reason").isNull()
     one = c.agg(F.count_if(F.col("reject_reason") == REASON_BAD_TIME).alias("bad_time"),
                 F.count_if(F.col("reject_reason") == REASON_NO_PAGE).alias("no_page"),
                 F.count_if(clean & (F.col("device_type") == "unknown")).alias("unknown_device"),
                 F.count_if(clean & F.col("customer_id").isNull()).alias("anonymous"))
-    click = issues_from_row(one, TRANSFORM, "clickstream", [
+    return issues_from_row(one, TRANSFORM, "clickstream", [
         issue("WARNING", REASON_BAD_TIME, F.format_string("%d rows quarantined: " + REASON_BAD_TIME,
                                                           F.col("bad_time")), F.col("bad_time")),
         issue("WARNING", REASON_NO_PAGE, F.format_string("%d rows quarantined: " + REASON_NO_PAGE,
@@ -132,13 +137,16 @@ def transform_audit(classified: DataFrame, raw_customers: DataFrame) -> DataFram
         issue("INFO", "anonymous", F.format_string("%d clean rows have no customer", F.col("anonymous")),
               F.col("anonymous")),
     ])
+
+
+def audit_customers(raw_customers: DataFrame) -> DataFrame:
+    """How many customers' cities the cleaning changed; reported even if none."""
     distinct_customers = raw_customers.distinct()
     changed = distinct_customers.agg(
         F.count_if(F.col("city").isNotNull() & (capitalize_first("city") != F.col("city"))).alias("changed"))
-    cust = issues_from_row(changed, TRANSFORM, "customers", [
+    return issues_from_row(changed, TRANSFORM, "customers", [
         issue("INFO", "city_changed", F.format_string("%d customer cities standardised", F.col("changed")),
               F.col("changed"), F.lit(True))])
-    return union_issues(spark, [click, cust])
 
 
 def write_issue_log(issues: DataFrame, log_path: str, run_id: str, stage: str,

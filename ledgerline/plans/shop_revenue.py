@@ -58,15 +58,16 @@ def monthly_revenue(orders: DataFrame) -> DataFrame:
 
 def mom_growth(orders: DataFrame) -> DataFrame:
     """Monthly revenue against the previous month present (gaps not filled).
-    The window runs over one row per month."""
-    m = monthly_revenue(orders)
-    w = Window.orderBy("month")
-    prev = F.lag("revenue").over(w)
-    m = m.withColumn("prev_month_revenue", prev)
-    m = m.withColumn("abs_change", F.col("revenue") - F.col("prev_month_revenue"))
-    pct = F.round(F.try_divide(F.col("abs_change") * 100, F.col("prev_month_revenue")), 2)
-    return m.select("month", "revenue", "prev_month_revenue", "abs_change",
-                    F.when(F.col("prev_month_revenue") != 0, pct).alias("pct_growth"))
+
+    Change and growth are worked out on decimals, so that 200.00 to 200.01 is
+    a growth of 0.01 per cent and not a little less.  The window runs over one
+    row per month.
+    """
+    exact = F.col("revenue").cast("decimal(20,6)")  # leaves a quotient 13 digits after the point
+    months = monthly_revenue(orders).select("month", "revenue", exact.alias("now"), F.lag(exact).over(Window.orderBy("month")).alias("before"))
+    growth = F.round(F.try_divide((F.col("now") - F.col("before")) * 100, F.col("before")), 2)
+    return months.select("month", "revenue", F.col("before").cast("double").alias("prev_month_revenue"),
+                         (F.col("now") - F.col("before")).cast("double").alias("abs_change"), growth.cast("double").alias("pct_growth"))
 
 
 def monthly_running_total(orders: DataFrame) -> DataFrame:
@@ -174,17 +175,6 @@ GROUP BY p.customer_id, n.customer_name
 ORDER BY revenue DESC NULLS LAST, customer_id LIMIT 10
 """)
 
-MOM_GROWTH_SQL = _with_clean_orders("""
-, m AS (SELECT strftime(order_date, '%Y-%m') AS month, sum(revenue) AS revenue
-        FROM paid WHERE order_date IS NOT NULL GROUP BY 1)
-SELECT month, revenue, lag(revenue) OVER (ORDER BY month) AS prev_month_revenue,
-       revenue - lag(revenue) OVER (ORDER BY month) AS abs_change,
-       CASE WHEN lag(revenue) OVER (ORDER BY month) <> 0 THEN
-         round(100 * (revenue - lag(revenue) OVER (ORDER BY month)) / lag(revenue) OVER (ORDER BY month), 2)
-       END AS pct_growth
-FROM m
-""")
-
 CONSECUTIVE_MONTH_CUSTOMERS_SQL = _with_clean_orders("""
 , m AS (SELECT DISTINCT customer_id, year(order_date) * 12 + month(order_date) AS m FROM paid
         WHERE customer_id IS NOT NULL AND order_date IS NOT NULL)

@@ -11,7 +11,7 @@ from ledgerline.operators.checks import ISSUE_SCHEMA, empty_issues
 from ledgerline.plans import audit
 from ledgerline.plans.clickstream import gold_kpis
 from ledgerline.plans.shop_cleaning import classify_clickstream
-from ledgerline.plans.shop_run import ShopLayout, read_clean_clickstream, shop_daily_run
+from ledgerline.plans.shop_run import ShopLayout, clean_layer_summary, read_clean_clickstream, shop_daily_run
 from ledgerline.sources.tables import Tables
 
 RUN_DATE = dt.date(2025, 6, 30)
@@ -103,12 +103,41 @@ def test_run_ids_are_text(spark):
         assert [(r.run_id, r.issue) for r in audit.read_issue_log(spark, log, run).collect()] == [(run, run)]
 
 
+def _unreadable(table, column):
+    return table.withColumn(column, F.raise_error(F.lit("unreadable file " * 40)).cast(table.schema[column].dataType))
+
+
 def test_failed_cleaning_publishes_no_old_figures(spark, small_dir):
     layout = ShopLayout(tempfile.mkdtemp(prefix="run-"))
     raw = _raw(spark, small_dir)
     assert shop_daily_run(raw, "first", RUN_DATE, layout, AT).first().total_events > 0
-    broken = raw | {"orders": raw["orders"].withColumn("quantity", F.raise_error(F.lit("unreadable file")).cast("long"))}
+    broken = raw | {"clickstream": _unreadable(raw["clickstream"], "event_timestamp")}
     row = shop_daily_run(broken, "second", RUN_DATE, layout, AT).first()
     assert row.run_id == "second" and row.total_events is None
     errors = audit.read_issue_log(spark, layout.issue_log, "second").where("check = 'step_failed'").collect()
-    assert {r.stage for r in errors} == {"validate", "transform"} and all(len(r.issue) <= 300 for r in errors)
+    assert {(r.stage, r.target) for r in errors} == {("validate", "clickstream"), ("transform", "clickstream")}
+    assert all(len(r.issue) <= 300 for r in errors)
+
+
+def test_an_unreadable_input_costs_only_its_own_issues(spark, small_dir):
+    raw = _raw(spark, small_dir)
+    good, bad = (ShopLayout(tempfile.mkdtemp(prefix="run-")) for _ in range(2))
+    want = shop_daily_run(raw, "r", RUN_DATE, good, AT).first()
+    assert shop_daily_run(raw | {"orders": _unreadable(raw["orders"], "quantity")}, "r", RUN_DATE, bad, AT).first() == want
+    issues = [{(r.stage, r.target, r.check, r.row_count) for r in audit.read_issue_log(spark, x.issue_log, "r").collect()} for x in (good, bad)]
+    assert issues[1] == {i for i in issues[0] if i[1] != "orders"} | {(s, "orders", "step_failed", 0) for s in ("validate", "transform")}
+
+
+def test_a_day_without_events(spark, small_dir):
+    """Zeros in the figures, an empty list of event types, and no issues about events."""
+    layout = ShopLayout(tempfile.mkdtemp(prefix="run-"))
+    raw = _raw(spark, small_dir)
+    raw["clickstream"] = raw["clickstream"].limit(0)
+    row = shop_daily_run(raw, "quiet", RUN_DATE, layout, AT).first()
+    assert (row.total_events, row.sessions, row.mobile_pct, row.desktop_pct, row.rows_quarantined) == (0, 0, 0.0, 0.0, 0)
+    summary = {r.table_name: r for r in clean_layer_summary(spark, layout).collect()}
+    assert (summary["clickstream_clean"].rows, summary["clickstream_clean"].event_types) == (0, [])
+    assert summary["clickstream_rejected"].rows == 0 and summary["orders_clean"].rows > 0
+    log = audit.read_issue_log(spark, layout.issue_log, "quiet")
+    assert log.where("stage = 'transform'").select("check").collect() == [("city_changed",)]
+    assert audit.run_alert_summary(log, "quiet").first().status == "attention"
