@@ -18,7 +18,7 @@ from ledgerline.plans.shop_run import ShopLayout, shop_daily_run as run_shop_day
 from ledgerline.plans.shop_run import clean_layer_summary as clean_summary
 from ledgerline.plans.shop_run import read_classified_clickstream, write_clean_tables
 from ledgerline.session import workspace
-from ledgerline.sources.files import read_json_records
+from ledgerline.sources.records import read_json_array
 from ledgerline.sources.tables import Tables
 
 DEFAULT_RUN_ID = "daily"
@@ -220,8 +220,8 @@ def clean_layer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def import_catalogue(spark: SparkSession, path: str) -> DataFrame:
-    """Products from files that each hold one JSON array of records; absent fields are NULL."""
-    return read_json_records(spark, path, CATALOGUE_SCHEMA, multiline=True)
+    """Products from files that each hold one JSON array of records, read by many tasks; absent fields are NULL."""
+    return read_json_array(spark, path, CATALOGUE_SCHEMA)
 
 
 def category_margin_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,23 +10,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.sources.records import CSV_LINES, read_records
 
 # A CSV field that holds text keeps line breaks, quotes (doubled) and backslashes. An empty field is NULL and a quoted
 # empty one is empty text; the reader's mark for NULL is a control character that no text file holds.
 CSV_TEXT = {"header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False}
 CSV_NULL = "\x01"
+CSV_FIELDS = {k: str(v).lower() if isinstance(v, bool) else v for k, v in CSV_TEXT.items() if k != "header"} | {
+    "nullValue": CSV_NULL, "maxCharsPerColumn": "-1"}
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              null_tokens: tuple[str, ...] = ()) -> DataFrame:
     """CSV with a header.  With a schema, columns are matched by header name
     (an absent column is NULL), ``null_tokens`` become NULL and values are
-    converted with ``try_cast`` (junk -> NULL).  Without a schema, types are
-    inferred, which suits exploration only."""
+    converted with ``try_cast`` (junk -> NULL); a large file is read by many
+    tasks, line breaks in fields or not.  Without a schema, types are inferred,
+    which suits exploration only."""
     if schema is None:
         return spark.read.option("header", True).option("inferSchema", True).csv(path)
-    raw = spark.read.options(**CSV_TEXT, multiLine=True, nullValue=CSV_NULL).csv(path)
+    header = spark.read.options(**CSV_TEXT, multiLine=True, nullValue=CSV_NULL).csv(path).schema
+    fields = F.from_csv("record", header.toDDL(), CSV_FIELDS)
+    raw = read_records(spark, path, CSV_LINES).where("record != ''").select(fields.alias("r")).select("r.*")
     cols = []
     for f in schema.fields:
         c = F.col(f"`{f.name}`") if f.name in raw.columns else F.lit(None).cast("string")
