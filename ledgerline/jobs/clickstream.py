@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators.changes import publish_version
 from ledgerline.plans import clickstream as cs
 from ledgerline.plans import shop_cleaning as sc
+from ledgerline.plans import visitors
 from ledgerline.sources.tables import Tables
 
 
@@ -70,3 +73,17 @@ def conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def session_length_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cs.session_length_distribution(cs.customer_sessions(_clean(spark, tables_dir)))
+
+
+def active_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visitors.active_visitors(_clean(spark, tables_dir))
+
+
+def tracking_gaps(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    return visitors.tracking_gaps(_clean(spark, tables_dir), k)
+
+
+def abandoned_carts(spark: SparkSession, tables_dir: str, as_of: dt.datetime = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc),
+                    days: int = 30) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return visitors.abandoned_carts(_clean(spark, tables_dir), t.shop_customers, t.shop_products, as_of, days)

@@ -9,9 +9,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.changes import publish_version
+from ledgerline.operators.changes import publish_bucketed, publish_version
 from ledgerline.operators.checks import orphan_keys, unique_not_null, unique_not_null_sql
-from ledgerline.plans import audit, buyers, exports, rules
+from ledgerline.plans import audit, buyers, customers, exports, rules
 from ledgerline.plans import shop_cleaning as sc
 from ledgerline.plans import shop_revenue as rev
 from ledgerline.plans.shop_run import ShopLayout, shop_daily_run as run_shop_day, staging_load as stage
@@ -237,6 +237,19 @@ def viewed_then_bought(spark: SparkSession, tables_dir: str, days: int = 7) -> D
     return buyers.viewed_then_bought(events, _clean_orders(spark, tables_dir), _products(spark, tables_dir), days)
 
 
+def customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes the profiles in buckets by customer, so that later joins on the customer need no shuffle of them."""
+    events = sc.clean_clickstream(Tables(spark, tables_dir).read("clickstream"))
+    profiles = customers.customer_profile(_clean_customers(spark, tables_dir), _clean_orders(spark, tables_dir), events)
+    return publish_bucketed(profiles, "customer_profile", "customer_id")
+
+
+def customer_erasure(spark: SparkSession, tables_dir: str, customer_ids: tuple[int, ...] = (100001, 100002, 100003)) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    tables = {name: t.read(name) for name in ("shop_customers", "shop_orders", "clickstream", "click_deliveries")}
+    return customers.erase_customers(tables, list(customer_ids), root=workspace(spark, "erased"))
+
+
 def high_return_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return buyers.high_return_suppliers(_clean_orders(spark, tables_dir), _products(spark, tables_dir))
 

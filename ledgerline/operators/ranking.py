@@ -18,7 +18,9 @@ Rank and n-tile follow from the exact 1-based position.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerline.session import checkpoint_dir
@@ -101,3 +103,24 @@ def top_n_per_group(df: DataFrame, group_cols: list[str], order: list[Column], n
     group."""
     w = Window.partitionBy(*group_cols).orderBy(*order)
     return df.withColumn(number_col, F.row_number().over(w)).where(F.col(number_col) <= n)
+
+
+def windows_over_table(df: DataFrame, order: list[Column], columns: dict[str, Callable[[WindowSpec], Column]],
+                       rows_before: int = 1, slice_rows: int = 1_000_000) -> DataFrame:
+    """Add columns that look back up to ``rows_before`` rows in the ``order`` of the whole table.
+
+    Each column is a function of the ordered window, such as
+    ``lambda w: F.lag("t").over(w)`` or a mean over ``w.rowsBetween(-6, 0)``.
+    The ordered rows are cut into slices; the last ``rows_before`` rows of each
+    also go ahead of the next one, so every slice is worked on alone.  The order
+    must be total for a result that is always the same.
+    """
+    if not 0 < rows_before <= slice_rows:
+        raise ValueError("a window must fit in the slice before")
+    own = F.floor((F.col("_pos") - 1) / slice_rows)
+    handed_on = F.col("_pos") - own * slice_rows > slice_rows - rows_before
+    dealt = (global_positions(df, order, "_pos").withColumn("_own", own)
+             .withColumn("_slice", F.explode(F.when(handed_on, F.array(own, own + 1)).otherwise(F.array(own)))))
+    window = Window.partitionBy("_slice").orderBy("_pos")
+    return (dealt.withColumns({name: column(window) for name, column in columns.items()})
+            .where(F.col("_slice") == F.col("_own")).drop("_pos", "_own", "_slice"))

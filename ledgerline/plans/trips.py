@@ -261,3 +261,27 @@ SELECT '{c}' AS column_name, CAST(count(*) AS BIGINT) AS rows, CAST(count({c}) A
        quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50, quantile_cont({c}, 0.75) AS p75,
        CAST(max({c}) AS DOUBLE) AS max
 FROM trips""" for c in PROFILE_COLUMNS)
+
+
+def fleet_peak(trips: DataFrame) -> DataFrame:
+    """Per day with a pick-up, the most trips under way at one moment, and the first such moment.
+
+    A trip adds one at its pick-up and takes one off at its drop-off.  The
+    running sum is worked out minute by minute; each minute starts with the sum
+    of all earlier ones.  A day's first moment is midnight, with the trips still
+    under way from the day before.
+    """
+    ridden = trips.where("tpep_dropoff_datetime > tpep_pickup_datetime")
+    step = lambda at, change: F.struct(F.col(at).alias("at"), F.lit(change).alias("step"), F.lit(change > 0).alias("starts"))
+    steps = ridden.select(F.inline(F.array(step("tpep_pickup_datetime", 1), step("tpep_dropoff_datetime", -1))))
+    moments = steps.groupBy("at").agg(F.sum("step").alias("step"), F.max("starts").alias("starts"))
+    midnights = moments.where("starts").select(F.date_trunc("day", "at").alias("at")).distinct().select("at", F.lit(0).alias("step"), F.lit(False).alias("starts"))
+    moments = moments.union(midnights).groupBy("at").agg(F.sum("step").alias("step"), F.max("starts").alias("starts"))
+    moments = moments.withColumn("minute", F.date_trunc("minute", "at"))
+    minutes = moments.groupBy("minute").agg(F.sum("step").alias("total"))  # bounded by the time span
+    before = minutes.select("minute", (F.sum("total").over(Window.orderBy("minute")) - F.col("total")).alias("before"))
+    inside = F.sum("step").over(Window.partitionBy("minute").orderBy("at"))
+    under_way = moments.withColumn("inside", inside).join(before, "minute").withColumn("trips", F.col("before") + F.col("inside"))
+    first_most = F.max(F.struct("trips", (-F.unix_micros("at")).alias("earliest")))
+    return (under_way.groupBy(F.to_date("at").alias("day")).agg(first_most.alias("peak"), F.max("starts").alias("starts")).where("starts")
+            .select("day", F.col("peak.trips").alias("peak_trips"), F.timestamp_micros(-F.col("peak.earliest")).alias("peak_at")))
