@@ -138,7 +138,8 @@ def compare_block(rows: pa.Table, percent: int) -> Iterator[tuple[int, int]]:
     known = np.array(others["bands"].to_pylist(), dtype=np.int64).view(np.uint16)
     for node, root, shingles, bands in zip(*[strays[c] for c in ("node", "root", "shingles", "bands")], strict=True):
         own = np.sort(np.array(shingles.as_py(), dtype=np.int64))
-        same = (known == np.array([bands.as_py()], dtype=np.int64).view(np.uint16)).mean(axis=1)
+        agree = known == np.array([bands.as_py()], dtype=np.int64).view(np.uint16)
+        same = np.bitwise_count(agree.view(np.uint64)).sum(axis=1) / REGISTERS
         near = np.flatnonzero(hopeful(same, sizes, np.full(len(sizes), len(own)), percent) & (roots != root.as_py()))
         if not len(near):
             continue
@@ -179,8 +180,8 @@ def stray_links(groups: DataFrame, nodes: DataFrame, sets: DataFrame, roots: Dat
     return sides.join(sets, "node").groupBy("main", "block", "stray_block").applyInArrow(compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """n_shingles, component_id and kept (doc_id is component_id) for every document.
+def near_duplicates(docs: DataFrame, percent: int = 75, keep: tuple[str, ...] = ()) -> DataFrame:
+    """n_shingles, component_id and kept (doc_id is component_id) for every document, after its ``keep`` columns.
 
     Documents are linked if their sets of five-word shingles have a Jaccard
     similarity of ``percent`` or more; component_id is the smallest doc_id that
@@ -188,7 +189,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     an id take part but name no component, unless all its ids are null.
     """
     checkpoint_dir(docs.sparkSession)
-    sketches = measure_texts(docs, sketch, "size long, digest binary, bands array<long>").checkpoint()
+    sketches = measure_texts(docs, sketch, "size long, digest binary, bands array<long>", keep=("doc_id", *keep)).checkpoint()
     same_set = sketches.where("size > 0").groupBy("digest")
     nodes = same_set.agg(F.min("doc_id").alias("least_id"), F.first("size").alias("size"), F.first("bands").alias("bands")).checkpoint()
     nodes = nodes.withColumn("node", F.monotonically_increasing_id())  # stable: the written rows keep their places
@@ -219,12 +220,18 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     names = placed.groupBy("root").agg(F.min("least_id").alias("component_id"))
     named = placed.join(names, "root").select("digest", "component_id")
     component = F.coalesce("component_id", "doc_id")
-    return (sketches.select("doc_id", F.col("size").alias("n_shingles"), "digest").join(named, "digest", "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")))
+    return (sketches.select("doc_id", *keep, F.col("size").alias("n_shingles"), "digest").join(named, "digest", "left")
+            .select("doc_id", *keep, "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")))
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """The documents that name their component, with all their columns; documents without an id stay."""
-    kept = near_duplicates(docs, percent).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    named = docs.join(kept.hint("shuffle_hash"), "doc_id", "left_semi").select(docs.columns)
+    """The documents that name their component, with all their columns; documents without an id stay.
+
+    Of different texts with the same id, only those in the component it names stay.
+    """
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("hash_of_text"))
+    kept = (near_duplicates(texts, percent, keep=("hash_of_text",)).where("kept AND doc_id IS NOT NULL")
+            .select(F.col("doc_id").alias("id_that_stays"), F.col("hash_of_text").alias("hash_that_stays")).distinct())
+    same_text = (F.col("doc_id") == F.col("id_that_stays")) & (F.xxhash64("text") == F.col("hash_that_stays"))
+    named = docs.join(kept.hint("shuffle_hash"), same_text, "left_semi")
     return named.union(docs.where("doc_id IS NULL"))

@@ -13,7 +13,11 @@ import json
 import math
 import os
 import re
+from bisect import bisect_right
+from collections.abc import Callable
 from functools import lru_cache
+from itertools import accumulate
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 
@@ -51,11 +55,24 @@ def character_cost(c: str) -> float:
     return math.log10(10 if c.isdigit() else 26 if c.isascii() and c.isalpha() else 33 if c.isascii() else 1000)
 
 
+def run_ends(length: int, lag: int, goes_on: Callable[[int], bool]) -> list[int]:
+    """For each place, where the run ends in which every character fits the one ``lag`` further on; from right to left."""
+    ends = [min(i + lag, length) for i in range(length + 1)]
+    for i in range(length - lag - 1, -1, -1):
+        if goes_on(i):
+            ends[i] = ends[i + 1]
+    return ends
+
+
 def guess_cost(value: str, ranks: dict[str, float]) -> float:
     """log10 of the guesses the cheapest segmentation of ``value`` needs."""
     n, low = len(value), value.lower()
     plain = low.translate(LOOKALIKES) if len(low) == n else low
     cost = [0.0] + [math.inf] * n
+    steps = [bool((a := KEYS.get(x)) and (b := KEYS.get(y)) and abs(a[0] - b[0]) <= 1 >= abs(a[1] - b[1])) for x, y in zip(low, low[1:], strict=False)]
+    walk_end = run_ends(n, 1, steps.__getitem__)
+    turns = [0, *accumulate(a in KEYS and b in KEYS and KEYS[a][1] != KEYS[b][1] for a, b in zip(low, low[1:], strict=False))]
+    repeat_ends = [run_ends(n, period, lambda i, period=period: value[i] == value[i + period]) for period in range(1, 5)]
 
     def reach(end: int, total: float) -> None:
         cost[end] = min(cost[end], total)
@@ -70,19 +87,14 @@ def guess_cost(value: str, ranks: dict[str, float]) -> float:
                 reach(end, start + rank + changed * math.log10(2))
         if value[i].isdigit() and (date := DATE.match(value, i)):
             reach(date.end(), start + math.log10(120 if date.end() - i == 4 else 120 * 365))
-        for period in range(1, 5):  # a unit of 1 to 4 characters, repeated
-            end = i + period
-            while end < n and value[end] == value[end - period]:
-                end += 1
+        for period, ends in enumerate(repeat_ends, 1):  # a unit of 1 to 4 characters, repeated
+            end = ends[i]
             if end - i >= max(3, 2 * period):
                 reach(end, start + sum(map(character_cost, value[i:i + period])) + math.log10(end - i))
                 break
-        end = i + 1
-        while end < n and (a := KEYS.get(low[end - 1])) and (b := KEYS.get(low[end])) and abs(a[0] - b[0]) <= 1 >= abs(a[1] - b[1]):
-            end += 1
+        end = walk_end[i]
         if end - i >= 4:
-            turns = sum(KEYS[low[j]][1] != KEYS[low[j + 1]][1] for j in range(i, end - 1))
-            reach(end, start + math.log10(len(KEYS) * (end - i)) + turns * math.log10(6))
+            reach(end, start + math.log10(len(KEYS) * (end - i)) + (turns[end - 1] - turns[i]) * math.log10(6))
     return cost[n]
 
 
@@ -91,7 +103,13 @@ def find_secrets(text: str, ranks: dict[str, float], least_guesses: float) -> tu
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    costs = []
+    taken: list[list[int]] = []  # the spans so far, overlapping ones joined
+    for start, _, end in sorted(spans):
+        if taken and start < taken[-1][1]:
+            taken[-1][1] = max(taken[-1][1], end)
+        else:
+            taken.append([start, end])
+    costs, guessed = [], 0
     for m in CONTEXT.finditer(text):
         name, keyword, value = m[1].lower(), m[2].lower(), m[4].rstrip(".!?):")
         if name in ranks and name not in (keyword, keyword + "s"):
@@ -100,8 +118,10 @@ def find_secrets(text: str, ranks: dict[str, float], least_guesses: float) -> tu
         start, end = m.start(4), m.start(4) + len(value)
         word = m[3] and value.isalpha() and value in (value.lower(), value.upper(), value.capitalize())
         hard = costs[-1] >= least_guesses + (RARE_WORD if word else 0) and any(map(str.isalnum, value))
-        if hard and not any(a < end and start < b for a, b in ((s[0], s[2]) for s in spans)):
+        after = bisect_right(taken, start, key=itemgetter(1))
+        if hard and start >= guessed and not (after < len(taken) and taken[after][0] < end):
             spans.append((start, 3, end))
+            guessed = end
     return sorted(spans), costs
 
 

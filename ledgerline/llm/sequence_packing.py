@@ -90,33 +90,33 @@ def best_trade(fuller: list[int], other: list[int], lengths: list[int], room: in
     return trade
 
 
-def search_swaps(bins: list[list[int]], lengths: list[int], capacity: int, passes: int = 20, emptiest: int = 32) -> list[list[int]]:
+def search_swaps(bins: list[list[int]], lengths: list[int], capacity: int, window: int = 32) -> list[list[int]]:
     """Trades pieces from emptier into fuller bins, which raises the sum of squared fills every time, until bins run dry.
 
-    Each pass looks at the ``emptiest`` bins that have room.  The search ends
-    when no fewer bins are possible, when no trade helps, or after ``passes``.
+    A pass moves a ``window`` over all bins that have room, from the emptiest
+    to the fullest, by half its width; trades are made between the bins in it.
+    The search ends when no trade helps, or no fewer bins are possible.
     """
     bins = [list(b) for b in bins if b]
     fewest = math.ceil(sum(lengths) / capacity)
     fill = [sum(lengths[i] for i in b) for b in bins]
-    for _ in range(passes):
+    traded = True
+    while traded and sum(map(bool, bins)) > fewest:
         traded = False
-        order = sorted((b for b in range(len(bins)) if 0 < fill[b] < capacity), key=lambda b: (fill[b], b))[:emptiest]
-        if sum(map(bool, bins)) <= fewest:
-            break
-        for n, source in enumerate(order):
-            for target in reversed(order[n + 1:]):
-                if not bins[source] or fill[target] < fill[source]:
-                    continue
-                trade = best_trade(bins[target], bins[source], lengths, capacity - fill[target])
-                if trade:
-                    out, into = trade
-                    bins[target] = [i for i in bins[target] if i not in out] + list(into)
-                    bins[source] = [i for i in bins[source] if i not in into] + list(out)
-                    fill[target], fill[source] = (sum(lengths[i] for i in bins[b]) for b in (target, source))
-                    traded = True
-        if not traded:
-            break
+        order = sorted((b for b in range(len(bins)) if 0 < fill[b] < capacity), key=lambda b: (fill[b], b))
+        for at in range(0, len(order), window // 2):
+            near = order[at:at + window]
+            for n, source in enumerate(near):
+                for target in reversed(near[n + 1:]):
+                    if not bins[source] or not fill[source] <= fill[target] < capacity:
+                        continue
+                    trade = best_trade(bins[target], bins[source], lengths, capacity - fill[target])
+                    if trade:
+                        out, into = trade
+                        bins[target] = [i for i in bins[target] if i not in out] + list(into)
+                        bins[source] = [i for i in bins[source] if i not in into] + list(out)
+                        fill[target], fill[source] = (sum(lengths[i] for i in bins[b]) for b in (target, source))
+                        traded = True
     return [b for b in bins if b]
 
 
