@@ -24,12 +24,25 @@ from ledgerline.session import workspace
 FARTHEST = 0.85
 
 
+def quoted(docs: DataFrame) -> list[str]:
+    """The column names, safe to select whatever characters they hold."""
+    return [f"`{c}`" for c in docs.columns]
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops texts without letters or in no known language, and fills in missing languages."""
-    found = identify_languages(docs, learn_profiles(docs), keep=tuple(docs.columns))
-    lang = F.coalesce("lang", "lang_pred").alias("lang")
+    """Drops texts without letters or in no known language, and fills in missing languages.
+
+    A corpus without any labelled text has no known languages; then every text
+    with a letter stays.
+    """
+    profiles = learn_profiles(docs)
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    # The row travels in one column, whatever its own columns are called.
+    found = identify_languages(docs.select("text", F.struct(*quoted(docs)).alias("document")), profiles, keep=("document",))
+    lang = F.coalesce("document.lang", "lang_pred").alias("lang")
     return (found.where((F.col("lang_pred") != "und") & (F.col("distance") <= FARTHEST))
-            .select(*[lang if c == "lang" else c for c in docs.columns]))
+            .select(*[lang if c == "lang" else F.col(f"document.`{c}`") for c in docs.columns]))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,7 +57,8 @@ def distinct_contents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Takes documents so often, or so rarely, that each source has its target share."""
-    return repeat_documents(mix_sources(docs)).select(docs.columns)
+    rows = docs.select("doc_id", "text", "source", F.struct(*quoted(docs)).alias("document"))
+    return repeat_documents(mix_sources(rows)).select("document.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
