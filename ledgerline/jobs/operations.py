@@ -323,7 +323,7 @@ def sort_multi(spark: SparkSession, d: str) -> DataFrame:
 
 
 def head_tail(spark: SparkSession, d: str, n: int = 5, row: int = 10) -> DataFrame:
-    """First n, last n and the row at position ``row`` by employee id."""
+    """First n, last n and the row at position ``row``, counted from 0, by employee id."""
     e = _t(spark, d).employees
     head = e.orderBy("employee_id").limit(n).withColumn("part", F.lit("head"))
     tail = e.orderBy(F.col("employee_id").desc()).limit(n).withColumn("part", F.lit("tail"))
@@ -361,9 +361,11 @@ def str_substr_concat(spark: SparkSession, d: str) -> DataFrame:
 
 
 def str_format(spark: SparkSession, d: str) -> DataFrame:
+    """Receipt lines; a line with a missing part is missing."""
     s = _t(spark, d).daily_sales
     total = F.col("quantity") * F.col("price")
-    return s.select("order_id", F.format_string("%s x %d at %.2f", "product", "quantity", "price").alias("line"),
+    known = F.col("product").isNotNull() & total.isNotNull()
+    return s.select("order_id", F.when(known, F.format_string("%s x %d at %.2f", "product", "quantity", "price")).alias("line"),
                     F.format_number(total, 2).alias("total_text"))
 
 
