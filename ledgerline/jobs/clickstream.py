@@ -71,6 +71,10 @@ def conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cs.conversion_funnel(_clean(spark, tables_dir))
 
 
+def page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cs.page_transitions(_clean(spark, tables_dir))
+
+
 def session_length_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cs.session_length_distribution(cs.customer_sessions(_clean(spark, tables_dir)))
 

@@ -4,7 +4,7 @@ approximate daily visitors."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numeric import ratio_half_up
@@ -68,6 +68,28 @@ def conversion_funnel(clean: DataFrame, steps: tuple[str, ...] = FUNNEL_STEPS,
                     F.when(F.col("before") > 0, 100 * F.col("sessions") / F.col("before")).alias("pct_of_previous")))
 
 
+def page_transitions(clean: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """How often each page leads to each next one within a session, or out of it (``to_page`` NULL).
+
+    Pages count without their query string, and views of one page in a row as
+    one.  Moves inside an hour of a session are counted where its events lie;
+    only the first and last page of each hour are lined up per session, so a
+    visitor who never rests does not fill one task.
+    """
+    page = F.when(F.col("event_type") == "pageview", F.substring_index("page_url", "?", 1))
+    hours = (session_fragments(clean, gap_seconds=gap_seconds, mark=page).where(F.size("_marks") > 0)
+             .select("_k", "session_no", "_start", F.transform("_marks", lambda m: m["_mark"]).alias("_pages")))
+    pairs = F.transform("_pages", lambda p, i: F.struct(p.alias("from_page"), F.get("_pages", i + 1).alias("to_page")))
+    inside = hours.select(F.inline(pairs)).where("from_page != to_page")
+    ends = hours.select("_k", "session_no", "_start", F.get("_pages", F.lit(0)).alias("_first"), F.element_at("_pages", -1).alias("from_page"))
+    following = F.lead("_first").over(Window.partitionBy("_k", "session_no").orderBy("_start"))
+    across = ends.select("from_page", following.alias("to_page")).where("to_page IS NULL OR from_page != to_page")
+    moves = inside.unionByName(across).groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("moves"))
+    totals = moves.groupBy("from_page").agg(F.sum("moves").alias("_all"))
+    return (moves.join(totals, "from_page")
+            .select("from_page", "to_page", "moves", (100 * F.col("moves") / F.col("_all")).alias("share_pct")))
+
+
 def customer_sessions(clean: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
                       slice_seconds: int = 3600) -> DataFrame:
     """Sessions of known customers (anonymous events skipped)."""

@@ -1,10 +1,14 @@
-"""The conversion funnel and views that led to purchases, against worked and brute-force results."""
+"""The conversion funnel, moves between pages and views that led to purchases, against worked and brute-force results."""
 
 import datetime as dt
 import random
+from collections import Counter, defaultdict
 
+from ledgerline.jobs import clickstream
 from ledgerline.plans.buyers import viewed_then_bought
-from ledgerline.plans.clickstream import FUNNEL_STEPS, conversion_funnel
+from ledgerline.plans.clickstream import FUNNEL_STEPS, conversion_funnel, page_transitions
+from ledgerline.plans.shop_cleaning import clean_clickstream
+from ledgerline.sources.tables import Tables
 
 START = dt.datetime(2024, 3, 1, 9, 30)
 EVENTS = "customer_id long, event_type string, event_timestamp timestamp"
@@ -43,6 +47,58 @@ def test_funnel_without_events_has_four_empty_steps(spark):
     assert [(r.sessions, r.pct_of_previous) for r in rows] == [(0, None)] * 4
 
 
+def _moves_by_hand(events):
+    """Moves by a walk over each visitor's events (customer, type, time, page), and the number of sessions with a view."""
+    moves, sessions = Counter(), 0
+    own = defaultdict(lambda: defaultdict(set))
+    for customer, kind, at, page in events:
+        if customer is not None:
+            own[customer][at] |= {page.split("?")[0]} if kind == "pageview" else set()
+    for visits in own.values():
+        last, here = None, None
+        for t, seen in sorted(visits.items()):
+            if last is not None and t - last > dt.timedelta(minutes=30) and here is not None:
+                moves[here, None] += 1
+                here = None
+            last = t
+            for page in sorted(seen):
+                sessions += here is None
+                if here is not None and page != here:
+                    moves[here, page] += 1
+                here = page
+        if here is not None:
+            moves[here, None] += 1
+    return moves, sessions
+
+
+def _check_moves(got, events):
+    want, sessions = _moves_by_hand(events)
+    rows = got.collect()
+    assert {(r.from_page, r.to_page): r.moves for r in rows} == want and len(rows) == len(want) > 0
+    assert sum(r.moves for r in rows if r.to_page is None) == sessions
+    leaving = Counter()
+    for (page, _), n in want.items():
+        leaving[page] += n
+    assert all(r.share_pct == 100 * r.moves / leaving[r.from_page] for r in rows)
+
+
+def test_moves_between_pages(spark):
+    # Made-up events: sessions of many hours, several pages in one second, empty pages and other events in between.
+    rng = random.Random(8)
+    pages = ["/", "/?a=1?b", "", "/cart", "/Cart", "/é", "/product/1?x", "/product/1"]
+    events = [(rng.choice([1, 1, 1, 2, 3, 4, None]), rng.choice(["pageview", "pageview", "addtocart", None]),
+               START + dt.timedelta(minutes=10 * rng.randrange(400)), rng.choice(pages)) for _ in range(900)]
+    schema = "customer_id long, event_type string, event_timestamp timestamp, page_url string"
+    _check_moves(page_transitions(spark.createDataFrame(events + events[:50], schema)), events)
+    assert page_transitions(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_moves_between_pages_of_raw_events(spark, odd_dir):
+    clean = clean_clickstream(Tables(spark, odd_dir).read("clickstream"))
+    events = [tuple(r) for r in clean.select("customer_id", "event_type", "event_timestamp", "page_url").collect()]
+    _check_moves(clickstream.page_transitions(spark, odd_dir), events)
+
+
 def test_views_lead_to_purchases_within_the_days_given(spark):
     day = dt.date(2024, 3, 1)
     at = dt.datetime(2024, 3, 1, 23, 59)
