@@ -232,6 +232,10 @@ def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return buyers.cohort_retention(_clean_orders(spark, tables_dir))
 
 
+def bought_together(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    return buyers.bought_together(_clean_orders(spark, tables_dir), _products(spark, tables_dir), k)
+
+
 def viewed_then_bought(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
     events = sc.clean_clickstream(Tables(spark, tables_dir).read("clickstream"))
     return buyers.viewed_then_bought(events, _clean_orders(spark, tables_dir), _products(spark, tables_dir), days)

@@ -85,9 +85,7 @@ def page_transitions(clean: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -
     following = F.lead("_first").over(Window.partitionBy("_k", "session_no").orderBy("_start"))
     across = ends.select("from_page", following.alias("to_page")).where("to_page IS NULL OR from_page != to_page")
     moves = inside.unionByName(across).groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("moves"))
-    totals = moves.groupBy("from_page").agg(F.sum("moves").alias("_all"))
-    return (moves.join(totals, "from_page")
-            .select("from_page", "to_page", "moves", (100 * F.col("moves") / F.col("_all")).alias("share_pct")))
+    return moves.withColumn("share_pct", 100 * F.col("moves") / F.sum("moves").over(Window.partitionBy("from_page")))
 
 
 def customer_sessions(clean: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,

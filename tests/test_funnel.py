@@ -1,11 +1,13 @@
-"""The conversion funnel, moves between pages and views that led to purchases, against worked and brute-force results."""
+"""The conversion funnel, moves between pages, products bought together and views that led to purchases, against worked and brute-force results."""
 
 import datetime as dt
 import random
 from collections import Counter, defaultdict
 
+import pytest
+
 from ledgerline.jobs import clickstream
-from ledgerline.plans.buyers import viewed_then_bought
+from ledgerline.plans.buyers import bought_together, viewed_then_bought
 from ledgerline.plans.clickstream import FUNNEL_STEPS, conversion_funnel, page_transitions
 from ledgerline.plans.shop_cleaning import clean_clickstream
 from ledgerline.sources.tables import Tables
@@ -113,3 +115,26 @@ def test_views_lead_to_purchases_within_the_days_given(spark):
                               "payment_status string, quantity long, unit_price double"),
         spark.createDataFrame([(10,), (10,), (11,), (None,)], "product_id long"))
     assert sorted(tuple(r) for r in got.collect()) == [(10, 3, 1, 100 / 3), (11, 1, 0, 0.0)]
+
+
+@pytest.mark.parametrize(("large_basket", "seeds"), [(1000, 100), (6, 4), (0, 4)])
+def test_products_bought_together(spark, large_basket, seeds):
+    # Made-up purchases: resellers with much of the catalogue, products only they bought, and small baskets.
+    rng = random.Random(large_basket)
+    baskets = {c: {min(int(rng.expovariate(0.1)), 89) for _ in range(rng.randrange(1, 8))} for c in range(80)}
+    baskets |= {c: set(rng.sample(range(90), n)) for c, n in ((100, 85), (101, 60), (102, 30), (103, 30), (104, 12))}
+    baskets |= {105: {200, 201}, 106: {202}}
+    orders = [(c, p, "Paid") for c, ps in baskets.items() for p in ps]
+    extra = [(None, 1, "paid"), (None, 2, "paid"), (106, 1, "refunded"), (106, 2, "paid "), (106, 999, "paid"), (106, None, "paid")]
+    want = set()
+    for p in set().union(*baskets.values()):
+        mine = [b for b in baskets.values() if p in b]
+        shared = Counter(q for b in mine for q in b if q != p)
+        first = sorted(shared.items(), key=lambda item: (-item[1], item[0]))[:3]
+        want |= {(p, n, q, count, 100 * count / len(mine)) for n, (q, count) in enumerate(first, 1)}
+    table = spark.createDataFrame([(*o, 1, 1.0) for o in orders + orders[:90] + extra],
+                                  "customer_id long, product_id long, payment_status string, quantity long, unit_price double")
+    products = spark.createDataFrame([(p,) for p in [*range(300), 5, None]], "product_id long")
+    got = bought_together(table, products, 3, large_basket, seeds).collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
+    assert bought_together(table.limit(0), products).count() == 0
