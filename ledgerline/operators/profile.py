@@ -1,17 +1,17 @@
 """Table profile: counts, mean, deviation, exact quartiles and extremes.
 
-Exact quantiles use a distributed sort of the distinct values of all profiled
-columns with their counts, so no task ever holds a column's values or all rows
-of one value.
+Exact quantiles come from counts of value ranges: each pass over the table
+looks closer only at the ranges that hold a wanted place, until such a range is
+a single value.  Nothing is sorted, and only counts leave the tasks.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.ranking import global_running_sum
-
 QUARTILES = (0.25, 0.5, 0.75)
 
 
@@ -22,29 +22,55 @@ def melt_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(F.explode(cells).alias("c")).select("c.*")
 
 
-def exact_quantiles(melted: DataFrame, qs=QUARTILES) -> DataFrame:
+def exact_quantiles(melted: DataFrame, qs=QUARTILES, parts: int = 1000) -> DataFrame:
     """Per column_name, quantiles with linear interpolation at q * (n - 1)
-    over the non-NULL values; columns ``p<100q>``.
+    over the non-NULL values; columns ``p<100q>``.  NaN counts as the largest value.
 
-    Equal values are counted first, so each value is one row however common it
-    is; running counts then tell which places it covers.
+    Each pass cuts the open ranges into ``parts``, so ordinary figures take two
+    to four passes; at most ``parts`` + 2 counts per open range reach the driver.
     """
-    counts = melted.where(F.col("v").isNotNull()).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("_rows"))
-    upto = global_running_sum(counts, [F.col("column_name").asc(), F.col("v").asc()], "_rows", "_upto")
-    bounds = upto.groupBy("column_name").agg(F.min(F.col("_upto") - F.col("_rows")).alias("_start"),
-                                             F.sum("_rows").alias("_n"))
-    local = (upto.join(F.broadcast(bounds), "column_name")
-             .withColumn("_to", F.col("_upto") - F.col("_start")).withColumn("_from", F.col("_to") - F.col("_rows")))
-
-    def value_at(place):
-        return F.max(F.when((place >= F.col("_from")) & (place < F.col("_to")), F.col("v")))
-
-    aggs = []
-    for q in qs:
-        h = F.lit(q) * (F.col("_n") - 1)
-        lo, hi = value_at(F.floor(h)), value_at(F.least(F.floor(h) + 1, F.col("_n") - 1))
-        aggs.append((lo + F.max(h - F.floor(h)) * (hi - lo)).alias(f"p{int(round(q * 100))}"))
-    return local.groupBy("column_name").agg(*aggs)
+    spark, values = melted.sparkSession, melted.where("v IS NOT NULL")
+    counts = [F.count(F.lit(1)).alias("rows"), F.min("v").alias("least"), F.max("v").alias("most")]
+    infinite = F.when(F.isnan("v"), 3).when(F.col("v") == math.inf, 2).when(F.col("v") == -math.inf, 0)
+    ranges: dict = {}
+    for r in values.groupBy("column_name", F.coalesce(infinite, F.lit(1)).alias("part")).agg(*counts).orderBy("part").collect():
+        ranges.setdefault(r.column_name, []).append(r)
+    total = {column: sum(r.rows for r in found) for column, found in ranges.items()}
+    places = {(column, place) for column, n in total.items() for q in qs
+              for place in (math.floor(q * (n - 1)), min(math.floor(q * (n - 1)) + 1, n - 1))}
+    # Where each wanted place lies: the place within its range, and the range's smallest and largest value.
+    at = {(column, place): _range_of(place, ranges[column]) for column, place in places}
+
+    part = F.least(F.floor(F.try_divide(F.col("v") / 2 - F.col("low") / 2, F.col("high") / 2 - F.col("low") / 2) * parts), F.lit(parts - 1))
+    # The ends are parts of their own, so that every pass makes the range smaller.
+    part = F.when(F.col("v") == F.col("low"), -1).when(F.col("v") == F.col("high"), parts).otherwise(F.coalesce(part, F.lit(0)))
+    while wide := {(column, low, high) for (column, _), (_, low, high) in at.items() if low < high}:
+        closer = F.broadcast(spark.createDataFrame(sorted(wide), "column_name string, low double, high double"))
+        inside = values.join(closer, "column_name").where("v BETWEEN low AND high")
+        ranges = {}
+        for r in inside.groupBy("column_name", "low", part.alias("part")).agg(*counts).orderBy("part").collect():
+            ranges.setdefault((r.column_name, r.low), []).append(r)
+        at = {(column, place): _range_of(within, ranges[column, low]) if low < high else (within, low, high)
+              for (column, place), (within, low, high) in at.items()}
+
+    rows = []
+    for column, n in total.items():
+        found = []
+        for q in qs:
+            place = q * (n - 1)
+            low, high = at[column, math.floor(place)][1], at[column, min(math.floor(place) + 1, n - 1)][1]
+            found.append(low + (place - math.floor(place)) * (high - low))
+        rows.append((column, *found))
+    return spark.createDataFrame(rows, ", ".join(["column_name string", *[f"p{int(round(q * 100))} double" for q in qs]]))
+
+
+def _range_of(place: int, ranges: list) -> tuple[int, float, float]:
+    """The range, of several in ascending order, that holds a place counted from 0."""
+    for r in ranges:
+        if place < r.rows:
+            return place, r.least, r.most
+        place -= r.rows
+    raise ValueError("the table changed while it was read")
 
 
 def table_profile(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -46,18 +46,6 @@ def global_positions(df: DataFrame, order: list[Column], position: str = "positi
             .drop("_mid", "_part", "_offset"))
 
 
-def global_running_sum(df: DataFrame, order: list[Column], amount: str, name: str) -> DataFrame:
-    """Add ``name``, the sum of ``amount`` over all rows up to and including each one in ``order`` (a total order)."""
-    checkpoint_dir(df.sparkSession)
-    numbered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
-    numbered = numbered.withColumn("_part", F.shiftright(F.col("_mid"), _LOW_BITS))
-    before = F.sum("_sum").over(Window.orderBy("_part")) - F.col("_sum")
-    offsets = numbered.groupBy("_part").agg(F.sum(amount).alias("_sum")).select("_part", before.alias("_before"))
-    inside = F.sum(amount).over(Window.partitionBy("_part").orderBy("_mid"))
-    return (numbered.withColumn("_inside", inside).join(F.broadcast(offsets), "_part")
-            .withColumn(name, F.col("_before") + F.col("_inside")).drop("_mid", "_part", "_inside", "_before"))
-
-
 def global_rank(df: DataFrame, value: str, key: str, descending: bool = True,
                 rank_col: str = "rank") -> DataFrame:
     """SQL ``RANK()`` over the whole table by ``value``: 1 + number of rows

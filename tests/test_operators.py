@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.changes import delete_where, latest_version, publish_version, update_where
 from ledgerline.operators.prefix import sliced_running_sum
-from ledgerline.operators.profile import table_profile
+from ledgerline.operators.profile import exact_quantiles, table_profile
 from ledgerline.operators.ranking import global_ntile, global_positions, global_rank
 from ledgerline.plans.arrays import embedding_array_stats
 from ledgerline.plans.exports import csv_json_export
@@ -152,6 +152,25 @@ def test_profile_counts_a_common_value_once(spark):
     assert (r.rows, r.non_null, r.min, r.p25, r.p50, r.p75, r.max) == (100, 99, 1.0, 5.0, 5.0, 5.0, 9.0)
 
 
+def test_quantiles_of_uneven_values(spark):
+    rnd = random.Random(6)
+    columns = {
+        "tail": [rnd.paretovariate(0.3) for _ in range(700)], "far": [1e300, -1e300, *[rnd.gauss(0, 1e-3) for _ in range(400)]],
+        "widest": [-1.7e308, 1.7e308, 1.0, 2.0], "tiny": [0.0, 5e-324, 1e-323, -0.0], "one": [7.0], "cents": [rnd.randrange(900) / 100 for _ in range(999)],
+        "open": [float("nan"), float("inf"), float("-inf"), 1.0, 2.0, 3.0, 4.0], "empty": [None, None]}
+    melted = spark.createDataFrame([(name, v) for name, values in columns.items() for v in values], "column_name string, v double")
+    got = {r.column_name: r for r in exact_quantiles(melted, (0.0, 0.1, 0.5, 0.75), parts=10).collect()}
+    assert set(got) == set(columns) - {"empty"}
+    for name, row in got.items():
+        ordered = sorted(columns[name], key=lambda v: (v != v, v))
+        for q, found in zip((0.0, 0.1, 0.5, 0.75), row[1:], strict=True):
+            place = q * (len(ordered) - 1)
+            low, high = ordered[int(place)], ordered[min(int(place) + 1, len(ordered) - 1)]
+            want = low + (place - int(place)) * (high - low)
+            assert found == want or (found != found and want != want), (name, q)
+    assert exact_quantiles(melted.limit(0)).count() == 0
+
+
 def test_embedding_stats_of_odd_arrays(spark):
     df = spark.createDataFrame([(1, [1.0, -2.0, None, 1.0, 5.0]), (2, []), (3, None)], "vec_id long, embedding array<float>")
     got = {r.vec_id: r for r in embedding_array_stats(df).collect()}
