@@ -10,9 +10,12 @@ their sets overlap (Jaccard similarity).
    group all pairs are; in a large one everybody is paired with one member.
 3. The similarity estimated from all registers, corrected for registers that
    agree by chance, drops hopeless pairs; the full sets confirm the others.
-4. Nodes of a large group that are not linked with its main component are then
-   compared with everyone else in it, block by block, so no link is lost.
-5. Linked nodes form components; the smallest doc_id names each.
+4. Large groups may hold nodes that are not linked yet.  Two similar sets always
+   share one of their rarest shingles, so each group is cut into families that do;
+   pages with nothing but boilerplate in common part here.
+5. Nodes of a family that are not linked with its main component are compared
+   with everyone else in it, block by block, so no link is lost.
+6. Linked nodes form components; the smallest doc_id names each.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.texts import lower_words, measure_texts
+from ledgerline.llm.texts import in_parts, lower_words, measure_texts
 from ledgerline.session import checkpoint_dir
 
 BUCKET_BITS = 7
@@ -37,6 +40,7 @@ BAND_REGISTERS = 4  # 16-bit registers, so a band is one long
 CHANCE = 2.0 ** -MANTISSA_BITS / 3  # that two unrelated registers agree
 SMALL_GROUP = 8
 BLOCK_SHINGLES = 1_000_000
+SLOTS = 1 << 18  # counters that tell common shingles from rare ones
 STEP = np.uint64(0x9E3779B97F4A7C15)
 # For each bucket, the order in which an empty one asks the others for a value.
 ASK = np.stack([np.random.default_rng(i).permutation(REGISTERS) for i in range(REGISTERS)])
@@ -151,25 +155,75 @@ def compare_block(rows: pa.Table, percent: int) -> Iterator[tuple[int, int]]:
             yield node.as_py(), int(nodes[i])
 
 
+def shingle_frequencies(sets: DataFrame) -> np.ndarray:
+    """How many shingles of all sets fall into each of ``SLOTS`` slots by their last bits."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(SLOTS, dtype=np.int64)
+        for batch in batches:
+            found += np.bincount(batch.column(0).flatten().to_numpy() & (SLOTS - 1), minlength=SLOTS)
+        slots = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(found[slots])], names=["slot", "shingles"])
+
+    counted = sets.select("shingles").mapInArrow(count, "slot long, shingles long").groupBy("slot").agg(F.sum("shingles").alias("shingles")).toArrow()
+    frequencies = np.zeros(SLOTS, dtype=np.int64)
+    frequencies[counted["slot"].to_numpy()] = counted["shingles"].to_numpy()
+    return frequencies
+
+
+def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """node and shingle: so many of each set's rarest shingles that two similar sets share at least one.
+
+    A set of n shingles shares at least ``percent`` of them with a similar one,
+    so one of the shared is among its first n - ``percent`` of n + 1 in any
+    order that is the same for all sets.  Rare ones first keeps chance meetings few.
+    """
+    frequencies = sets.sparkSession.sparkContext.broadcast(shingle_frequencies(sets))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_parts(batches):
+            sizes = batch.column(1).value_lengths().to_numpy()
+            shingles = batch.column(1).flatten().to_numpy()
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((shingles, frequencies.value[shingles & (SLOTS - 1)], row))
+            place = np.arange(len(shingles)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            first = place < (sizes + (-percent * sizes.astype(np.int64)) // 100 + 1)[row]
+            nodes = batch.column(0).to_numpy()[row[first]]
+            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(shingles[order[first]])], names=["node", "shingle"])
+
+    return sets.select("node", "shingles").mapInArrow(choose, "node long, shingle long")
+
+
+def families(sets: DataFrame, percent: int) -> DataFrame:
+    """node and family for the sets that rare shingles connect with others; similar sets are in one family."""
+    rare = rarest_shingles(sets, percent)
+    shared = rare.groupBy("shingle").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    links = rare.join(shared.select("shingle", "first"), "shingle").where("node > first")
+    return connected_components(links.select(F.col("first").alias("a"), F.col("node").alias("b"))).withColumnRenamed("root", "family")
+
+
 def stray_links(groups: DataFrame, nodes: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Links of large groups between nodes that are in different components so far.
 
-    Groups with the same main component are searched together.  Both sides are
-    cut into blocks of about ``BLOCK_SHINGLES`` shingles, and each pair of
-    blocks is one piece of work, so a group of any size needs bounded memory.
+    Groups with the same main component are searched together, family by
+    family.  Both sides are cut into blocks of about ``BLOCK_SHINGLES``
+    shingles and registers, and each pair of blocks is one piece of work, so a
+    family of any size needs bounded memory.
     """
     placed = (groups.where(F.col("members") > SMALL_GROUP).join(roots, "node", "left")
               .select("band", "node", F.coalesce("root", "node").alias("root")))
-    mixed = (placed.groupBy("band").agg(F.mode("root", deterministic=True).alias("main"), F.min("root").alias("low"), F.max("root").alias("high"))
-             .where("low < high").select("band", "main"))
-    rows = placed.join(mixed, "band").select("main", "node", "root").distinct().join(nodes.select("node", "size", "bands"), "node")
+    main = lambda rows, *key: (rows.groupBy(*key).agg(F.mode("root", deterministic=True).alias("main"), F.min("root").alias("low"),
+                                                      F.max("root").alias("high")).where("low < high").drop("low", "high"))
+    gathered = placed.join(main(placed, "band"), "band").select(F.col("main").alias("gathering"), "node", "root").distinct().checkpoint()
+    related = gathered.join(families(sets.join(gathered.select("node").distinct(), "node", "left_semi"), percent), "node")
+    rows = related.join(main(related, "gathering", "family"), ["gathering", "family"]).join(nodes.select("node", "size", "bands"), "node")
     stray = F.col("root") != F.col("main")
-    blocks = rows.groupBy("main").agg(*[F.ceil((F.sum(s) + 1) / BLOCK_SHINGLES).cast("int").alias(c) for s, c in
-                                        ((F.col("size"), "blocks"), (F.when(stray, F.col("size")).otherwise(0), "stray_blocks"))])
-    dealt = rows.join(blocks, "main")
+    weight = F.col("size") + REGISTERS
+    blocks = rows.groupBy("gathering", "family").agg(*[F.ceil((F.sum(s) + 1) / BLOCK_SHINGLES).cast("int").alias(c) for s, c in
+                                                       ((weight, "blocks"), (F.when(stray, weight).otherwise(0), "stray_blocks"))])
+    dealt = rows.join(blocks, ["gathering", "family"])
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     own = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
-    columns = ["main", "node", "root", "bands"]
+    columns = ["gathering", "family", "node", "root", "bands"]
     sides = (dealt.select(*columns, F.lit(False).alias("stray_side"), own("blocks").alias("block"), every("stray_blocks").alias("stray_block"))
              .union(dealt.where(stray).select(*columns, F.lit(True), every("blocks"), own("stray_blocks"))))
 
@@ -177,7 +231,7 @@ def stray_links(groups: DataFrame, nodes: DataFrame, sets: DataFrame, roots: Dat
         links = list(compare_block(rows, percent))
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    return sides.join(sets, "node").groupBy("main", "block", "stray_block").applyInArrow(compare, "a long, b long")
+    return sides.join(sets, "node").groupBy("gathering", "family", "block", "stray_block").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75, keep: tuple[str, ...] = ()) -> DataFrame:
