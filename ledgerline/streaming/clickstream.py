@@ -148,15 +148,21 @@ _STATE_COLS = ["customer_id", "_start", "_end", "events"]
 
 def merge_sessions(sessions: DataFrame, gap_micros: int) -> DataFrame:
     """Merge per-customer intervals (start, end in micros, events) whose gap
-    is at most ``gap_micros``.  The window runs over one customer's open
-    sessions and new fragments, both bounded by the lateness horizon."""
+    is at most ``gap_micros``, and tell how each merged session changes the
+    totals, in which those that are ``counted`` already stand.  The window runs
+    over one customer's open sessions and new fragments, both bounded by the
+    lateness horizon."""
     w = Window.partitionBy("customer_id").orderBy("_start", "_end")
     prev_end = F.max("_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
     s = sessions.withColumn("_new", F.when(prev_end.isNull() | (F.col("_start") - prev_end > gap_micros), 1)
                             .otherwise(0))
     s = s.withColumn("_grp", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return s.groupBy("customer_id", "_grp").agg(F.min("_start").alias("_start"), F.max("_end").alias("_end"),
-                                               F.sum("events").alias("events")).select(*_STATE_COLS)
+    bounced = (F.sum("events") == 1).cast("long")
+    return s.groupBy("customer_id", "_grp").agg(
+        F.min("_start").alias("_start"), F.max("_end").alias("_end"), F.sum("events").alias("events"),
+        (1 - F.count_if("counted")).alias("d_sessions"),
+        (bounced - F.count_if(F.col("counted") & (F.col("events") == 1))).alias("d_bounced"),
+        F.sum(F.when(F.col("counted"), 0).otherwise(F.col("events"))).alias("d_events")).drop("_grp")
 
 
 def _days(first, last):
@@ -165,12 +171,6 @@ def _days(first, last):
     return F.explode(F.sequence(F.floor(first / day), F.floor(last / day)))
 
 
-def _session_totals(s: DataFrame, prefix: str) -> DataFrame:
-    return s.groupBy("customer_id").agg(F.count(F.lit(1)).alias(prefix + "s"),
-                                        F.count_if(F.col("events") == 1).alias(prefix + "b"),
-                                        F.sum("events").alias(prefix + "e"))
-
-
 def start_session_kpis(spark: SparkSession, landing: str, layout: StreamLayout, fmt: str = "parquet",
                        max_files_per_trigger: int | None = None, available_now: bool = True,
                        gap_seconds: int = 1800, lateness_seconds: int = 4 * DAY) -> StreamingQuery:
@@ -184,7 +184,6 @@ def start_session_kpis(spark: SparkSession, landing: str, layout: StreamLayout,
     """
     gap = gap_seconds * MICROS
     horizon = (lateness_seconds + gap_seconds) * MICROS
-    empty = "customer_id long, _start long, _end long, events long"
 
     def versions_before(path: str, batch_id: int):
         """Rows written by earlier batches, or None while nothing was written."""
@@ -196,73 +195,57 @@ def start_session_kpis(spark: SparkSession, landing: str, layout: StreamLayout,
             return None
         return written.where(F.col("batch_id") < batch_id)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        events = (clean_clickstream(batch).where(F.col("customer_id").isNotNull())
-                  .select("customer_id", "event_timestamp").persist())
-        batch_max = events.agg(F.max(F.unix_micros("event_timestamp")).alias("m"))
-        if batch_id == 0:
-            prev_sessions = spark.createDataFrame([], empty)
-            known_max = batch_max.select(F.col("m").alias("_max"))
-            prev_limit = None
-        else:
-            prev = spark.read.parquet(layout.open_sessions).where(F.col("version") == (batch_id - 1) % 2)
-            prev_sessions = prev.where(F.col("customer_id").isNotNull()).select(*_STATE_COLS)
-            marker = prev.where(F.col("customer_id").isNull()).select(F.col("_max").alias("_pm"))
-            known_max = marker.crossJoin(batch_max).select(F.greatest("_pm", "m").alias("_max"))
-            prev_limit = marker.first()["_pm"]
+    def closed_near(late: DataFrame, batch_id: int) -> DataFrame | None:
+        """The closed sessions that ``late`` fragments join, or None while no session was closed."""
+        closed = versions_before(layout.closed_sessions, batch_id)
+        if closed is None:
+            return None
+        lf = late.select(F.col("customer_id").alias("_c"), F.col("_start").alias("_fs"), F.col("_end").alias("_fe"),
+                         _days(F.col("_start") - gap, F.col("_end") + gap).alias("_fday"))
+        closed = closed.select(*_STATE_COLS, _days(F.col("_start"), F.col("_end")).alias("_day"))
+        near = (closed.join(lf, (closed["customer_id"] == lf["_c"]) & (closed["_day"] == lf["_fday"])
+                            & (closed["_end"] >= lf["_fs"] - gap) & (closed["_start"] <= lf["_fe"] + gap))
+                .select(*_STATE_COLS).distinct())
+        tombs = versions_before(layout.closed_tombstones, batch_id)
+        return near if tombs is None else near.join(tombs.select(*_STATE_COLS), _STATE_COLS, "left_anti")
+
+    def write_batch(events: DataFrame, batch_id: int) -> None:
+        # Checkpoints, since Spark computes a persisted result anew once a table that it was read from is written to.
         frags = sessionize(events).select(
             "customer_id", F.unix_micros("session_start").alias("_start"),
-            F.unix_micros("session_end").alias("_end"), "events").persist()
-        touched = frags.select("customer_id").distinct()
-        old = prev_sessions.join(touched, "customer_id", "left_semi")
-
-        # Fragments reaching back beyond the open state's horizon may join closed sessions.
-        closed_hit = None
-        if prev_limit is not None:
-            late = frags.where(F.col("_start") - gap < F.lit(prev_limit - horizon))
-            if late.limit(1).count() > 0:
-                closed = versions_before(layout.closed_sessions, batch_id)
-                tombs = versions_before(layout.closed_tombstones, batch_id)
-                if closed is not None:
-                    live = closed.select(*_STATE_COLS)
-                    if tombs is not None:
-                        live = live.join(tombs.select(*_STATE_COLS), _STATE_COLS, "left_anti")
-                    lf = late.select(F.col("customer_id").alias("_c"), F.col("_start").alias("_fs"),
-                                     F.col("_end").alias("_fe"),
-                                     _days(F.col("_start") - gap, F.col("_end") + gap).alias("_fday"))
-                    live = live.withColumn("_day", _days(F.col("_start"), F.col("_end")))
-                    near = (live.join(lf, (live["customer_id"] == lf["_c"]) & (live["_day"] == lf["_fday"])
-                                      & (live["_end"] >= lf["_fs"] - gap) & (live["_start"] <= lf["_fe"] + gap))
-                            .select(*_STATE_COLS).distinct())
-                    closed_hit = near.persist()
-        candidates = old if closed_hit is None else old.unionByName(closed_hit)
-        merged = merge_sessions(candidates.unionByName(frags.select(*_STATE_COLS)), gap).persist()
-        delta = (_session_totals(merged, "a").join(_session_totals(candidates, "b"), "customer_id", "full")
-                 .select("customer_id",
-                         (F.coalesce("as", F.lit(0)) - F.coalesce("bs", F.lit(0))).alias("d_sessions"),
-                         (F.coalesce("ab", F.lit(0)) - F.coalesce("bb", F.lit(0))).alias("d_bounced"),
-                         (F.coalesce("ae", F.lit(0)) - F.coalesce("be", F.lit(0))).alias("d_events")))
+            F.unix_micros("session_end").alias("_end"), "events").localCheckpoint()
+        first, newest = frags.agg(F.min("_start"), F.max("_end")).first()
+        sessions = frags.withColumn("counted", F.lit(False))
+        if batch_id > 0:
+            prev = spark.read.parquet(layout.open_sessions).where(F.col("version") == (batch_id - 1) % 2)
+            known = prev.where(F.col("customer_id").isNotNull()).select(*_STATE_COLS)
+            limit = prev.where(F.col("customer_id").isNull()).first()["_max"]
+            # Fragments reaching back beyond the open state's horizon may join closed sessions.
+            if None not in (limit, first) and first - gap < limit - horizon:
+                reopened = closed_near(frags.where(F.col("_start") - gap < limit - horizon), batch_id)
+                if reopened is not None:
+                    reopened = reopened.localCheckpoint()
+                    overwrite_batch(reopened.withColumn("batch_id", F.lit(batch_id)), layout.closed_tombstones,
+                                    ["batch_id"])
+                    known = known.unionByName(reopened)
+            sessions = sessions.unionByName(known.withColumn("counted", F.lit(True)))
+            newest = max((t for t in (limit, newest) if t is not None), default=None)
+        merged = merge_sessions(sessions, gap).localCheckpoint()
+        changes = ["d_sessions", "d_bounced", "d_events"]
+        delta = merged.groupBy("customer_id").agg(*[F.sum(c).alias(c) for c in changes]).where("d_events != 0")
         add_changes(delta, layout.session_deltas, "customer_id", batch_id)
-        if closed_hit is not None:
-            overwrite_batch(closed_hit.withColumn("batch_id", F.lit(batch_id)), layout.closed_tombstones,
-                             ["batch_id"])
-
-        current = prev_sessions.join(touched, "customer_id", "left_anti").unionByName(merged)
-        current = current.crossJoin(F.broadcast(known_max))
-        recent = F.col("_max").isNull() | (F.col("_end") >= F.col("_max") - F.lit(horizon))
-        overwrite_batch(current.where(~recent).select(*_STATE_COLS).withColumn("batch_id", F.lit(batch_id)),
-                         layout.closed_sessions, ["batch_id"])
-        kept = current.where(recent).select(*_STATE_COLS, F.lit(None).cast("long").alias("_max"))
-        marker_row = known_max.select(F.lit(None).cast("long").alias("customer_id"),
-                                      F.lit(None).cast("long").alias("_start"), F.lit(None).cast("long").alias("_end"),
-                                      F.lit(None).cast("long").alias("events"), "_max")
-        state = kept.unionByName(marker_row).withColumn("version", F.lit(batch_id % 2))
-        overwrite_batch(state, layout.open_sessions, ["version"])
-        for cached in (events, frags, merged) + ((closed_hit,) if closed_hit is not None else ()):
-            cached.unpersist()
 
-    return start_batches(read_landing(spark, landing, fmt, max_files_per_trigger), write_batch,
-                         layout.checkpoint("session_kpis"), available_now)
+        recent = F.lit(True) if newest is None else F.col("_end") >= newest - horizon
+        overwrite_batch(merged.where(~recent).select(*_STATE_COLS, F.lit(batch_id).alias("batch_id")),
+                        layout.closed_sessions, ["batch_id"])
+        marker = spark.createDataFrame([(None, None, None, None, newest)], "customer_id long, _start long, _end long, events long, _max long")
+        state = merged.where(recent).select(*_STATE_COLS, F.lit(None).cast("long").alias("_max")).unionByName(marker)
+        overwrite_batch(state.withColumn("version", F.lit(batch_id % 2)), layout.open_sessions, ["version"])
+
+    # Cleaned before the batches are cut, so that only the two columns in use are read.
+    events = (clean_clickstream(read_landing(spark, landing, fmt, max_files_per_trigger))
+              .where(F.col("customer_id").isNotNull()).select("customer_id", "event_timestamp"))
+    return start_batches(events, write_batch, layout.checkpoint("session_kpis"), available_now)
 
 
 def streamed_session_kpis(spark: SparkSession, layout: StreamLayout) -> DataFrame:

@@ -138,3 +138,16 @@ def test_very_late_events_still_count(spark):
     st.run_to_end(st.start_session_kpis(spark, landing, layout, max_files_per_trigger=1, lateness_seconds=86400))
     expected = clickstream_session_kpis(_batch_equivalent(spark, landing)).first().asDict()
     assert st.streamed_session_kpis(spark, layout).first().asDict() == expected
+
+
+def test_a_very_late_batch_is_worked_out_once(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing, layout = os.path.join(root, "landing"), st.StreamLayout(os.path.join(root, "out"))
+    for rows in (EARLY, BATCH_1, VERY_LATE):
+        _land(spark, rows, landing)
+        query = st.start_session_kpis(spark, landing, layout, lateness_seconds=86400)
+        st.run_to_end(query)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds}
+    ran = [s for s in map(tracker.getStageInfo, stages) if s and s.numCompletedTasks]
+    assert 0 < len(ran) <= 30
