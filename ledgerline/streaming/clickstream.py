@@ -129,12 +129,12 @@ def start_page_views(spark: SparkSession, landing: str, layout: StreamLayout, fm
     """Per micro-batch view counts per page (pre-aggregated, no stream
     state); the current totals are their sum."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = (clean_clickstream(batch).groupBy("page_url")
-                  .agg(F.count(F.lit(1)).alias("views")))
+        counts = batch.groupBy("page_url").agg(F.count(F.lit(1)).alias("views"))
         add_changes(counts, layout.page_view_counts, "page_url", batch_id)
 
-    return start_batches(read_landing(spark, landing, fmt, max_files_per_trigger), write_batch,
-                         layout.checkpoint("page_views"), available_now)
+    # Cleaned before the batches are cut, so that only the columns in use are read.
+    pages = clean_clickstream(read_landing(spark, landing, fmt, max_files_per_trigger)).select("page_url")
+    return start_batches(pages, write_batch, layout.checkpoint("page_views"), available_now)
 
 
 def page_views(spark: SparkSession, layout: StreamLayout) -> DataFrame:
