@@ -1,6 +1,7 @@
 """Streams over landing files: results equal the batch queries, a restart
 after some files neither loses nor repeats rows, and late events count."""
 
+import glob
 import os
 import shutil
 import tempfile
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerline.jobs import clickstream as batch_jobs
 from ledgerline.plans.clickstream import clickstream_session_kpis, top_pages
 from ledgerline.plans.shop_cleaning import clean_clickstream
-from ledgerline.sources.tables import with_position
+from ledgerline.sources.tables import SOURCE_FILE, with_position
 from ledgerline.streaming import clickstream as st
 from ledgerline.streaming.batches import add_changes, read_totals
 
@@ -81,6 +82,21 @@ def test_event_keys_stay_the_same_where_the_landing_folder_moves(spark):
     assert keys[0] == keys[1] and len(keys[0]) == 6
 
 
+def test_the_place_of_a_row_is_found_without_patterns(spark, tmp_path):
+    table = f"{tmp_path}/a table"
+    for part in ("x", "z/day=1/y"):
+        spark.range(3).coalesce(1).write.parquet(f"{table}/{part}")
+    for folder in (table, f"{table}/", table.replace("/a table", "//a table"), f"file:{table}", f"file://{table}"):
+        for part, steps in (("x", 2), ("z/day=1/y", 4)):
+            placed = with_position(spark.read.parquet(f"{table}/{part}"), folder)
+            found = {r.source_file for r in placed.collect()}
+            assert len(found) == 1 and all(f.startswith(f"{part}/part-") and len(f.split("/")) == steps for f in found)
+            plan = placed._jdf.queryExecution().toString()
+            assert SOURCE_FILE in plan and "regexp_replace" not in plan and "split(" not in plan
+    file, = glob.glob(f"{table}/x/*.parquet")
+    assert {r.source_file for r in with_position(spark.read.parquet(file), file).collect()} == {""}
+
+
 def test_open_session_state_keeps_two_versions(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     landing, layout = os.path.join(root, "landing"), st.StreamLayout(os.path.join(root, "out"))
